@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.functions import broadcast
 from pyspark.sql import functions as F
 
 
@@ -22,7 +23,7 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 def utc_wallclock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as ``timestamp_ntz``, whatever the session time zone."""
-    return F.convert_timezone(F.lit("UTC"), ts)
+    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
 def utc_date(ts: Column) -> Column:
@@ -45,3 +46,14 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} holds more than {max_rows} rows; it must be a small configuration table")
     return rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The count is an action over a table meant to be small (a gazetteer, a
+    lookup); when it is not, the join falls back to a shuffled hash or
+    sort-merge join, where adaptive execution splits skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return broadcast(df) if n <= max_rows else df

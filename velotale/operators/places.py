@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from velotale.functions.geo import EARTH_RADIUS_M, REGION_BOX, Box, haversine_m
 from velotale.functions.hashing import seeded_pick
 from velotale.functions.text import strip_ws
-from velotale.operators.common import bounded_rows
+from velotale.operators.common import bounded_rows, broadcast_if_small
 from velotale.operators.tracks import PAIRS, fixed_stride_keep, indexed_pairs
 
 # Seed of the town pick, so reruns assign the same towns.
@@ -205,7 +205,7 @@ def nearest_place(
         F.floor((F.col("lat") + 90.0) / cell_deg).alias("cell_lat"),
         F.pmod(F.floor((F.col("lng") + 180.0) / cell_deg), F.lit(n_lng).cast("long")).alias("cell_lng"),
     )
-    cells = gazetteer_cells(gazetteer, radius_m, cell_deg)
+    cells = broadcast_if_small(gazetteer_cells(gazetteer, radius_m, cell_deg), max_rows=5_000_000)
     dist = F.round(haversine_m(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))).cast("long")
     near = (
         pts.join(cells, ["cell_lat", "cell_lng"])
@@ -228,3 +228,93 @@ def nearest_route(named_points: DataFrame, keys: Sequence[str], k: int | None =
     grouped = named_points.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("seq", town.alias("town")))).alias("_p"))
     towns = F.array_distinct(F.filter(F.transform("_p", lambda p: p["town"]), lambda t: t.isNotNull() & (t != "")))
     return grouped.select(*keys, (towns if k is None else F.slice(towns, 1, k)).alias("towns"))
+
+
+def visit_order_stops(towns_with_seq: Column) -> Column:
+    """From an array of ``struct(seq, town)`` in seq order, the distinct towns with their first seq.
+
+    Returns an array of ``struct(stop_no, town, first_seq)``; null and empty
+    towns are dropped and names compare exactly.
+    """
+    named = F.filter(towns_with_seq, lambda p: p["town"].isNotNull() & (p["town"] != ""))
+    distinct = F.array_distinct(F.transform(named, lambda p: p["town"]))
+    return F.transform(
+        distinct,
+        lambda t, i: F.struct(
+            (i + 1).alias("stop_no"),
+            t.alias("town"),
+            F.get(F.filter(named, lambda p: p["town"] == t), 0)["seq"].alias("first_seq"),
+        ),
+    )
+
+
+def banded_visits(
+    activity_id: Column,
+    rules: BandRules,
+    box: Box = REGION_BOX,
+    seed: int = PLACE_SEED,
+    keep_all_upto: int = 20,
+    stride: int = 10,
+) -> Column:
+    """All visit-order stops of one stream (no cap), computed on the track row: see :func:`visit_order_stops`."""
+    n = F.size(F.col(PAIRS))
+    kept = F.filter(
+        indexed_pairs(),
+        lambda p: fixed_stride_keep(p["seq"], n, keep_all_upto, stride) & box.contains(p["lat"], p["lng"]),
+    )
+    named = F.transform(kept, lambda p: F.struct(p["seq"].alias("seq"), rules.town(activity_id, p["seq"], p["lat"], seed).alias("town")))
+    return visit_order_stops(named)
+
+
+def transitions(stops: Column) -> Column:
+    """Consecutive pairs of an ordered town array as ``struct(from_town, to_town)``."""
+    n = F.size(stops)
+    return F.zip_with(
+        F.slice(stops, 1, F.greatest(n - 1, F.lit(0))),
+        F.slice(stops, 2, F.greatest(n - 1, F.lit(0))),
+        lambda a, b: F.struct(a.alias("from_town"), b.alias("to_town")),
+    )
+
+
+def place_transitions(routes: DataFrame) -> DataFrame:
+    """How often riders go directly from one town to the next.
+
+    ``routes`` has activity_id, athlete_id and ``towns`` (distinct, in visit
+    order), so a transition occurs at most once per ride and ``rides`` is a
+    plain count; ``athletes`` counts distinct riders.  Partial aggregation
+    runs before the shuffle by town pair.
+    """
+    pairs = routes.select("activity_id", "athlete_id", F.explode(transitions(F.col("towns"))).alias("_t"))
+    return pairs.groupBy(F.col("_t.from_town").alias("from_town"), F.col("_t.to_town").alias("to_town")).agg(
+        F.count("*").alias("rides"), F.count_distinct("athlete_id").alias("athletes")
+    )
+
+
+def place_popularity(matched: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Rides, distinct athletes and matched points per gazetteer place.
+
+    ``matched`` holds one row per matched point with activity_id,
+    athlete_id and place_id.  Points are first combined per (place, ride)
+    so the distinct counts work on ride rows, not point rows.
+    """
+    per_ride = matched.groupBy("place_id", "activity_id", "athlete_id").agg(F.count("*").alias("_pts"))
+    per_place = per_ride.groupBy("place_id").agg(
+        F.count("*").alias("rides"), F.count_distinct("athlete_id").alias("athletes"), F.sum("_pts").alias("points")
+    )
+    return per_place.join(gazetteer.select("place_id", "town"), "place_id").select(
+        "place_id", "town", "rides", "athletes", "points"
+    )
+
+
+def place_popularity_approx(matched: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Exact rides and sketched distinct athletes per place.
+
+    Distinct athletes come from an HLL sketch (about 1.6% standard error at
+    ``lg_config_k=12``), which stores small sets exactly, so counts below a
+    few hundred are exact.  Sketches merge, so dashboards can roll them up.
+    """
+    per_ride = matched.groupBy("place_id", "activity_id", "athlete_id").agg(F.count("*").alias("_pts"))
+    return per_ride.groupBy("place_id").agg(
+        F.count("*").alias("rides"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("athlete_id", lg_config_k)).alias("athletes_approx"),
+    )

@@ -134,7 +134,7 @@ def track_length_check(rides: DataFrame, latest: DataFrame, low: float = 0.5, hi
         latest.select("activity_id", "latlng").where(F.size(PAIRS) >= 2), "activity_id"
     )
     ratio = F.when(
-        F.col("distance").isNotNull() & (F.col("distance") != 0), F.col("path_m") / F.col("distance")
+        F.col("recorded_m").isNotNull() & (F.col("recorded_m") != 0), F.col("path_m") / F.col("recorded_m")
     )
     return (
         joined.select("activity_id", path_length_m().alias("path_m"), F.col("distance").alias("recorded_m"))

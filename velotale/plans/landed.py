@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velotale.operators.activities import filter_rides, latest_versions
 from velotale.operators.places import BandRules
 from velotale.operators.routes import DefaultRoute
-from velotale.operators.tracks import latest_tracks
+from velotale.operators.tracks import latest_tracks, track_points
 from velotale.sources.tables import read_table
 
 
@@ -33,14 +34,42 @@ class Landed:
     def latest_tracks(self) -> DataFrame:
         return latest_tracks(self.table("tracks"))
 
+    def points(self) -> DataFrame:
+        """Point rows of every activity's newest stream."""
+        return track_points(self.latest_tracks())
+
     def ride_tracks(self) -> DataFrame:
-        """Newest track of every current ride (tracks cut to rides before de-duplication)."""
+        """Newest track of every current ride, with the ride's athlete.
+
+        Tracks are cut to rides with a semi join before the newest-row pick,
+        so streams of other activities are never ranked.
+        """
         rides = self.rides().select("activity_id", "athlete_id")
-        trk = self.table("tracks").drop("athlete_id").join(rides, "activity_id", "left_semi")
+        trk = self.table("tracks").drop("athlete_id").join(rides.select("activity_id"), "activity_id", "left_semi")
         return latest_tracks(trk).join(rides, "activity_id")
 
+    def ride_points(self) -> DataFrame:
+        """Point rows of the newest stream of every current ride."""
+        return track_points(self.ride_tracks())
+
     def band_rules(self) -> BandRules:
         return BandRules.from_table(self.table("lat_bands"))
 
     def default_route(self) -> DefaultRoute:
         return DefaultRoute.from_table(self.table("fallback_places"))
+
+    def gazetteer(self) -> DataFrame:
+        return self.table("gazetteer")
+
+    def completions(self) -> DataFrame:
+        return self.table("completions")
+
+
+def read_back(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table this library wrote."""
+    return spark.read.parquet(path)
+
+
+def cols(df: DataFrame, names: str) -> DataFrame:
+    """Select ``names`` (comma separated) in that order."""
+    return df.select(*[F.col(c.strip()) for c in names.split(",")])
