@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The characters Python's str.strip() removes: ASCII controls \t \n \v \f \r,
 # the separators \x1c-\x1f, space, NEL, NBSP and the Unicode space separators.
@@ -39,7 +40,7 @@ def normal_name_py(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normal_name(names: pd.Series) -> pd.Series:
     """Vectorized :func:`normal_name_py`; Spark has no built-in Unicode normalization."""
     return names.map(normal_name_py, na_action="ignore")

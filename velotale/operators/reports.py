@@ -8,6 +8,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from velotale.functions.text import strip_ws
 from velotale.operators.common import utc_wallclock
@@ -76,7 +77,7 @@ def wrap_text(text: str | None, width: int = WRAP_WIDTH) -> str | None:
     return textwrap.fill(words, width=width, break_long_words=True, break_on_hyphens=True)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def wrap_80(texts: pd.Series) -> pd.Series:
     """Vectorized :func:`wrap_text` at 80 columns (Arrow batches, one Python call per batch)."""
     return texts.map(wrap_text, na_action="ignore")

@@ -1,33 +1,35 @@
 """Upserts into a Parquet table without a table format: hash buckets and partition overwrite.
 
 The table is partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.  A
-merge reads only the buckets its batch touches, keeps the newest row per key
-across table and batch, stages the result in a new folder and then replaces
-exactly those bucket folders with a dynamic partition overwrite.  Other
-buckets are never read or written, so the cost of a merge follows the batch,
-not the table.  Because "newest row per key" is order-free and idempotent, a
-batch may be applied again (a streaming replay after a failure, say) without
-changing the result.
+merge reads only the buckets its batch touches, combines their rows with the
+batch, stages the result in a new folder and then replaces exactly those
+bucket folders with a dynamic partition overwrite.  Other buckets are never
+read or written, so the cost of a merge follows the batch, not the table.
+The combine rules used here ("newest row per key", "rows of the newest
+version per key") are order-free and idempotent, so a batch may be applied
+again (a streaming replay after a failure, say) without changing the result.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from velotale.operators.common import newest_per_key
 
 BUCKET = "_bucket"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class BucketedTable:
-    """A bucketed Parquet table at ``path`` holding the newest row per ``keys`` by ``order``."""
+    """A Parquet table at ``path`` hash-partitioned on ``keys`` into ``buckets`` folders."""
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = 64):
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (), buckets: int = 64):
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.order = tuple(order)
@@ -43,7 +45,7 @@ class BucketedTable:
         writer.partitionBy(BUCKET).parquet(path)
 
     def create(self, rows: DataFrame) -> None:
-        """Write a new table from ``rows`` (one row per key expected)."""
+        """Write a new table from ``rows``."""
         self._write(rows.withColumn(BUCKET, self.bucket()), self.path, replace_buckets=False)
 
     def exists(self, spark: SparkSession) -> bool:
@@ -57,22 +59,38 @@ class BucketedTable:
         """The table's rows without the bucket column."""
         return spark.read.parquet(self.path).drop(BUCKET)
 
-    def touched(self, batch: DataFrame) -> DataFrame:
-        """Bucket numbers a batch writes to (at most ``buckets`` rows)."""
-        return batch.select(self.bucket().alias(BUCKET)).distinct()
+    def apply(self, batch: DataFrame, combine: Combine) -> None:
+        """Replace every bucket the batch touches by ``combine(old rows of those buckets ∪ batch)``.
 
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert ``batch``: per key the newest row of table and batch wins; nothing is deleted."""
+        ``combine`` must keep the batch's columns and be idempotent:
+        ``combine(combine(x) ∪ b) == combine(x ∪ b)`` when ``b`` is already in ``x``.
+        """
         spark = batch.sparkSession
         data_cols = [c for c in batch.columns if c != BUCKET]
+        incoming = batch.select(*data_cols)
         if not self.exists(spark):
-            self.create(newest_per_key(batch.select(*data_cols), self.keys, self.order))
+            self.create(combine(incoming))
             return
-        incoming = batch.select(*data_cols).withColumn(BUCKET, self.bucket())
-        touched = incoming.select(BUCKET).distinct()
-        current = spark.read.parquet(self.path).join(touched, BUCKET, "left_semi").select(*data_cols, BUCKET)
-        merged = newest_per_key(current.unionByName(incoming), self.keys, self.order)
+        tagged = incoming.withColumn(BUCKET, self.bucket())
+        touched = tagged.select(BUCKET).distinct()
+        current = spark.read.parquet(self.path).join(touched, BUCKET, "left_semi").select(*data_cols)
+        merged = combine(current.unionByName(incoming)).withColumn(BUCKET, self.bucket())
         staging = f"{self.path}.staging/{uuid.uuid4().hex}"
         self._write(merged, staging, replace_buckets=False)
         staged = spark.read.parquet(staging)
         self._write(staged.select(*data_cols, BUCKET), self.path, replace_buckets=True)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert ``batch``: per key the newest row (by ``order``) of table and batch wins; nothing is deleted."""
+        self.apply(batch, lambda rows: newest_per_key(rows, self.keys, self.order))
+
+
+def newest_group(rows: DataFrame, group: Sequence[str], version: str, unique: Sequence[str]) -> DataFrame:
+    """All rows of the newest ``version`` of each ``group``, copies (equal in ``unique``) collapsed.
+
+    Used for tables where one version of a key spans many rows, such as the
+    points of a track: a newer version replaces every row of the older one.
+    """
+    newest = rows.groupBy(*group).agg(F.max(version).alias("_newest"))
+    kept = rows.join(newest, list(group)).where(F.col(version) == F.col("_newest")).drop("_newest")
+    return kept.dropDuplicates(list(unique))
