@@ -112,6 +112,12 @@ def is_permission_error(body: Column) -> Column:
     return body.contains(PERMISSION_SCOPE) | F.lower(body).contains(PERMISSION_WORD)
 
 
+def blocks_retry(body: Column) -> Column:
+    """The lower-cased body names the missing read permission or anything missing: retrying cannot help."""
+    b = F.lower(body)
+    return b.contains(PERMISSION_SCOPE) | b.contains(PERMISSION_WORD)
+
+
 def status_class(status: Column) -> Column:
     """'valid' for 200, 'expired' for 401, 'unexpected' otherwise."""
     return F.when(status == 200, "valid").when(status == 401, "expired").otherwise("unexpected")
@@ -152,7 +158,7 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
     )
     retried = (
         (F.col("a1.http_status") == 401)
-        & ~F.coalesce(is_permission_error(F.col("a1.body")), F.lit(False))
+        & ~F.coalesce(blocks_retry(F.col("a1.body")), F.lit(False))
         & F.col("a2").isNotNull()
     )
     last = F.when(retried, F.col("a2")).otherwise(F.col("a1"))
