@@ -59,7 +59,7 @@ def place_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    check_every: int = 5,
+    check_every: int = 10,
     max_rounds: int = 10_000,
 ) -> DataFrame:
     """Stationary rank of a damped random walk over weighted directed edges.
@@ -111,17 +111,18 @@ def place_rank(
     state = _checkpoint(start)
     rounds = 0
     while rounds < max_rounds:
+        current = state
         for _ in range(check_every - 1):
-            state = step(state)
-        before = _checkpoint(state)
-        state = _checkpoint(step(before))
-        rounds += check_every
-        moved = (
-            state.join(before.withColumnRenamed("rank", "_prev"), "town", "full")
-            .where(F.col("town") != _SINK)
-            .agg(F.max(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_prev", F.lit(0.0)))).alias("m"))
-            .first()["m"]
+            current = step(current)
+        # The last round of the cycle keeps the rank it started from, so the
+        # largest move is one aggregate over the checkpointed state.
+        last = step(current).join(current.withColumnRenamed("rank", "_prev"), "town", "full").select(
+            "town", F.coalesce("rank", F.lit(0.0)).alias("rank"), F.coalesce("_prev", F.lit(0.0)).alias("_prev")
         )
+        state = _checkpoint(last)
+        rounds += check_every
+        moved = state.where(F.col("town") != _SINK).agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
+        state = state.drop("_prev")
         if moved is None or moved <= tolerance:
             break
     return node_set.join(state, "town", "left").select("town", F.coalesce("rank", F.lit(0.0)).alias("rank"))
