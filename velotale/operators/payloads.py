@@ -33,6 +33,11 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
+def body_id(body: Column) -> Column:
+    """The ``id`` field of a JSON body; null when absent or unparseable."""
+    return F.from_json(body, "id long")["id"]
+
+
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per (activity_id, fetched_at); rows equal in both are copies."""
     return payloads.dropDuplicates(["activity_id", "fetched_at"])
@@ -63,9 +68,8 @@ def activity_fields(payloads: DataFrame) -> DataFrame:
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """200 payloads whose body is not a usable JSON object, with a reason and the body length."""
     ok = distinct_payloads(payloads.where(F.col("http_status") == 200))
-    body_id = F.from_json("body", "id long")["id"]
     reason = F.when(~is_json_object(F.col("body")), F.lit("unparseable")).when(
-        ~F.coalesce(body_id == F.col("activity_id"), F.lit(False)), F.lit("id_mismatch")
+        ~F.coalesce(body_id(F.col("body")) == F.col("activity_id"), F.lit(False)), F.lit("id_mismatch")
     )
     return (
         ok.select("activity_id", "fetched_at", reason.alias("reason"), F.length("body").alias("body_length"))

@@ -34,6 +34,7 @@ class BucketedTable:
         self.keys = tuple(keys)
         self.order = tuple(order)
         self.buckets = buckets
+        self._exists = False
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -49,10 +50,13 @@ class BucketedTable:
         self._write(rows.withColumn(BUCKET, self.bucket()), self.path, replace_buckets=False)
 
     def exists(self, spark: SparkSession) -> bool:
+        if self._exists:
+            return True
         try:
             spark.read.parquet(self.path).schema
         except AnalysisException:
             return False
+        self._exists = True
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -69,7 +73,11 @@ class BucketedTable:
         data_cols = [c for c in batch.columns if c != BUCKET]
         incoming = batch.select(*data_cols)
         if not self.exists(spark):
-            self.create(combine(incoming))
+            first = combine(incoming)
+            if first.isEmpty():
+                return
+            self.create(first)
+            self._exists = True
             return
         tagged = incoming.withColumn(BUCKET, self.bucket())
         touched = tagged.select(BUCKET).distinct()
@@ -77,7 +85,8 @@ class BucketedTable:
         merged = combine(current.unionByName(incoming)).withColumn(BUCKET, self.bucket())
         staging = f"{self.path}.staging/{uuid.uuid4().hex}"
         self._write(merged, staging, replace_buckets=False)
-        staged = spark.read.parquet(staging)
+        # An empty batch stages no files; the declared schema still reads it as no rows.
+        staged = spark.read.schema(merged.schema).parquet(staging)
         self._write(staged.select(*data_cols, BUCKET), self.path, replace_buckets=True)
 
     def merge(self, batch: DataFrame) -> None:

@@ -49,6 +49,12 @@ def run_until_caught_up(stream: DataFrame, sink: BatchFn, checkpoint: str, name:
     writer.start().awaitTermination()
 
 
+def _split_counts(rows: DataFrame, flag) -> tuple[int, int]:
+    """Rows without and with ``flag``, counted in one job."""
+    r = rows.agg(F.count_if(~flag).alias("a"), F.count_if(flag).alias("b")).first()
+    return r["a"], r["b"]
+
+
 def _with_cached(batch: DataFrame, body: Callable[[DataFrame], None]) -> None:
     """Run ``body`` on a persisted batch so its several actions read the landed files once."""
     batch.persist()
@@ -87,12 +93,11 @@ class CurrentActivitiesSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def body(rows: DataFrame) -> None:
             flagged = rows.select(*ACTIVITY_COLUMNS).withColumn("_bad", bad_row())
-            good = flagged.where(~F.col("_bad")).drop("_bad")
-            bad = flagged.where(F.col("_bad")).drop("_bad")
-            if not good.isEmpty():
-                self.current.merge(good)
-            if not bad.isEmpty():
-                self.quarantine.apply(bad, lambda r: r.dropDuplicates(["activity_id", "fetched_at"]))
+            n_good, n_bad = _split_counts(flagged, F.col("_bad"))
+            if n_good:
+                self.current.merge(flagged.where(~F.col("_bad")).drop("_bad"))
+            if n_bad:
+                self.quarantine.apply(flagged.where(F.col("_bad")).drop("_bad"), lambda r: r.dropDuplicates(["activity_id", "fetched_at"]))
 
         _with_cached(batch, body)
 
@@ -156,9 +161,12 @@ class DetailsSink:
         def body(payloads: DataFrame) -> None:
             fields = P.activity_fields(payloads).where(F.col("body_id") == F.col("activity_id")).drop("body_id")
             rejects = P.payload_rejects(payloads)
-            if not fields.isEmpty():
+            success = F.col("http_status") == 200
+            usable = success & P.is_json_object(F.col("body")) & F.coalesce(P.body_id(F.col("body")) == F.col("activity_id"), F.lit(False))
+            n_usable, n_rejected = _split_counts(payloads.where(success), ~usable)
+            if n_usable:
                 self.details.merge(fields)
-            if not rejects.isEmpty():
+            if n_rejected:
                 self.quarantine.apply(rejects, lambda r: r.dropDuplicates(["activity_id", "fetched_at"]))
 
         _with_cached(batch, body)
@@ -178,9 +186,7 @@ class ReplyCacheSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def body(calls: DataFrame) -> None:
-            replies = C.completion_cache(calls)
-            if not replies.isEmpty():
-                self.cache.merge(replies)
+            self.cache.merge(C.completion_cache(calls))
 
         _with_cached(batch, body)
 
