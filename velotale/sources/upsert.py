@@ -1,6 +1,8 @@
 """Upserts into a Parquet table without a table format: hash buckets and partition overwrite.
 
-The table is partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.  A
+The table is partitioned by a bucket number: ``pmod(xxhash64(keys), buckets)``
+by default, or ``key div width`` for a growing numeric key (``range_width``),
+so that a batch of new keys touches only the newest ranges.  A
 merge reads only the buckets its batch touches, combines their rows with the
 batch, stages the result in a new folder and then replaces exactly those
 bucket folders with a dynamic partition overwrite.  Other buckets are never
@@ -27,17 +29,28 @@ Combine = Callable[[DataFrame], DataFrame]
 
 
 class BucketedTable:
-    """A Parquet table at ``path`` hash-partitioned on ``keys`` into ``buckets`` folders."""
+    """A Parquet table at ``path`` partitioned into bucket folders by its ``keys``.
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (), buckets: int = 64):
+    With ``range_width`` the first key (a number that grows over time, such
+    as an activity id) is cut into ranges of that width: new keys land in the
+    newest ranges, so a stream of mostly new rows rewrites few folders.
+    Otherwise keys are hashed into ``buckets`` folders.
+    """
+
+    def __init__(
+        self, path: str, keys: Sequence[str], order: Sequence[str] = (), buckets: int = 64, range_width: int | None = None
+    ):
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.order = tuple(order)
         self.buckets = buckets
+        self.range_width = range_width
         self._exists = False
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        if self.range_width:
+            return F.floor(F.col(self.keys[0]) / F.lit(self.range_width)).cast("long")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("long")
 
     def _write(self, df: DataFrame, path: str, replace_buckets: bool) -> None:
         writer = df.write.mode("overwrite" if replace_buckets else "errorifexists")

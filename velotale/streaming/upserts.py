@@ -86,9 +86,9 @@ class CurrentActivitiesSink:
     distance; such a row never becomes current.
     """
 
-    def __init__(self, folder: str, buckets: int = 64):
-        self.current = BucketedTable(f"{folder}/current", ("activity_id",), ("fetched_at",), buckets)
-        self.quarantine = BucketedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",), buckets)
+    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
+        self.current = BucketedTable(f"{folder}/current", ("activity_id",), ("fetched_at",), buckets, range_width)
+        self.quarantine = BucketedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",), buckets, range_width)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def body(rows: DataFrame) -> None:
@@ -114,8 +114,8 @@ class TrackPointsSink:
     empty stream still hides the points of an older one.
     """
 
-    def __init__(self, folder: str, buckets: int = 64):
-        self.points = BucketedTable(f"{folder}/points", ("activity_id",), ("fetched_at",), buckets)
+    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
+        self.points = BucketedTable(f"{folder}/points", ("activity_id",), ("fetched_at",), buckets, range_width)
 
     @staticmethod
     def explode(tracks: DataFrame) -> DataFrame:
@@ -153,9 +153,9 @@ class TrackPointsSink:
 class DetailsSink:
     """Keeps the newest parsed successful payload per activity; rejects go to a quarantine table."""
 
-    def __init__(self, folder: str, buckets: int = 64):
-        self.details = BucketedTable(f"{folder}/details", ("activity_id",), ("fetched_at",), buckets)
-        self.quarantine = BucketedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",), buckets)
+    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
+        self.details = BucketedTable(f"{folder}/details", ("activity_id",), ("fetched_at",), buckets, range_width)
+        self.quarantine = BucketedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",), buckets, range_width)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def body(payloads: DataFrame) -> None:
@@ -206,8 +206,8 @@ class DailyRideCountsSink:
     harmless.  The daily figures sum the per-bucket counts.
     """
 
-    def __init__(self, folder: str, buckets: int = 64):
-        self.current = BucketedTable(f"{folder}/current", ("activity_id",), ("fetched_at",), buckets)
+    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
+        self.current = BucketedTable(f"{folder}/current", ("activity_id",), ("fetched_at",), buckets, range_width)
         self.counts_path = f"{folder}/day_athlete_counts"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -224,7 +224,10 @@ class DailyRideCountsSink:
             )
             # One marker row per touched bucket, so a bucket that lost its last ride is rewritten empty.
             markers = touched.select(
-                F.lit(None).cast("date").alias("day"), F.lit(None).cast("long").alias("athlete_id"), F.lit(0).cast("long").alias("rides"), BUCKET
+                F.lit(None).cast("date").alias("day"),
+                F.lit(None).cast("long").alias("athlete_id"),
+                F.lit(0).cast("long").alias("rides"),
+                BUCKET,
             )
             out = counts.select("day", "athlete_id", "rides", BUCKET).unionByName(markers)
             out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.counts_path)
