@@ -172,3 +172,22 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
         last["http_status"].alias("final_status"),
         ((last["http_status"] == 200) & is_json_object(last["body"])).alias("ok"),
     )
+
+
+def details_refetch(current: DataFrame, details: DataFrame) -> DataFrame:
+    """Current activities whose details must be fetched again.
+
+    reason 'missing': no parsed detail payload exists; 'stale': the newest
+    one was fetched before the activity's newest version landed, so edits
+    to name, type or distance are not reflected in it.
+    """
+    d = details.select("activity_id", F.col("fetched_at").alias("details_fetched_at"))
+    joined = current.select("activity_id", "athlete_id", F.col("fetched_at").alias("activity_fetched_at")).join(
+        d, "activity_id", "left"
+    )
+    reason = F.when(F.col("details_fetched_at").isNull(), "missing").when(
+        F.col("details_fetched_at") < F.col("activity_fetched_at"), "stale"
+    )
+    return joined.select("activity_id", "athlete_id", "activity_fetched_at", "details_fetched_at", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )

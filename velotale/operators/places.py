@@ -318,3 +318,27 @@ def place_popularity_approx(matched: DataFrame, lg_config_k: int = 12) -> DataFr
         F.count("*").alias("rides"),
         F.hll_sketch_estimate(F.hll_sketch_agg("athlete_id", lg_config_k)).alias("athletes_approx"),
     )
+
+
+def place_first_visits(matched: DataFrame, rides: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per athlete and place: the first ride (by start, then id) that passed it, and how many rides did.
+
+    ``matched`` holds matched points (activity_id, athlete_id, place_id);
+    they are first reduced to one row per (ride, place), then joined to the
+    rides' start times and aggregated per (athlete, place) with partial
+    aggregation, so a prolific athlete is spread over many groups.
+    """
+    per_ride = matched.select("activity_id", "athlete_id", "place_id").distinct()
+    dated = per_ride.join(rides.select("activity_id", "start_date"), "activity_id")
+    firsts = dated.groupBy("athlete_id", "place_id").agg(
+        F.min_by(F.struct("activity_id", "start_date"), F.struct("start_date", "activity_id")).alias("_f"),
+        F.count("*").alias("rides"),
+    )
+    return firsts.join(gazetteer.select("place_id", "town"), "place_id").select(
+        "athlete_id",
+        "place_id",
+        "town",
+        F.col("_f.activity_id").alias("first_activity_id"),
+        F.col("_f.start_date").alias("first_start_date"),
+        "rides",
+    )

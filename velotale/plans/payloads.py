@@ -51,3 +51,9 @@ def lookup_activity(spark: SparkSession, base: str) -> DataFrame:
     t = Landed(spark, base)
     ids = t.table("activities").select("activity_id").distinct()
     return P.lookup_activity(ids, P.activity_details(t.table("activity_payloads")))
+
+
+def details_refetch(spark: SparkSession, base: str) -> DataFrame:
+    """Current activities with missing or outdated detail payloads: the refetch list."""
+    t = Landed(spark, base)
+    return P.details_refetch(t.current(), P.activity_details(t.table("activity_payloads")))

@@ -124,6 +124,12 @@ def place_popularity_approx(spark: SparkSession, base: str) -> DataFrame:
     return P.place_popularity_approx(_matched_ride_points(Landed(spark, base)))
 
 
+def place_first_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Per athlete and gazetteer place: the first ride passing it and the number of rides that did."""
+    t = Landed(spark, base)
+    return P.place_first_visits(_matched_ride_points(t), t.rides(), t.gazetteer())
+
+
 def ride_nearest_route(t: Landed, tracks: DataFrame, keys: tuple[str, ...], trim_names: bool, k: int = 10) -> DataFrame:
     """Nearest-place towns of adaptive-stride points per stream, first-visit order, first ``k``."""
     from velotale.operators.tracks import track_points
