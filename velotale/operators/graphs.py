@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 
 from velotale.session import ensure_checkpoint_dir
 
+# Largest edge table (rows) sent whole to every task in each round; a larger
+# one is joined with a shuffle instead.
+BROADCAST_EDGES = 200_000
+
 # Name of the helper node that collects the rank of places without out-edges.
 # It starts with a control character, so it cannot collide with a town name.
 _SINK = "\u0000sink"
 
 
+def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows (counted), else unchanged."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -32,14 +41,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     taken as undirected.  Labels spread along edges by minimum until no label
     changes.  Columns: town, component, size.
     """
+    edges = _checkpoint(edges.select("from_town", "to_town"))
     und = edges.select(F.col("from_town").alias("src"), F.col("to_town").alias("dst"))
     und = und.unionByName(und.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     loops = nodes.select(F.col("town").alias("src"), F.col("town").alias("dst"))
     edge_table = _checkpoint(und.unionByName(loops).distinct())
     labels = _checkpoint(nodes.select("town", F.col("town").alias("component")).distinct())
+    edge_side = _bounded_broadcast(edge_table, BROADCAST_EDGES)
     for _ in range(max_rounds):
         spread = (
-            labels.join(edge_table, labels["town"] == edge_table["src"])
+            labels.join(edge_side, labels["town"] == edge_side["src"])
             .groupBy(F.col("dst").alias("town"))
             .agg(F.min("component").alias("component"))
         )
@@ -80,6 +91,7 @@ def place_rank(
     n = node_set.count()
     if n == 0:
         return spark.createDataFrame([], "town string, rank double")
+    edges = _checkpoint(edges.select("from_town", "to_town", "weight"))
     out_w = edges.groupBy("from_town").agg(F.sum("weight").alias("_out"))
     follow = edges.join(out_w, "from_town").select(
         F.col("from_town").alias("src"),
@@ -97,10 +109,11 @@ def place_rank(
         F.lit(_SINK).alias("src"), F.col("town").alias("dst"), F.lit(damping / n).alias("coef"), F.lit(0.0).alias("const")
     )
     edge_table = _checkpoint(follow.unionByName(teleport).unionByName(dangling).unionByName(spread))
+    edge_side = _bounded_broadcast(edge_table, BROADCAST_EDGES)
 
     def step(state: DataFrame) -> DataFrame:
         return (
-            state.join(edge_table, state["town"] == edge_table["src"])
+            state.join(edge_side, state["town"] == edge_side["src"])
             .groupBy(F.col("dst").alias("town"))
             .agg(F.sum(F.col("coef") * F.col("rank") + F.col("const")).alias("rank"))
         )
