@@ -57,3 +57,19 @@ def details_refetch(spark: SparkSession, base: str) -> DataFrame:
     """Current activities with missing or outdated detail payloads: the refetch list."""
     t = Landed(spark, base)
     return P.details_refetch(t.current(), P.activity_details(t.table("activity_payloads")))
+
+
+def fetch_details(spark: SparkSession, base: str, transport_factory, **options) -> DataFrame:
+    """Fetch the detail payload of every current activity once, written under the shared folder.
+
+    Rows have the landed payload shape (activity_id, fetched_at,
+    http_status, body) plus attempts and error, so they can be appended to
+    the payload table and parsed by the same jobs.
+    """
+    from velotale.operators.enrich import materialize
+    from velotale.operators.fetch import fetch_by_key
+
+    ids = Landed(spark, base).current().select("activity_id")
+    fetched = fetch_by_key(ids, "activity_id", transport_factory, **options)
+    out = materialize(fetched, f"{run_dir(spark, 'fetch_details')}/payloads")
+    return cols(out, "activity_id, fetched_at, http_status, body, attempts, error")
