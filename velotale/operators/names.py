@@ -8,7 +8,9 @@ form is a vectorized pandas UDF; the grouping and joins stay in Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotale.functions.text import normal_name, strip_ws
@@ -67,3 +69,20 @@ def history_distinct_cities(history: DataFrame) -> DataFrame:
         F.count_distinct("batch_id").alias("batches"),
         F.min("requested_at").alias("first_requested_at"),
     )
+
+
+# Cities asked for when a history batch names none (a batch given as an empty list asks for nothing).
+DEFAULT_CITIES: tuple[str, ...] = ("Paris", "London", "New York", "Tokyo", "Sydney", "Berlin", "Rome", "Madrid", "Moscow", "Beijing")
+
+
+def history_batch(spark: SparkSession, cities: Sequence[str] | None, batch_id: int = 0) -> DataFrame:
+    """Request rows (batch_id, pos, request_id, city, requested_at) for one batch given as a list.
+
+    ``None`` selects :data:`DEFAULT_CITIES`; an empty list gives no rows;
+    order and repeats are kept.  The rows then go through
+    :func:`history_requests` like landed requests.
+    """
+    names = DEFAULT_CITIES if cities is None else tuple(cities)
+    rows = [(batch_id, pos, batch_id * 1_000_000 + pos, city) for pos, city in enumerate(names, start=1)]
+    df = spark.createDataFrame(rows, "batch_id long, pos int, request_id long, city string")
+    return df.withColumn("requested_at", F.current_timestamp())

@@ -137,13 +137,17 @@ def latest_ride_stories(
     return cols(read_json(spark, out, STORY_RECORD_SCHEMA), "athlete_id, story_type, story, generated_at, model_used, error")
 
 
-def place_histories(spark: SparkSession, base: str, client_factory: ClientFactory, **options: Any) -> DataFrame:
+def place_histories(
+    spark: SparkSession, base: str, client_factory: ClientFactory, requests: DataFrame | None = None, **options: Any
+) -> DataFrame:
     """One history per requested city, batch order and repeats kept, each distinct city asked once.
 
-    Failures carry ``Error: <code>`` as history, the code in ``error`` and
-    no time.
+    ``requests`` defaults to the landed ``city_requests`` table; pass
+    :func:`velotale.operators.names.history_batch` rows for a batch given as
+    a list.  Failures carry ``Error: <code>`` as history, the code in
+    ``error`` and no time.
     """
-    rows = history_rows(Landed(spark, base).table("city_requests"))
+    rows = history_rows(Landed(spark, base).table("city_requests") if requests is None else requests)
     profile = PROFILES["place_history"]
     cities = rows.select("city").distinct().select("city", *request_columns(profile, {"city": F.col("city")}))
     replies = _replies(spark, "place_histories", cities, client_factory, None, **options)
@@ -159,16 +163,35 @@ def place_histories(spark: SparkSession, base: str, client_factory: ClientFactor
     )
 
 
-def place_descriptions(spark: SparkSession, base: str, client_factory: ClientFactory, **options: Any) -> DataFrame:
-    """One description per distinct (country, town) over all athletes' routes."""
+def place_descriptions(
+    spark: SparkSession, base: str, client_factory: ClientFactory, out: str | None = None, **options: Any
+) -> DataFrame:
+    """One description per distinct (country, town) over all athletes' routes.
+
+    With ``out`` the records (country, towns, ai_description, generated_at
+    as ISO text, error) are also written there as UTF-8 JSON Lines, absent
+    keys left out.
+    """
     routes = latest_routes(spark, base)
     places = distinct_route_places(route_places(routes)).select("country", "town")
     profile = PROFILES["place_description"]
     requests = places.select("country", "town", *request_columns(profile, {"town": F.col("town"), "country": F.col("country")}))
     replies = _replies(spark, "place_descriptions", requests, client_factory, None, **options)
-    return requests.select("country", "town", "request_key").join(replies, "request_key", "left").select(
+    result = requests.select("country", "town", "request_key").join(replies, "request_key", "left").select(
         "country", "town", F.col("text").alias("ai_description"), "generated_at", "error"
     )
+    if out:
+        write_json(
+            result.select(
+                "country",
+                F.col("town").alias("towns"),
+                "ai_description",
+                F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("generated_at"),
+                "error",
+            ),
+            out,
+        )
+    return result
 
 
 def place_summaries(spark: SparkSession, base: str, client_factory: ClientFactory, **options: Any) -> DataFrame:
