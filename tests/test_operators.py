@@ -221,6 +221,7 @@ def payloads(spark, rows):
 
 
 def test_fetch_retries_only_after_auth_failure(spark):
+    # Made-up service responses for the test.
     ok = '{"id": %d, "name": "x"}'
     rows = [
         (1, 401, '{"message": "Authorization Error"}'), (1, 200, ok % 1),
@@ -233,6 +234,7 @@ def test_fetch_retries_only_after_auth_failure(spark):
 
 
 def test_payload_fields_and_rejects(spark):
+    # Made-up payloads for the test, including a deliberately truncated body.
     rows = [
         (1, 200, '{"id": 1, "distance": 12.5, "start_date": "2024-01-01T08:00:00Z", "type": "Ride"}'),
         (2, 200, '{"id": 2, "name": null, "map": {"summary_polyline": null}}'),
@@ -255,6 +257,7 @@ def test_payload_fields_and_rejects(spark):
     ("need activity:read_permission", False, True), ("Activity:Read_Permission", False, False),
 ])
 def test_error_classes(spark, body, auth, permission):
+    # The error bodies are made up for the test.
     df = payloads(spark, [(1, 401, body)])
     row = P.payload_error_classes(df).first()
     assert (row.is_auth, row.is_permission, row.status_class) == (auth, permission, "expired")
@@ -268,6 +271,7 @@ def calls(spark, rows):
 
 
 def test_cache_takes_newest_non_blank_reply(spark):
+    # Made-up model call log for the test.
     rows = [(1, "k", "ok", " old ", 1), (2, "k", "ok", "  \n ", 2), (3, "k", "api_error", None, 3), (4, "j", "ok", None, 1)]
     df = calls(spark, rows)
     cache = {r.request_key: (r.call_id, r.content) for r in C.completion_cache(df).collect()}
