@@ -56,11 +56,14 @@ def _split_counts(rows: DataFrame, flag) -> tuple[int, int]:
 
 
 def _with_cached(batch: DataFrame, body: Callable[[DataFrame], None]) -> None:
-    """Run ``body`` on a persisted batch so its several actions read the landed files once."""
+    """Run ``body`` on a persisted batch so its several actions read the landed files once.
+
+    Every body accepts an empty batch (it writes nothing), so no emptiness
+    probe is spent per batch.
+    """
     batch.persist()
     try:
-        if not batch.isEmpty():
-            body(batch)
+        body(batch)
     finally:
         batch.unpersist()
 
@@ -215,6 +218,8 @@ class DailyRideCountsSink:
             spark = rows.sparkSession
             slim = rows.select("activity_id", "athlete_id", "type", "start_date", "fetched_at")
             self.current.merge(slim)
+            if not self.current.exists(spark):
+                return
             touched = slim.select(self.current.bucket().alias(BUCKET)).distinct()
             cur = spark.read.parquet(self.current.path).join(touched, BUCKET, "left_semi")
             counts = (
