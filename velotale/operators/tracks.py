@@ -160,9 +160,10 @@ def ride_heatmap(ride_points: DataFrame, cells_per_degree: int = 100) -> DataFra
         .groupBy("cell_lat", "cell_lng", "activity_id", "athlete_id")
         .agg(F.count("*").alias("_pts"))
     )
+    # One row per (cell, ride): rides are a plain count, only athletes need a distinct count.
     return per_ride.groupBy("cell_lat", "cell_lng").agg(
         F.sum("_pts").alias("points"),
-        F.count_distinct("activity_id").alias("rides"),
+        F.count("*").alias("rides"),
         F.count_distinct("athlete_id").alias("athletes"),
     )
 

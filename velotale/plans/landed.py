@@ -41,12 +41,12 @@ class Landed:
     def ride_tracks(self) -> DataFrame:
         """Newest track of every current ride, with the ride's athlete.
 
-        Tracks are cut to rides with a semi join before the newest-row pick,
-        so streams of other activities are never ranked.
+        Tracks are joined to the rides before the newest-row pick, so streams
+        of other activities are never ranked, and the pick reuses the join's
+        partitioning by activity id.
         """
         rides = self.rides().select("activity_id", "athlete_id")
-        trk = self.table("tracks").drop("athlete_id").join(rides.select("activity_id"), "activity_id", "left_semi")
-        return latest_tracks(trk).join(rides, "activity_id")
+        return latest_tracks(self.table("tracks").drop("athlete_id").join(rides, "activity_id"))
 
     def ride_points(self) -> DataFrame:
         """Point rows of the newest stream of every current ride."""
