@@ -128,16 +128,18 @@ def path_length_m(data: Column | None = None) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d)
 
 
-def track_length_check(rides: DataFrame, latest: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
-    """Compare each ride's GPS path length with its recorded distance; flag large disagreements."""
-    joined = rides.select("activity_id", "distance").join(
-        latest.select("activity_id", "latlng").where(F.size(PAIRS) >= 2), "activity_id"
-    )
+def track_length_check(ride_tracks: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Compare each ride's GPS path length with its recorded distance; flag large disagreements.
+
+    ``ride_tracks`` holds one row per ride with its newest track and its
+    recorded ``distance``; rides whose stream has fewer than two pairs are skipped.
+    """
+    rows = ride_tracks.where(F.size(PAIRS) >= 2)
     ratio = F.when(
         F.col("recorded_m").isNotNull() & (F.col("recorded_m") != 0), F.col("path_m") / F.col("recorded_m")
     )
     return (
-        joined.select("activity_id", path_length_m().alias("path_m"), F.col("distance").alias("recorded_m"))
+        rows.select("activity_id", path_length_m().alias("path_m"), F.col("distance").alias("recorded_m"))
         .withColumn("ratio", ratio)
         .withColumn("suspect", F.col("ratio").isNull() | (F.col("ratio") < low) | (F.col("ratio") > high))
     )
@@ -168,13 +170,11 @@ def ride_heatmap(ride_points: DataFrame, cells_per_degree: int = 100) -> DataFra
     )
 
 
-def athlete_home_region(rides: DataFrame, latest: DataFrame, box: Box = REGION_BOX, share_over: float = 0.5) -> DataFrame:
+def athlete_home_region(ride_tracks: DataFrame, box: Box = REGION_BOX, share_over: float = 0.5) -> DataFrame:
     """Whether each athlete's rides mostly start inside ``box``, judged by each track's first pair."""
     first = F.get(F.col(PAIRS), 0)
-    starts = (
-        rides.select("activity_id", "athlete_id")
-        .join(latest.select("activity_id", F.get(first, 0).alias("lat"), F.get(first, 1).alias("lng")), "activity_id")
-        .where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    starts = ride_tracks.select("athlete_id", F.get(first, 0).alias("lat"), F.get(first, 1).alias("lng")).where(
+        F.col("lat").isNotNull() & F.col("lng").isNotNull()
     )
     return (
         starts.groupBy("athlete_id")
@@ -184,17 +184,18 @@ def athlete_home_region(rides: DataFrame, latest: DataFrame, box: Box = REGION_B
     )
 
 
-def ride_track_status(rides: DataFrame, latest: DataFrame) -> DataFrame:
-    """Split rides by their newest track: 'no_track', 'no_stream' (null stream) or 'with_track'."""
-    joined = rides.select("activity_id", "athlete_id").join(
-        latest.select("activity_id", F.lit(True).alias("_has_row"), "latlng"), "activity_id", "left"
-    )
+def ride_track_status(rides_with_tracks: DataFrame) -> DataFrame:
+    """Split rides by their newest track: 'no_track', 'no_stream' (null stream) or 'with_track'.
+
+    ``rides_with_tracks`` holds one row per ride with ``has_track`` and the
+    newest track's ``latlng`` (null when there is none).
+    """
     status = (
-        F.when(F.col("_has_row").isNull(), "no_track")
+        F.when(~F.col("has_track"), "no_track")
         .when(F.col("latlng").isNull(), "no_stream")
         .otherwise("with_track")
     )
-    return joined.select(
+    return rides_with_tracks.select(
         "activity_id",
         "athlete_id",
         status.alias("status"),

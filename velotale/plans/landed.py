@@ -38,15 +38,22 @@ class Landed:
         """Point rows of every activity's newest stream."""
         return track_points(self.latest_tracks())
 
-    def ride_tracks(self) -> DataFrame:
-        """Newest track of every current ride, with the ride's athlete.
+    def rides_with_tracks(self) -> DataFrame:
+        """Every current ride with its newest track, if any: one row per ride.
 
-        Tracks are joined to the rides before the newest-row pick, so streams
-        of other activities are never ranked, and the pick reuses the join's
-        partitioning by activity id.
+        Columns: activity_id, athlete_id, distance, has_track, fetched_at,
+        resolution, latlng.  The rides are computed once and left-joined to
+        the tracks before the newest-row pick, so streams of other activities
+        are never ranked and the pick reuses the join's partitioning.
         """
-        rides = self.rides().select("activity_id", "athlete_id")
-        return latest_tracks(self.table("tracks").drop("athlete_id").join(rides, "activity_id"))
+        rides = self.rides().select("activity_id", "athlete_id", "distance")
+        tracks = self.table("tracks").select("activity_id", "fetched_at", "resolution", "latlng", F.lit(True).alias("has_track"))
+        joined = rides.join(tracks, "activity_id", "left").withColumn("has_track", F.coalesce("has_track", F.lit(False)))
+        return latest_tracks(joined)
+
+    def ride_tracks(self) -> DataFrame:
+        """Newest track of every current ride that has one, with the ride's athlete and distance."""
+        return self.rides_with_tracks().where("has_track")
 
     def ride_points(self) -> DataFrame:
         """Point rows of the newest stream of every current ride."""

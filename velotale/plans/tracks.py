@@ -46,8 +46,7 @@ def track_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def track_length_check(spark: SparkSession, base: str) -> DataFrame:
     """GPS path length against recorded distance per ride."""
-    t = Landed(spark, base)
-    return T.track_length_check(t.rides(), t.ride_tracks())
+    return T.track_length_check(Landed(spark, base).ride_tracks())
 
 
 def ride_heatmap(spark: SparkSession, base: str) -> DataFrame:
@@ -57,13 +56,11 @@ def ride_heatmap(spark: SparkSession, base: str) -> DataFrame:
 
 def athlete_home_region(spark: SparkSession, base: str) -> DataFrame:
     """Whether each athlete's rides mostly start inside the region box."""
-    t = Landed(spark, base)
-    return T.athlete_home_region(t.rides(), t.ride_tracks())
+    return T.athlete_home_region(Landed(spark, base).ride_tracks())
 
 
 def ride_track_status(spark: SparkSession, base: str) -> DataFrame:
     """Rides split by whether their newest track holds a GPS stream."""
-    t = Landed(spark, base)
-    return T.ride_track_status(t.rides(), t.ride_tracks())
+    return T.ride_track_status(Landed(spark, base).rides_with_tracks())
 
 
