@@ -41,8 +41,3 @@ def haversine_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radius_m
     dlng = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
     return F.lit(2.0 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
-
-
-def grid_cell(value: Column, cell_deg: float) -> Column:
-    """Index of the grid cell of size ``cell_deg`` holding ``value``."""
-    return F.floor(value / F.lit(cell_deg)).cast("long")

@@ -14,7 +14,6 @@ from pyspark.sql.types import StringType
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
 _OUTER_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_ANY_WS_RUN = rf"{WHITESPACE_CLASS}+"
 
 
 def strip_ws(col: Column | str) -> Column:
@@ -22,11 +21,6 @@ def strip_ws(col: Column | str) -> Column:
     return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _OUTER_WS, "")
 
 
-def squeeze_ws(col: Column | str) -> Column:
-    """Strip outer white space and turn every inner run of white space into one space."""
-    return F.regexp_replace(strip_ws(col), _ANY_WS_RUN, " ")
-
-
 def is_blank(col: Column | str) -> Column:
     """True when the text is null or holds no non-white-space character."""
     c = F.col(col) if isinstance(col, str) else col

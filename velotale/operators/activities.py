@@ -216,13 +216,3 @@ def monthly_ride_volume(rides: DataFrame) -> DataFrame:
             F.coalesce(F.sum("distance") / 1000.0, F.lit(0.0)).alias("km"),
         )
     )
-
-
-def merge_newest(target: DataFrame, batch: DataFrame, key: str = "activity_id", order: str = "fetched_at") -> DataFrame:
-    """Upsert ``batch`` into ``target``: per key keep the row with the greatest ``order``.
-
-    A batch row never replaces a newer target row, ids only in the batch are
-    inserted and nothing is deleted, so applying a batch twice is a no-op.
-    """
-    cols = target.columns
-    return newest_per_key(target.unionByName(batch.select(*cols)), [key], [order])

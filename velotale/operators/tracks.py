@@ -22,11 +22,6 @@ def latest_tracks(tracks: DataFrame) -> DataFrame:
     return newest_per_key(tracks, ["activity_id"], ["fetched_at"])
 
 
-def pair_count(data: Column | None = None) -> Column:
-    """Number of pairs in a stream; null when the stream is null."""
-    return F.size(F.col(PAIRS) if data is None else data)
-
-
 def indexed_pairs(data: Column | None = None) -> Column:
     """The stream as an array of ``struct(seq, lat, lng)`` with 0-based positions."""
     src = F.col(PAIRS) if data is None else data

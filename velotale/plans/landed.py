@@ -72,11 +72,6 @@ class Landed:
         return self.table("completions")
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table this library wrote."""
-    return spark.read.parquet(path)
-
-
 def cols(df: DataFrame, names: str) -> DataFrame:
     """Select ``names`` (comma separated) in that order."""
     return df.select(*[F.col(c.strip()) for c in names.split(",")])
