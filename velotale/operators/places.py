@@ -342,3 +342,24 @@ def place_first_visits(matched: DataFrame, rides: DataFrame, gazetteer: DataFram
         F.col("_f.start_date").alias("first_start_date"),
         "rides",
     )
+
+
+def route_novelty(matched: DataFrame, first_visits: DataFrame) -> DataFrame:
+    """Per ride: distinct places passed, how many the athlete passed there for the first time, and the share.
+
+    ``first_visits`` is the output of :func:`place_first_visits`; a place is
+    new on a ride when that ride is the athlete's first to pass it.  The
+    join is on (athlete, place), both sides reduced to one row per pair or
+    per (ride, place) first.
+    """
+    per_ride = matched.select("activity_id", "athlete_id", "place_id").distinct()
+    firsts = first_visits.select("athlete_id", "place_id", "first_activity_id")
+    joined = per_ride.join(firsts, ["athlete_id", "place_id"])
+    return (
+        joined.groupBy("activity_id", "athlete_id")
+        .agg(
+            F.count("*").alias("places"),
+            F.count_if(F.col("first_activity_id") == F.col("activity_id")).alias("new_places"),
+        )
+        .withColumn("new_share", F.col("new_places") / F.col("places"))
+    )

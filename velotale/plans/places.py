@@ -130,6 +130,13 @@ def place_first_visits(spark: SparkSession, base: str) -> DataFrame:
     return P.place_first_visits(_matched_ride_points(t), t.rides(), t.gazetteer())
 
 
+def route_novelty(spark: SparkSession, base: str) -> DataFrame:
+    """Per ride: places passed, places new to the athlete and their share, for exploration reports."""
+    t = Landed(spark, base)
+    matched = _matched_ride_points(t)
+    return P.route_novelty(matched, P.place_first_visits(matched, t.rides(), t.gazetteer()))
+
+
 def ride_nearest_route(t: Landed, tracks: DataFrame, keys: tuple[str, ...], trim_names: bool, k: int = 10) -> DataFrame:
     """Nearest-place towns of adaptive-stride points per stream, first-visit order, first ``k``."""
     from velotale.operators.tracks import track_points
