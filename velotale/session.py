@@ -10,18 +10,18 @@ from pyspark.sql import SparkSession
 APP_NAME = "velotale"
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on and the UI off.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
-    data; AQE coalesces small partitions and splits skewed join partitions.
+    largest shuffle (about its bytes / 128 MB); adaptive execution coalesces
+    small partitions and splits skewed join partitions either way.
     """
     builder = SparkSession.builder.appName(APP_NAME)
     if master:
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +29,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, **conf
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.speculation": "false",
     }
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
