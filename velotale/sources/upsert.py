@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotale.operators.common import newest_per_key
@@ -113,6 +113,8 @@ def newest_group(rows: DataFrame, group: Sequence[str], version: str, unique: Se
     Used for tables where one version of a key spans many rows, such as the
     points of a track: a newer version replaces every row of the older one.
     """
-    newest = rows.groupBy(*group).agg(F.max(version).alias("_newest"))
-    kept = rows.join(newest, list(group)).where(F.col(version) == F.col("_newest")).drop("_newest")
+    # One shuffle by group: the window finds the newest version, and the copy
+    # removal reuses that partitioning (``unique`` starts with the group keys).
+    newest = F.max(version).over(Window.partitionBy(*group))
+    kept = rows.withColumn("_newest", newest).where(F.col(version) == F.col("_newest")).drop("_newest")
     return kept.dropDuplicates(list(unique))

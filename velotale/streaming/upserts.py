@@ -20,7 +20,7 @@ from velotale.operators.activities import bad_row, is_ride
 from velotale.operators.common import utc_date
 from velotale.operators.tracks import PAIRS
 from velotale.sources.tables import SCHEMAS
-from velotale.sources.upsert import BUCKET, BucketedTable, newest_group
+from velotale.sources.upsert import BUCKET, BucketedTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -111,46 +111,62 @@ class CurrentActivitiesSink:
 class TrackPointsSink:
     """Keeps the point rows of each activity's newest track.
 
-    Rows carry the track's ``fetched_at``; a newer track replaces all points
-    of an older one, and an older track arriving late is ignored.  A track
-    without points leaves one marker row with a null ``seq``, so a newer
-    empty stream still hides the points of an older one.
+    Two tables share one bucketing by activity: the newest track row per
+    activity (merged like any upsert, so an older track arriving late is
+    ignored and copies collapse), and the point table derived from it.  A
+    batch merges its tracks, then rewrites the point folders of the buckets
+    it touched by exploding those buckets' newest tracks; no point row is
+    ever shuffled.  Each touched bucket also gets a marker row with a null
+    ``seq``, so a bucket left without points is still rewritten.
     """
 
     def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
-        self.points = BucketedTable(f"{folder}/points", ("activity_id",), ("fetched_at",), buckets, range_width)
+        self.tracks = BucketedTable(f"{folder}/tracks", ("activity_id",), ("fetched_at",), buckets, range_width)
+        self.points_path = f"{folder}/points"
 
     @staticmethod
     def explode(tracks: DataFrame) -> DataFrame:
         return tracks.select(
             "activity_id",
             "athlete_id",
-            "fetched_at",
             F.size(PAIRS).alias("n_points"),
-            F.posexplode_outer(PAIRS).alias("seq", "_pair"),
+            F.posexplode(PAIRS).alias("seq", "_pair"),
+            BUCKET,
         ).select(
             "activity_id",
             "athlete_id",
-            "fetched_at",
             "seq",
-            F.when(F.col("seq").isNotNull(), F.col("n_points")).alias("n_points"),
+            "n_points",
             F.get("_pair", 0).alias("lat"),
             F.get("_pair", 1).alias("lng"),
+            BUCKET,
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def body(tracks: DataFrame) -> None:
-            # Within the batch only the newest track per activity can survive.
-            newest = newest_group(tracks, ["activity_id"], "fetched_at", ["activity_id", "fetched_at"])
-            self.points.apply(
-                self.explode(newest),
-                lambda rows: newest_group(rows, ["activity_id"], "fetched_at", ["activity_id", "fetched_at", "seq"]),
+            spark = tracks.sparkSession
+            slim = tracks.select("activity_id", "athlete_id", "fetched_at", "latlng")
+            self.tracks.merge(slim)
+            if not self.tracks.exists(spark):
+                return
+            touched = slim.select(self.tracks.bucket().alias(BUCKET)).distinct()
+            newest = spark.read.parquet(self.tracks.path).join(touched, BUCKET, "left_semi")
+            markers = touched.select(
+                F.lit(None).cast("long").alias("activity_id"),
+                F.lit(None).cast("long").alias("athlete_id"),
+                F.lit(None).cast("int").alias("seq"),
+                F.lit(None).cast("int").alias("n_points"),
+                F.lit(None).cast("double").alias("lat"),
+                F.lit(None).cast("double").alias("lng"),
+                BUCKET,
             )
+            out = self.explode(newest).unionByName(markers)
+            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.points_path)
 
         _with_cached(batch, body)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.points.read(spark).where(F.col("seq").isNotNull())
+        return spark.read.parquet(self.points_path).where(F.col("seq").isNotNull()).drop(BUCKET)
 
 
 class DetailsSink:
