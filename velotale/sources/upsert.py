@@ -7,8 +7,8 @@ merge reads only the buckets its batch touches, combines their rows with the
 batch, stages the result in a new folder and then replaces exactly those
 bucket folders with a dynamic partition overwrite.  Other buckets are never
 read or written, so the cost of a merge follows the batch, not the table.
-The combine rules used here ("newest row per key", "rows of the newest
-version per key") are order-free and idempotent, so a batch may be applied
+The combine rules used here (such as "newest row per key") are order-free
+and idempotent, so a batch may be applied
 again (a streaming replay after a failure, say) without changing the result.
 """
 
@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotale.operators.common import newest_per_key
@@ -105,16 +105,3 @@ class BucketedTable:
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: per key the newest row (by ``order``) of table and batch wins; nothing is deleted."""
         self.apply(batch, lambda rows: newest_per_key(rows, self.keys, self.order))
-
-
-def newest_group(rows: DataFrame, group: Sequence[str], version: str, unique: Sequence[str]) -> DataFrame:
-    """All rows of the newest ``version`` of each ``group``, copies (equal in ``unique``) collapsed.
-
-    Used for tables where one version of a key spans many rows, such as the
-    points of a track: a newer version replaces every row of the older one.
-    """
-    # One shuffle by group: the window finds the newest version, and the copy
-    # removal reuses that partitioning (``unique`` starts with the group keys).
-    newest = F.max(version).over(Window.partitionBy(*group))
-    kept = rows.withColumn("_newest", newest).where(F.col(version) == F.col("_newest")).drop("_newest")
-    return kept.dropDuplicates(list(unique))
