@@ -101,7 +101,22 @@ class BucketedTable:
         # An empty batch stages no files; the declared schema still reads it as no rows.
         staged = spark.read.schema(merged.schema).parquet(staging)
         self._write(staged.select(*data_cols, BUCKET), self.path, replace_buckets=True)
+        _remove_own_folder(spark, staging)
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: per key the newest row (by ``order``) of table and batch wins; nothing is deleted."""
         self.apply(batch, lambda rows: newest_per_key(rows, self.keys, self.order))
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module wrote in the same merge, once its rows are in place.
+
+    Uses the Hadoop file system of the session, so it works on any shared
+    storage; where that is not reachable (a remote client session) the
+    folder is left for the storage's own clean-up.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
