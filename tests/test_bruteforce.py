@@ -141,3 +141,46 @@ def test_sketched_athletes_match_exact_counts(spark):
             assert approx[pid] == true
         else:
             assert abs(approx[pid] - true) <= 0.05 * true
+
+
+def test_story_report_wraps_like_textwrap(spark, sf001):
+    import textwrap
+
+    from velotale.plans import completions as jobs_c
+
+    got = {r.call_id: r for r in jobs_c.story_report(spark, sf001).collect()}
+    from velotale.sources.tables import read_table
+
+    calls = read_table(spark, sf001, "completions").where("kind = 'route_story' AND status = 'ok'").collect()
+    want = {}
+    for c in calls:
+        if c.content is None or not c.content.strip():
+            continue
+        text = textwrap.fill(" ".join(c.content.split()), width=80, break_long_words=True, break_on_hyphens=True)
+        heading = " ".join(w[:1].upper() + w[1:].lower() for w in c.theme.replace("_", " ").split(" ")) if c.theme else "Unknown"
+        want[c.call_id] = (heading, text, len(text.split("\n")))
+    assert {k: (r.heading, r.wrapped, r.line_count) for k, r in got.items()} == want
+
+
+def test_sketched_athletes_on_the_tables(spark, sf001):
+    exact = {r.place_id: (r.rides, r.athletes) for r in jobs.place_popularity(spark, sf001).collect()}
+    approx = {r.place_id: (r.rides, r.athletes_approx) for r in jobs.place_popularity_approx(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    close = 0
+    for pid, (rides, athletes) in exact.items():
+        assert approx[pid][0] == rides
+        if athletes < 20:
+            assert approx[pid][1] == athletes
+        close += abs(approx[pid][1] - athletes) <= 0.05 * athletes
+    assert close >= 0.95 * len(exact)
+
+
+def test_place_rank_on_the_tables_equals_power_iteration(spark, sf001):
+    nodes, edges = jobs._place_graph(spark, sf001)
+    node_list = sorted(r.town for r in nodes.collect())
+    edge_list = [(r.from_town, r.to_town, float(r.rides)) for r in edges.collect()]
+    got = {r.town: r.rank for r in jobs.place_rank(spark, sf001).collect()}
+    want = power_rank(node_list, edge_list)
+    assert got.keys() == want.keys()
+    for town in node_list:
+        assert got[town] == pytest.approx(want[town], abs=1e-10)
