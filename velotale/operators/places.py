@@ -344,22 +344,21 @@ def place_first_visits(matched: DataFrame, rides: DataFrame, gazetteer: DataFram
     )
 
 
-def route_novelty(matched: DataFrame, first_visits: DataFrame) -> DataFrame:
+def route_novelty(matched: DataFrame, rides: DataFrame) -> DataFrame:
     """Per ride: distinct places passed, how many the athlete passed there for the first time, and the share.
 
-    ``first_visits`` is the output of :func:`place_first_visits`; a place is
-    new on a ride when that ride is the athlete's first to pass it.  The
-    join is on (athlete, place), both sides reduced to one row per pair or
-    per (ride, place) first.
+    A place is new on a ride when that ride is the athlete's first (by
+    start, then id) to pass it.  One pass: matched points become one row per
+    (ride, place), a window over (athlete, place) marks each athlete's first
+    ride, and an aggregation per ride counts.  The window is keyed by place
+    as well as athlete, so a prolific athlete is spread over many tasks.
     """
     per_ride = matched.select("activity_id", "athlete_id", "place_id").distinct()
-    firsts = first_visits.select("athlete_id", "place_id", "first_activity_id")
-    joined = per_ride.join(firsts, ["athlete_id", "place_id"])
+    dated = per_ride.join(rides.select("activity_id", "start_date"), "activity_id")
+    first = Window.partitionBy("athlete_id", "place_id").orderBy("start_date", "activity_id")
+    flagged = dated.withColumn("_new", F.row_number().over(first) == 1)
     return (
-        joined.groupBy("activity_id", "athlete_id")
-        .agg(
-            F.count("*").alias("places"),
-            F.count_if(F.col("first_activity_id") == F.col("activity_id")).alias("new_places"),
-        )
+        flagged.groupBy("activity_id", "athlete_id")
+        .agg(F.count("*").alias("places"), F.count_if("_new").alias("new_places"))
         .withColumn("new_share", F.col("new_places") / F.col("places"))
     )

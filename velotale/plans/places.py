@@ -133,8 +133,7 @@ def place_first_visits(spark: SparkSession, base: str) -> DataFrame:
 def route_novelty(spark: SparkSession, base: str) -> DataFrame:
     """Per ride: places passed, places new to the athlete and their share, for exploration reports."""
     t = Landed(spark, base)
-    matched = _matched_ride_points(t)
-    return P.route_novelty(matched, P.place_first_visits(matched, t.rides(), t.gazetteer()))
+    return P.route_novelty(_matched_ride_points(t), t.rides())
 
 
 def ride_nearest_route(t: Landed, tracks: DataFrame, keys: tuple[str, ...], trim_names: bool, k: int = 10) -> DataFrame:
