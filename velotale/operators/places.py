@@ -24,6 +24,10 @@ from velotale.operators.tracks import PAIRS, fixed_stride_keep, indexed_pairs
 # Seed of the town pick, so reruns assign the same towns.
 PLACE_SEED = 42
 
+# Largest replicated gazetteer (place-cell rows, about 80 bytes each) broadcast to
+# the point partitions; above it the lookup is a shuffled equi-join on the cell.
+BROADCAST_CELLS = 1_000_000
+
 
 @dataclass(frozen=True)
 class BandRules:
@@ -205,7 +209,7 @@ def nearest_place(
         F.floor((F.col("lat") + 90.0) / cell_deg).alias("cell_lat"),
         F.pmod(F.floor((F.col("lng") + 180.0) / cell_deg), F.lit(n_lng).cast("long")).alias("cell_lng"),
     )
-    cells = broadcast_if_small(gazetteer_cells(gazetteer, radius_m, cell_deg), max_rows=5_000_000)
+    cells = broadcast_if_small(gazetteer_cells(gazetteer, radius_m, cell_deg), max_rows=BROADCAST_CELLS)
     dist = F.round(haversine_m(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))).cast("long")
     near = (
         pts.join(cells, ["cell_lat", "cell_lng"])
