@@ -22,7 +22,10 @@ def haversine(lat1, lng1, lat2, lng2):
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1.0, a)))
 
 
-def test_nearest_place_equals_brute_force_near_poles_and_date_line(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_nearest_place_equals_brute_force_near_poles_and_date_line(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(P, "BROADCAST_CELLS", 0)
     rng = random.Random(5)
     centres = [(52.0, 4.5), (0.0, 179.99), (0.0, -179.99), (89.99, 10.0), (-89.98, -120.0), (60.0, 179.97)]
     places = []
