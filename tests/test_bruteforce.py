@@ -75,7 +75,10 @@ def union_find(nodes, edges):
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
 
 
-def test_components_equal_union_find(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_components_equal_union_find(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(G, "BROADCAST_EDGES", 0)
     edges = [("a", "b"), ("b", "c"), ("x", "y"), ("d", "d"), ("q", "p")]
     nodes = sorted({t for e in edges for t in e} | {"lonely"})
     e = spark.createDataFrame(edges, "from_town string, to_town string")
@@ -101,7 +104,10 @@ def power_rank(nodes, edges, d=0.85, tol=1e-14):
         r = nxt
 
 
-def test_rank_equals_power_iteration(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_rank_equals_power_iteration(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(G, "BROADCAST_EDGES", 0)
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("d", "a", 1.0)]
     nodes = ["a", "b", "c", "d", "sink_only"]
     e = spark.createDataFrame(edges, "from_town string, to_town string, weight double")
