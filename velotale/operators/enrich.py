@@ -12,7 +12,9 @@ error code and never stops the batch.
 Model calls are paid side effects inside a lazy plan: a second action, or a
 downstream operator that reads the result twice, would call again.  Callers
 therefore write the result of :func:`complete_requests` to a table once and
-read it back (see :func:`materialize`).
+read it back (see :func:`materialize`).  A task that is retried after a lost
+executor repeats its calls, so calls are at-least-once; keep speculative
+execution off for these jobs.
 """
 
 from __future__ import annotations

@@ -7,7 +7,10 @@ an object with
 * ``get(key, credentials) -> (status, body)``: one HTTP call;
 * ``credentials() -> object``: the credentials to use now;
 * ``refresh() -> object | None``: new credentials after an authentication
-  failure, or None when they cannot be renewed.
+  failure, or None when they cannot be renewed.  Many tasks may call it at
+  once, so it must hand out the current credentials from a store the caller
+  owns rather than renew a refresh token itself (a renewal replaces the
+  token every other task holds).
 
 A key is fetched at most twice: the second attempt happens only after a 401
 whose body does not name a missing permission, and only when ``refresh``

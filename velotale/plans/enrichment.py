@@ -138,21 +138,28 @@ def latest_ride_stories(
 
 
 def place_histories(
-    spark: SparkSession, base: str, client_factory: ClientFactory, requests: DataFrame | None = None, **options: Any
+    spark: SparkSession,
+    base: str,
+    client_factory: ClientFactory,
+    requests: DataFrame | None = None,
+    out: str | None = None,
+    **options: Any,
 ) -> DataFrame:
     """One history per requested city, batch order and repeats kept, each distinct city asked once.
 
     ``requests`` defaults to the landed ``city_requests`` table; pass
     :func:`velotale.operators.names.history_batch` rows for a batch given as
     a list.  Failures carry ``Error: <code>`` as history, the code in
-    ``error`` and no time.
+    ``error`` and no time.  With ``out`` the records (batch_id, pos, city,
+    history, generated_at as ISO text, error) are also written there as
+    UTF-8 JSON Lines, absent keys left out.
     """
     rows = history_rows(Landed(spark, base).table("city_requests") if requests is None else requests)
     profile = PROFILES["place_history"]
     cities = rows.select("city").distinct().select("city", *request_columns(profile, {"city": F.col("city")}))
     replies = _replies(spark, "place_histories", cities, client_factory, None, **options)
     per_city = cities.select("city", "request_key").join(replies, "request_key")
-    return rows.join(per_city, "city", "left").select(
+    result = rows.join(per_city, "city", "left").select(
         "batch_id",
         "pos",
         "request_id",
@@ -161,6 +168,19 @@ def place_histories(
         "generated_at",
         "error",
     )
+    if out:
+        write_json(
+            result.select(
+                "batch_id",
+                "pos",
+                "city",
+                "history",
+                F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("generated_at"),
+                "error",
+            ),
+            out,
+        )
+    return result
 
 
 def place_descriptions(
