@@ -4,8 +4,8 @@ The table is partitioned by a bucket number: ``pmod(xxhash64(keys), buckets)``
 by default, or ``key div width`` for a growing numeric key (``range_width``),
 so that a batch of new keys touches only the newest ranges.  A
 merge reads only the buckets its batch touches, combines their rows with the
-batch, stages the result in a new folder and then replaces exactly those
-bucket folders with a dynamic partition overwrite.  Other buckets are never
+batch and replaces exactly those bucket folders with a dynamic partition
+overwrite in the same job.  Other buckets are never
 read or written, so the cost of a merge follows the batch, not the table.
 The combine rules used here (such as "newest row per key") are order-free
 and idempotent, so a batch may be applied
@@ -14,7 +14,6 @@ again (a streaming replay after a failure, say) without changing the result.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -96,27 +95,11 @@ class BucketedTable:
         touched = tagged.select(BUCKET).distinct()
         current = spark.read.parquet(self.path).join(touched, BUCKET, "left_semi").select(*data_cols)
         merged = combine(current.unionByName(incoming)).withColumn(BUCKET, self.bucket())
-        staging = f"{self.path}.staging/{uuid.uuid4().hex}"
-        self._write(merged, staging, replace_buckets=False)
-        # An empty batch stages no files; the declared schema still reads it as no rows.
-        staged = spark.read.schema(merged.schema).parquet(staging)
-        self._write(staged.select(*data_cols, BUCKET), self.path, replace_buckets=True)
-        _remove_own_folder(spark, staging)
+        # A dynamic partition overwrite writes into Spark's own staging folder and swaps the touched
+        # bucket folders only when the job commits, after every task has read them, so the table
+        # can be read and rewritten in one job.
+        self._write(merged.select(*data_cols, BUCKET), self.path, replace_buckets=True)
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch``: per key the newest row (by ``order``) of table and batch wins; nothing is deleted."""
         self.apply(batch, lambda rows: newest_per_key(rows, self.keys, self.order))
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module wrote in the same merge, once its rows are in place.
-
-    Uses the Hadoop file system of the session, so it works on any shared
-    storage; where that is not reachable (a remote client session) the
-    folder is left for the storage's own clean-up.
-    """
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
