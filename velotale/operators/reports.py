@@ -65,6 +65,24 @@ def place_card(calls: DataFrame) -> DataFrame:
     )
 
 
+def description_card(calls: DataFrame) -> DataFrame:
+    """A text card per place-description call: 'TOWN, country' heading, a dashed rule, body and time label.
+
+    The rule is as long as the heading's town and country plus six
+    characters; failed calls show ``Error: <status>`` and time ``Unknown``.
+    """
+    ok = F.col("status") == "ok"
+    return calls.select(
+        "call_id",
+        F.concat(F.upper("town"), F.lit(", "), F.col("country")).alias("heading"),
+        F.repeat(F.lit("-"), F.length("town") + F.length("country") + 6).alias("rule"),
+        F.when(ok, strip_ws(F.col("content"))).otherwise(F.concat(F.lit("Error: "), F.col("status"))).alias("body"),
+        F.when(ok, F.date_format(utc_wallclock(F.col("requested_at")), "yyyy-MM-dd HH:mm:ss"))
+        .otherwise(F.lit("Unknown"))
+        .alias("time_label"),
+    )
+
+
 def wrap_text(text: str | None, width: int = WRAP_WIDTH) -> str | None:
     """Collapse white space, then fill lines of at most ``width`` characters.
 

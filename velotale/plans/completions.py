@@ -76,6 +76,12 @@ def place_report(spark: SparkSession, base: str) -> DataFrame:
     return Rep.place_card(calls)
 
 
+def description_report(spark: SparkSession, base: str) -> DataFrame:
+    """A text card per place-description call."""
+    calls = C.distinct_calls(Landed(spark, base).completions().where(F.col("kind") == "place_description"))
+    return Rep.description_card(calls)
+
+
 def story_report(spark: SparkSession, base: str) -> DataFrame:
     """Printable stories wrapped to 80 columns."""
     calls = C.distinct_calls(
