@@ -309,3 +309,11 @@ def test_wrap_matches_textwrap():
     want = textwrap.fill(" ".join(text.split()), width=80, break_long_words=True, break_on_hyphens=True)
     assert R.wrap_text(text) == want
     assert all(len(line) <= 80 for line in want.split("\n"))
+
+
+def test_story_report_width_is_a_parameter(spark):
+    text = " ".join(["word"] * 60)
+    df = spark.createDataFrame([(1, "modern", text)], "call_id long, theme string, content string")
+    for width in (80, 100):
+        row = R.story_report(df, width).first()
+        assert row.wrapped == R.wrap_text(text, width) and max(len(line) for line in row.wrapped.split("\n")) <= width

@@ -95,17 +95,21 @@ def wrap_text(text: str | None, width: int = WRAP_WIDTH) -> str | None:
     return textwrap.fill(words, width=width, break_long_words=True, break_on_hyphens=True)
 
 
-@F.pandas_udf(StringType())
-def wrap_80(texts: pd.Series) -> pd.Series:
-    """Vectorized :func:`wrap_text` at 80 columns (Arrow batches, one Python call per batch)."""
-    return texts.map(wrap_text, na_action="ignore")
+def wrapper(width: int = WRAP_WIDTH):
+    """A vectorized :func:`wrap_text` at ``width`` columns (Arrow batches, one Python call per batch)."""
 
+    @F.pandas_udf(StringType())
+    def wrap(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: wrap_text(t, width), na_action="ignore")
 
-def story_report(stories: DataFrame) -> DataFrame:
-    """A printable story per call: theme heading, the story wrapped to 80 columns and its line count."""
+    return wrap
+
+
+def story_report(stories: DataFrame, width: int = WRAP_WIDTH) -> DataFrame:
+    """A printable story per call: theme heading, the story wrapped to ``width`` columns and its line count."""
     wrapped = stories.select(
         "call_id",
         F.coalesce(theme_heading(F.col("theme")), F.lit("Unknown")).alias("heading"),
-        wrap_80(F.col("content")).alias("wrapped"),
+        wrapper(width)(F.col("content")).alias("wrapped"),
     )
     return wrapped.select("*", F.size(F.split("wrapped", "\n")).alias("line_count"))
