@@ -181,7 +181,8 @@ class DetailsSink:
             fields = P.activity_fields(payloads).where(F.col("body_id") == F.col("activity_id")).drop("body_id")
             rejects = P.payload_rejects(payloads)
             success = F.col("http_status") == 200
-            usable = success & P.is_json_object(F.col("body")) & F.coalesce(P.body_id(F.col("body")) == F.col("activity_id"), F.lit(False))
+            own_id = F.coalesce(P.body_id(F.col("body")) == F.col("activity_id"), F.lit(False))
+            usable = success & P.is_json_object(F.col("body")) & own_id
             n_usable, n_rejected = _split_counts(payloads.where(success), ~usable)
             if n_usable:
                 self.details.merge(fields)
