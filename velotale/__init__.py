@@ -15,6 +15,9 @@ Subpackages:
   lookup, routes, payload parsing, call-log statistics, enrichment, graphs).
 * ``plans``     -- complete jobs over a folder of tables, one per report.
 * ``streaming`` -- incremental upserts of the same tables from file streams.
+
+``python -m velotale --list`` lists the jobs; ``python -m velotale JOB BASE
+OUT`` runs one and writes its result.
 """
 
 __version__ = "0.1.0"
