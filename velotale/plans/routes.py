@@ -161,7 +161,7 @@ def route_summaries(spark: SparkSession, base: str, generated_at: dt.datetime |
     )
 
 
-# The fixed run time used by the registered summary job, so reruns compare equal.
+# The fixed run time of route_summary, so reruns compare equal.
 SUMMARY_TIME = dt.datetime(2024, 2, 1, 12, 0, 0, 1)
 
 
