@@ -75,10 +75,7 @@ def union_find(nodes, edges):
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_components_equal_union_find(spark, monkeypatch, broadcast):
-    if not broadcast:
-        monkeypatch.setattr(G, "BROADCAST_EDGES", 0)
+def test_components_equal_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("x", "y"), ("d", "d"), ("q", "p")]
     nodes = sorted({t for e in edges for t in e} | {"lonely"})
     e = spark.createDataFrame(edges, "from_town string, to_town string")
@@ -87,6 +84,12 @@ def test_components_equal_union_find(spark, monkeypatch, broadcast):
     assert got == union_find(nodes, edges)
 
 
+def test_long_chain_gets_one_label(spark):
+    links = [(i, i + 1) for i in range(1, 400)]
+    got = {r.node: r.component for r in G.component_labels(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 1 for i in range(2, 401)}
+
+
 def power_rank(nodes, edges, d=0.85, tol=1e-14):
     idx = {t: i for i, t in enumerate(nodes)}
     n = len(nodes)
@@ -104,10 +107,7 @@ def power_rank(nodes, edges, d=0.85, tol=1e-14):
         r = nxt
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_rank_equals_power_iteration(spark, monkeypatch, broadcast):
-    if not broadcast:
-        monkeypatch.setattr(G, "BROADCAST_EDGES", 0)
+def test_rank_equals_power_iteration(spark):
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("d", "a", 1.0)]
     nodes = ["a", "b", "c", "d", "sink_only"]
     e = spark.createDataFrame(edges, "from_town string, to_town string, weight double")

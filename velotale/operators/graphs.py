@@ -1,11 +1,11 @@
-"""Place graphs: connected components and a damped random-walk rank over place transitions.
-
-Both are iterative DataFrame jobs.  Each round is one join of the current
-state with a static edge table and one aggregation, so a round reads its
-predecessor exactly once and the plan grows linearly.  The state is cut from
-its lineage with ``checkpoint()`` at every convergence check, into the
-session's reliable checkpoint folder, so a lost executor recomputes at most
-the rounds since the last check.
+"""Graph jobs: connected components and a damped random-walk rank over place transitions.
+
+Both are iterative DataFrame jobs that run until they have converged.  Each
+round reads its predecessor once, and the state is cut from its lineage with
+``checkpoint()`` into the session's reliable checkpoint folder, so a lost
+executor recomputes at most the rounds since the last checkpoint.  No side of
+a join is marked for broadcast: Spark picks the join by measured bytes and
+splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -15,52 +15,64 @@ from pyspark.sql import functions as F
 
 from velotale.session import ensure_checkpoint_dir
 
-# Largest edge table (rows) sent whole to every task in each round; a larger
-# one is joined with a shuffle instead.
-BROADCAST_EDGES = 200_000
-
 # Name of the helper node that collects the rank of places without out-edges.
 # It starts with a control character, so it cannot collide with a town name.
 _SINK = "\u0000sink"
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows (counted), else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label every node of an undirected graph with the smallest node of its component.
+
+    ``edges`` has two columns of one orderable type, in any direction and with
+    repeats and loops.  Returns ``node, component`` for every node that is not
+    the smallest of its component; nodes without edges to others have no row.
+
+    Alternating stars: first every node links its larger neighbours to its
+    smallest one, then every node links its smaller neighbours to the smallest
+    of them.  Both steps keep the components and never add edges, and long
+    chains fold up in a logarithmic number of rounds.  The graph has converged
+    when it is a set of stars, whatever the number of rounds.
+    """
+    a, b = edges.columns
+    pairs = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+    state = _checkpoint(pairs.distinct())
+    while not _is_stars(state):
+        both = state.unionByName(state.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.min("lo").alias("_m")).select("hi", F.least("hi", "_m").alias("_m"))
+        large = both.join(least, "hi").where(F.col("lo") > F.col("hi")).select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
+        large = _checkpoint(large.distinct())
+        least = large.groupBy("hi").agg(F.min("lo").alias("_m"))
+        folded = large.join(least, "hi").where(F.col("lo") != F.col("_m")).select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
+        state = _checkpoint(folded.unionByName(least.withColumnRenamed("_m", "lo")).distinct())
+    return state.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+
+
+def _is_stars(state: DataFrame) -> bool:
+    """True when no node is both the smaller end of one edge and the larger end of another, or has two smaller ends."""
+    chained = state.join(state.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi")
+    if not chained.isEmpty():
+        return False
+    return state.groupBy("hi").count().where("count > 1").isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node name in its connected component.
 
     ``nodes`` has ``town``; ``edges`` has ``from_town`` and ``to_town`` and is
-    taken as undirected.  Labels spread along edges by minimum until no label
-    changes.  Columns: town, component, size.
+    taken as undirected.  Columns: town, component, size.
     """
-    edges = _checkpoint(edges.select("from_town", "to_town"))
-    und = edges.select(F.col("from_town").alias("src"), F.col("to_town").alias("dst"))
-    und = und.unionByName(und.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    loops = nodes.select(F.col("town").alias("src"), F.col("town").alias("dst"))
-    edge_table = _checkpoint(und.unionByName(loops).distinct())
-    labels = _checkpoint(nodes.select("town", F.col("town").alias("component")).distinct())
-    edge_side = _bounded_broadcast(edge_table, BROADCAST_EDGES)
-    for _ in range(max_rounds):
-        spread = (
-            labels.join(edge_side, labels["town"] == edge_side["src"])
-            .groupBy(F.col("dst").alias("town"))
-            .agg(F.min("component").alias("component"))
-        )
-        spread = _checkpoint(spread)
-        changed = spread.join(labels.withColumnRenamed("component", "_old"), "town").where(
-            F.col("component") != F.col("_old")
-        )
-        labels = spread
-        if changed.isEmpty():
-            break
+    found = component_labels(edges.select("from_town", "to_town"))
+    labels = (
+        nodes.select("town")
+        .distinct()
+        .join(found.withColumnRenamed("node", "town"), "town", "left")
+        .select("town", F.coalesce("component", "town").alias("component"))
+    )
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return labels.join(sizes, "component").select("town", "component", "size")
 
@@ -71,15 +83,15 @@ def place_rank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     check_every: int = 10,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Stationary rank of a damped random walk over weighted directed edges.
 
     ``nodes`` has ``town``; ``edges`` has ``from_town``, ``to_town`` and a
     positive ``weight``.  With probability ``damping`` the walk follows an
     out-edge in proportion to its weight, otherwise it jumps to a uniform
-    node; a node without out-edges always jumps uniformly.  Stops when no
-    rank moves by more than ``tolerance`` between rounds.
+    node; a node without out-edges always jumps uniformly.  Runs until no
+    rank moves by more than ``tolerance`` between rounds; each round shrinks
+    the distance to the fixed point by ``damping``, so it always ends.
 
     The uniform jump from nodes without out-edges is carried by a helper
     node: it collects their rank in one round and spreads it evenly in the
@@ -109,11 +121,10 @@ def place_rank(
         F.lit(_SINK).alias("src"), F.col("town").alias("dst"), F.lit(damping / n).alias("coef"), F.lit(0.0).alias("const")
     )
     edge_table = _checkpoint(follow.unionByName(teleport).unionByName(dangling).unionByName(spread))
-    edge_side = _bounded_broadcast(edge_table, BROADCAST_EDGES)
 
     def step(state: DataFrame) -> DataFrame:
         return (
-            state.join(edge_side, state["town"] == edge_side["src"])
+            state.join(edge_table, state["town"] == edge_table["src"])
             .groupBy(F.col("dst").alias("town"))
             .agg(F.sum(F.col("coef") * F.col("rank") + F.col("const")).alias("rank"))
         )
@@ -122,8 +133,8 @@ def place_rank(
         dangling.select(F.lit(_SINK).alias("town"), F.lit(1.0 / n).alias("rank")).groupBy("town").agg(F.sum("rank").alias("rank"))
     )
     state = _checkpoint(start)
-    rounds = 0
-    while rounds < max_rounds:
+    moved = None
+    while moved is None or moved > tolerance:
         current = state
         for _ in range(check_every - 1):
             current = step(current)
@@ -133,9 +144,6 @@ def place_rank(
             "town", F.coalesce("rank", F.lit(0.0)).alias("rank"), F.coalesce("_prev", F.lit(0.0)).alias("_prev")
         )
         state = _checkpoint(last)
-        rounds += check_every
         moved = state.where(F.col("town") != _SINK).agg(F.max(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
         state = state.drop("_prev")
-        if moved is None or moved <= tolerance:
-            break
     return node_set.join(state, "town", "left").select("town", F.coalesce("rank", F.lit(0.0)).alias("rank"))
