@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotale.llm import decontamination, line_dedup, near_duplicates
+from velotale.llm import byte_bpe, decontamination, line_dedup, near_duplicates
 from velotale.sources.tables import table_path
 
 
@@ -36,3 +38,19 @@ def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFram
     """Every document's text without the runs of three lines that occur earlier in the corpus."""
     documents = _table(spark, base, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(documents)
+
+
+def tokenized_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of every document's ids and of the bytes they decode to.
+
+    The vocabulary lies in ``tokenizer_dir``, by default the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_documents(_table(spark, base, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
