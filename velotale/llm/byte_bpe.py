@@ -17,6 +17,7 @@ import base64
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded pieces a task remembers at most; the memory is emptied when full.
-REMEMBERED = 400_000
+# Words, and pre-tokens, whose ids a worker remembers at most (about 200 bytes each); the memory is emptied when full.
+REMEMBERED = 600_000
 
-_ID_BYTES = 4
+# Ranks per word of the queue's bitmap, as a power of two.
+_WORD_BITS = 8
+_WORD_MASK = (1 << _WORD_BITS) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,107 +40,80 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-class RankQueue:
-    """Positions waiting for a merge, by rank.
-
-    ``bits[w]`` has one bit for each rank of word ``w`` with a non-empty
-    bucket and ``top`` one bit for each non-zero word.
-    """
-
-    WIDTH = 256
-
-    def __init__(self, n_ranks: int):
-        self.top = 0
-        self.bits = [0] * (n_ranks // self.WIDTH + 1)
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-        else:
-            self.buckets[rank] = [position]
-            word, bit = divmod(rank, self.WIDTH)
-            self.bits[word] |= 1 << bit
-            self.top |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank and its leftmost position."""
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.bits[word]
-        rank = word * self.WIDTH + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bits &= bits - 1
-            self.bits[word] = bits
-            if not bits:
-                self.top &= self.top - 1
-        return rank, position
-
-
 class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.tokens = dict(zip(ranks.values(), ranks))
-        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
+        self.bits = [0] * ((max(ranks.values(), default=0) >> _WORD_BITS) + 1)
         self.words: dict[str, bytes | None] = {}
         self.pieces: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """The token ids of one pre-token."""
-        ranks, queue = self.ranks, self.queue
-        if piece in ranks:
-            return [ranks[piece]]
+        rank_of = self.ranks.get
+        whole = rank_of(piece)
+        if whole is not None:
+            return [whole]
+        # The queue: bits[w] has one bit for each rank of word w whose bucket holds positions, top one bit for each such word.
+        top, bits, buckets = 0, self.bits, {}
+        # The parts, as a linked list: part i covers piece[i:after[i]]; waiting[i] is the rank of its pair with the next part.
         size = len(piece)
-        # A linked list of parts: part i covers piece[i:after[i]]; waiting[i] is the rank of its pair with the next part.
         after = list(range(1, size + 2))
         before = list(range(-1, size))
         waiting = [-1] * (size + 1)
-        for i in range(size - 1):
-            rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
+        changed = range(size - 1)
+        while True:
+            for i in changed:
+                follower = after[i]
+                rank = rank_of(piece[i : after[follower]], -1) if follower < size else -1
                 waiting[i] = rank
-                queue.push(rank, i)
-        while queue.top:
-            rank, i = queue.pop()
-            if waiting[i] != rank:
-                continue  # one of its parts has been merged since
+                if rank >= 0:
+                    bucket = buckets.get(rank)
+                    if bucket:
+                        heappush(bucket, i)
+                    else:
+                        buckets[rank] = [i]
+                        word = rank >> _WORD_BITS
+                        bits[word] |= 1 << (rank & _WORD_MASK)
+                        top |= 1 << word
+            while top:
+                word = (top & -top).bit_length() - 1
+                found = bits[word]
+                rank = (word << _WORD_BITS) + (found & -found).bit_length() - 1
+                bucket = buckets[rank]
+                i = heappop(bucket)
+                if not bucket:
+                    found = bits[word] = found & (found - 1)
+                    if not found:
+                        top &= top - 1
+                if waiting[i] == rank:
+                    break  # other entries are stale: one of their parts has been merged since
+            else:
+                break
             gone = after[i]
-            end = after[i] = after[gone]
-            waiting[gone] = waiting[i] = -1
-            if end < size:
-                before[end] = i
-                rank = ranks.get(piece[i : after[end]])
-                if rank is not None:
-                    waiting[i] = rank
-                    queue.push(rank, i)
-            left = before[i]
-            if left >= 0:
-                rank = ranks.get(piece[left:end])
-                waiting[left] = -1 if rank is None else rank
-                if rank is not None:
-                    queue.push(rank, left)
+            follower = after[i] = after[gone]
+            waiting[gone] = -1
+            before[follower] = i
+            changed = (i, before[i]) if i else (i,)
         ids, i = [], 0
         while i < size:
-            ids.append(ranks[piece[i : after[i]]])
+            ids.append(self.ranks[piece[i : after[i]]])
             i = after[i]
         return ids
 
     def _pieces(self, text: str) -> bytes:
         """Packed ids of a text of few pre-tokens."""
         out = []
-        for piece in self.split(text):
+        for piece in self.pattern.findall(text):
             packed = self.pieces.get(piece)
             if packed is None:
                 if len(self.pieces) >= REMEMBERED:
                     self.pieces.clear()
                 ids = self.merge(piece.encode("utf-8", "replace"))
-                packed = self.pieces[piece] = b"".join(i.to_bytes(_ID_BYTES, "little") for i in ids)
+                packed = self.pieces[piece] = np.array(ids, dtype="<u4").tobytes()
             out.append(packed)
         return b"".join(out)
 
@@ -169,7 +145,7 @@ class ByteBpe:
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
@@ -180,10 +156,11 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], pattern: str
     strings are ordinary text.  Null and empty texts have no ids.  Other
     columns are ignored; repeated rows are encoded like any other.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(ranks)
+    # A worker keeps the broadcast coder, and so the words it remembers, from one task to the next.
+    coder = documents.sparkSession.sparkContext.broadcast(ByteBpe(ranks, pattern))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(vocabulary.value, pattern)
+        bpe = coder.value
         for batch in rows:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
