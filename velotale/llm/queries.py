@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotale.llm import byte_bpe, decontamination, line_dedup, near_duplicates
+from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates
 from velotale.sources.tables import table_path
 
 
@@ -54,3 +54,15 @@ def tokenized_documents(spark: SparkSession, base: str, tokenizer_dir: str | Non
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed quarter of the documents, which no model learns from."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, predicted by a model learned from three quarters of them."""
+    documents = _table(spark, base, "documents")
+    model = language.learn(documents.where(~_held_out()))
+    return language.identify(documents, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
