@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates
+from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, personal_data, vector_search
 from velotale.sources.tables import table_path
 
 
@@ -66,3 +66,21 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     documents = _table(spark, base, "documents")
     model = language.learn(documents.where(~_held_out()))
     return language.identify(documents, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How many plain identifiers of each kind every document holds, and the spans of all, disguised ones included."""
+    found = personal_data.find_personal_data(_table(spark, base, "documents"))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("plain", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("plain"), 256).alias("base_sha256"), joined("found").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """For every fiftieth vector, the five others of highest inner product."""
+    vectors = vector_search.quantize(_table(spark, base, "embeddings"))
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
