@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, personal_data, vector_search
+from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, page_text, personal_data, vector_search
 from velotale.sources.tables import table_path
 
 
@@ -84,3 +84,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """For every fiftieth vector, the five others of highest inner product."""
     vectors = vector_search.quantize(_table(spark, base, "embeddings"))
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def main_text_of_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    return page_text.extract_main_text(_table(spark, base, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
