@@ -47,6 +47,7 @@ ASIDE_WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_WORDS = frozenset(("article", "main"))
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)", re.DOTALL
@@ -210,7 +211,8 @@ def label(wrapper: Block) -> None:
                 mark(own)
 
     def weigh(block: Block) -> Iterator[tuple[int, Block]]:
-        near = sum(s.chars for own in block.inside if not _aside(own) for s in (own, *own.inside) if s.name == TEXT)
+        own_paragraphs = [own for own in block.inside if own.name in PARAGRAPHS]
+        near = sum(s.chars for b in (block, *own_paragraphs) for s in b.inside if s.name == TEXT)
         yield near, block
         for own in block.inside:
             if not _aside(own) and own.name.split(".")[0] != "header":

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, page_text, personal_data, vector_search
+from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, page_text, personal_data, repeated_text, vector_search
 from velotale.sources.tables import table_path
 
 
@@ -89,3 +89,9 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     return page_text.extract_main_text(_table(spark, base, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def documents_without_repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that start earlier in the corpus."""
+    left = repeated_text.remove_repeated_text(_table(spark, base, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
