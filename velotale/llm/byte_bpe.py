@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words, and pre-tokens, whose ids a worker remembers at most (about 200 bytes each); the memory is emptied when full.
-REMEMBERED = 600_000
+# Words, and pre-tokens, whose ids a worker remembers at most, the first it meets (about 200 bytes each).
+REMEMBERED = 1_000_000
 
 # Ranks per word of the queue's bitmap, as a power of two.
 _WORD_BITS = 8
@@ -110,10 +110,9 @@ class ByteBpe:
         for piece in self.pattern.findall(text):
             packed = self.pieces.get(piece)
             if packed is None:
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
-                ids = self.merge(piece.encode("utf-8", "replace"))
-                packed = self.pieces[piece] = np.array(ids, dtype="<u4").tobytes()
+                packed = np.array(self.merge(piece.encode("utf-8", "replace")), dtype="<u4").tobytes()
+                if len(self.pieces) < REMEMBERED:
+                    self.pieces[piece] = packed
             out.append(packed)
         return b"".join(out)
 
@@ -138,9 +137,9 @@ class ByteBpe:
                 if packed[i] is None:
                     if not word or word[-1].isspace():
                         return self._pieces(text)
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    packed[i] = known[word] = self._pieces(" " + word)
+                    packed[i] = self._pieces(" " + word)
+                    if len(known) < REMEMBERED:
+                        known[word] = packed[i]
         return b"".join((self._pieces(first), *packed, self._pieces(" " + last)))
 
     def decode(self, packed: bytes) -> bytes:
