@@ -350,7 +350,7 @@ def test_page_text_without_surroundings(spark):
         "<div class='cookie-notice'><p>We use cookies</p></div><article><h1>Title {n}</h1><p>First\n &amp; <b>bold<br>text<p>Second"
         "<script>var t='</p>';</script><div id=comments><p>Nice!</p></div></article><aside>Side</aside><footer>&copy; us</footer>"
     )
-    plain = "<body><div><a href='/'>Menu</a></div><div><p>A long paragraph of the text.</p><p>And one more.</p></div>"
+    plain = "<body><div class='top-menu'><a href='/'>Menu</a></div><div><p>A long paragraph of the text.</p><p>And one more.</p></div>"
     pages = [(i, "http://a.example/x", page.replace("{n}", str(i)), "h") for i in range(3)]
     pages += [(3, "https://b.example", plain, "h"), (4, None, None, None), (5, "nonsense", "", ""), (6, "http://a.example/y", "<p>No article", "h")]
     got = rows(page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string, host string")), "page_id", "text")

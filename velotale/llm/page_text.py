@@ -192,7 +192,8 @@ def label(wrapper: Block) -> None:
     The article lies in elements named or marked article or main, where there
     are any; else it is the block whose own paragraphs hold most text.  Menus,
     footers, side bars, notices, adverts, forms and comments never count, and
-    neither do page headers.
+    neither do page headers.  They are known by tag, class, id or role; a menu
+    without any of these, in the same element as the text, counts as text.
     """
 
     def find(block: Block, inside_main: bool) -> Iterator[Block]:

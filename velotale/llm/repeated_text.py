@@ -28,10 +28,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotale.session import run_dir
+
 LENGTH = 100
 
 # Windows that share one anchor at most; the anchored strings have LENGTH - SPREAD + 1 bytes.
-SPREAD = 72
+SPREAD = 80
 
 # Bytes hashed at a time, which bounds memory for very long texts, and bytes indexed at a time.
 _BLOCK = 1 << 20
@@ -163,7 +165,7 @@ def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[::2].tolist(), (edges[1::2] - edges[::2]).tolist())
 
 
-def _regions(packed: DataFrame, length: int) -> DataFrame:
+def _regions(texts: DataFrame, length: int) -> DataFrame:
     """Every region: its anchor, hash, place and number of windows."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +178,7 @@ def _regions(packed: DataFrame, length: int) -> DataFrame:
                         ["anchor", "hash", "doc_id", "start", "n"],
                     )
 
-    return packed.mapInArrow(_joined(batches), "anchor long, hash long, doc_id long, start int, n int")
+    return texts.mapInArrow(_joined(batches), "anchor long, hash long, doc_id long, start int, n int")
 
 
 def _joined(batches, rows_at_once: int = 100_000):
@@ -264,24 +266,29 @@ def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[in
         yield docs, starts, regions
 
 
-def repeated_windows(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Starts of strings of ``length`` bytes that also start earlier: ``doc_id``, first ``start`` and number ``n``."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    place = F.struct("doc_id", "start")
+def repeated_windows(texts: DataFrame, packed: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Starts of strings of ``length`` bytes that also start earlier: ``doc_id``, first ``start`` and number ``n``.
+
+    ``packed`` holds the compressed ``texts``.  Regions whose anchor occurs
+    once are dropped; the others are written to the session's shared folder,
+    so that the texts are hashed no more than twice.
+    """
+    spark = texts.sparkSession
     regions = _regions(texts, length)
     shared = (
         regions.groupBy("anchor")
-        .agg(F.count("*").alias("uses"), F.min("hash").alias("low"), F.max("hash").alias("high"), F.min(place).alias("first"))
+        .agg(F.count("*").alias("uses"), F.min("hash").alias("low"), F.max("hash").alias("high"))
         .where("uses > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("mixed"), "first")
+        .select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
     )
-    hits = regions.join(shared, "anchor")
-    equal = hits.where(~F.col("mixed") & (place != F.col("first"))).select("doc_id", "start", "n")
-    mixed = hits.where("mixed").select("anchor", "hash", "doc_id", "start", "n")
-    firsts = mixed.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "n")).alias("own"))
-    later = mixed.join(firsts, ["anchor", "hash"]).where(place != F.struct("own.doc_id", "own.start")).select("doc_id", "start", "n")
-    edges = _edges(_packed(texts), firsts.select("anchor", "own.*"), length)
-    return equal.unionByName(later).unionByName(edges)
+    folder = run_dir(spark, "repeated_text")
+    regions.join(shared, "anchor").write.parquet(folder)
+    hits = spark.read.parquet(folder)
+    firsts = hits.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "n")).alias("own"), F.max("mixed").alias("mixed"))
+    own_place = F.struct("own.doc_id", "own.start")
+    later = hits.drop("mixed").join(firsts, ["anchor", "hash"]).where(F.struct("doc_id", "start") != own_place)
+    edges = _edges(packed, firsts.where("mixed").select("anchor", "own.*"), length)
+    return later.select("doc_id", "start", "n").unionByName(edges)
 
 
 def remove_repeated_text(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -295,7 +302,8 @@ def remove_repeated_text(documents: DataFrame, length: int = LENGTH) -> DataFram
     Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = repeated_windows(texts, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("marks"))
+    packed = _packed(texts)
+    marks = repeated_windows(texts, packed, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("marks"))
 
     def remove(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
@@ -321,6 +329,6 @@ def remove_repeated_text(documents: DataFrame, length: int = LENGTH) -> DataFram
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return _packed(texts).join(marks, "doc_id", "left").mapInArrow(
+    return packed.join(marks, "doc_id", "left").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
