@@ -317,3 +317,61 @@ def test_story_report_width_is_a_parameter(spark):
     for width in (80, 100):
         row = R.story_report(df, width).first()
         assert row.wrapped == R.wrap_text(text, width) and max(len(line) for line in row.wrapped.split("\n")) <= width
+
+
+def test_default_activities_keep_stored_type(spark):
+    athletes = spark.createDataFrame([(1,), (2,)], "athlete_id long")
+    ride = A.latest_ride(activity_rows(spark, [(7, 1, "CYCLING", ts(1), None)]), 5, more=["type"])
+    got = sorted(tuple(r) for r in A.fallback_activities(athletes, ride).collect())
+    assert got == [(1, 7, "CYCLING", "real"), (2, 1, "Ride", "default"), (2, 2, "Ride", "default")]
+
+
+def test_place_half_a_metre_beyond_the_radius_counts(spark):
+    import math
+
+    from velotale.functions.geo import EARTH_RADIUS_M
+
+    cell = PL._cell_size_deg(5000.0)
+    edge = cell * math.floor((52.0 + 90.0) / cell) - 90.0
+    degree = math.degrees(1 / EARTH_RADIUS_M)
+    places = spark.createDataFrame(
+        [(1, "South", "C", edge - 5000.1 * degree, 4.0, None, None)],
+        "place_id long, town string, country string, lat double, lng double, population long, alt_names array<string>",
+    )
+    points = spark.createDataFrame([(1, 0, edge + 0.2 * degree, 4.0), (1, 1, edge + 0.6 * degree, 4.0)], "activity_id long, seq int, lat double, lng double")
+    assert [tuple(r) for r in PL.nearest_place(points, places).collect()] == [(1, 0, 1, "South", "C", 5000)]
+
+
+def test_utc_time_when_clocks_go_back(spark):
+    from pyspark.sql import functions as F
+
+    from velotale.operators.common import iso_utc
+
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")
+    try:
+        got = spark.range(1).select(iso_utc(F.timestamp_micros(F.lit(1729992600000001)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "2024-10-27T01:30:00.000001Z"
+
+
+def test_many_bands_work(spark):
+    rows = [(i, 50.0 + i / 1000, 50.0 + (i + 1) / 1000, [f"T{i}"], False) for i in range(2000)]
+    rules = PL.BandRules.from_table(spark.createDataFrame(rows, SCHEMAS["lat_bands"]))
+    assert len(rules.bands) == 2000
+
+
+def test_weekly_load_starts_weeks_on_monday(spark):
+    rides = activity_rows(spark, [(1, 1, "Ride", ts(1), None), (2, 1, "Ride", ts(7, 23), None), (3, 1, "Ride", ts(8), None)])
+    got = sorted((r.week.day, r.rides, r.km, round(r.moving_hours, 4)) for r in A.athlete_weekly_load(rides).collect())
+    assert got == [(1, 2, 2.0, 0.3333), (8, 1, 1.0, 0.1667)]
+
+
+def test_overlapping_recordings_form_groups(spark):
+    def at(aid, minute, seconds, athlete=1):
+        return (aid, athlete, "x", "Ride", ts(1) + dt.timedelta(minutes=minute), None, None, 0, seconds, ts(2))
+
+    # 1, 2 and 3 are linked through 2; 4 starts as 3 ends; 5 and 6 start together and last no time.
+    rows = [at(1, 0, 7200), at(2, 60, 7200), at(3, 150, 5400), at(4, 240, 60), at(5, 300, 0), at(6, 300, -5), at(7, 10, 60, athlete=2)]
+    found = A.overlapping_recordings(spark.createDataFrame(rows, SCHEMAS["activities"])).orderBy("first_start").collect()
+    assert [(r.athlete_id, r.recordings, r.activity_ids, r.extra_seconds) for r in found] == [(1, 3, [1, 2, 3], 5400.0), (1, 2, [5, 6], 0.0)]

@@ -18,5 +18,5 @@ def seeded_hash(seed: int, *parts: Column) -> Column:
 
 def seeded_pick(options: Column, seed: int, *parts: Column) -> Column:
     """Pick one element of the array ``options`` by :func:`seeded_hash` (0-based, modulo its size)."""
-    index = F.pmod(seeded_hash(seed, *parts), F.size(options).cast("long")).cast("int")
+    index = F.pmod(seeded_hash(seed, *parts), F.array_size(options).cast("long")).cast("int")
     return F.get(options, index)

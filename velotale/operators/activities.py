@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotale.operators.common import newest_per_key
+from velotale.operators.common import newest_per_key, utc_date
 
 # Activity types, lower-cased, that count as bike rides.  No trimming is done,
 # so 'Ride ' is not a ride, nor are VirtualRide, GravelRide or EBikeRide.
@@ -93,36 +93,37 @@ def recent_activities(current: DataFrame, n: int | None = 10) -> DataFrame:
     return ranked if n is None else ranked.where(F.col("rank") <= n)
 
 
-def latest_ride(current: DataFrame, n: int | None = 5, types: Sequence[str] = RIDE_TYPES) -> DataFrame:
+def latest_ride(
+    current: DataFrame, n: int | None = 5, types: Sequence[str] = RIDE_TYPES, more: Sequence[str] = ()
+) -> DataFrame:
     """Each athlete's newest ride among their ``n`` newest activities.
 
     The limit applies before the ride filter: an athlete whose n newest
     activities hold no ride has no row, even if an older ride exists.
-    Columns: athlete_id, activity_id, start_date, rank.
+    Columns: athlete_id, activity_id, start_date, rank and those named in ``more``.
     """
     recent = recent_activities(current, n).where(is_ride("type", types))
-    return (
-        recent.groupBy("athlete_id")
-        .agg(F.min_by(F.struct("activity_id", "start_date", "rank"), F.col("rank")).alias("_r"))
-        .select("athlete_id", "_r.activity_id", "_r.start_date", "_r.rank")
+    chosen = recent.groupBy("athlete_id").agg(
+        F.min_by(F.struct("activity_id", "start_date", "rank", *more), F.col("rank")).alias("_r")
     )
+    return chosen.select("athlete_id", "_r.*")
 
 
 def fallback_activities(
     athletes: DataFrame, chosen_rides: DataFrame, defaults: Sequence[tuple[int, str]] = DEFAULT_ACTIVITIES
 ) -> DataFrame:
-    """Per athlete, the chosen ride (source 'real') or the default activities (source 'default').
+    """Per athlete, the chosen ride with its stored type (source 'real') or the default activities (source 'default').
 
     The defaults are literals expanded per athlete, so no cross join is
     planned and defaults never meet real tracks.
     """
     default_rows = F.array(*[F.struct(F.lit(i).cast("long").alias("activity_id"), F.lit("Ride").alias("type")) for i, _ in defaults])
     joined = athletes.select("athlete_id").join(
-        chosen_rides.select("athlete_id", "activity_id", F.lit("Ride").alias("_t")), "athlete_id", "left"
+        chosen_rides.select("athlete_id", "activity_id", "type"), "athlete_id", "left"
     )
     options = F.when(
         F.col("activity_id").isNotNull(),
-        F.array(F.struct(F.col("activity_id").alias("activity_id"), F.lit("Ride").alias("type"))),
+        F.array(F.struct("activity_id", "type")),
     ).otherwise(default_rows)
     return joined.select(
         "athlete_id",
@@ -204,8 +205,6 @@ def athlete_ride_stats(athletes: DataFrame, current: DataFrame, types: Sequence[
 
 def monthly_ride_volume(rides: DataFrame) -> DataFrame:
     """Rides, riders and kilometres per month of local start (UTC start when the local one is missing)."""
-    from velotale.operators.common import utc_date
-
     day = F.coalesce(F.to_date("start_date_local"), utc_date(F.col("start_date")))
     return (
         rides.withColumn("month", F.trunc(day, "month"))
@@ -216,3 +215,48 @@ def monthly_ride_volume(rides: DataFrame) -> DataFrame:
             F.coalesce(F.sum("distance") / 1000.0, F.lit(0.0)).alias("km"),
         )
     )
+
+
+def athlete_weekly_load(rides: DataFrame) -> DataFrame:
+    """Rides, kilometres and moving hours per athlete and ISO week of local start (UTC start when the local one is missing).
+
+    ``week`` is the date of the week's Monday.
+    """
+    day = F.coalesce(F.to_date("start_date_local"), utc_date(F.col("start_date")))
+    return (
+        rides.withColumn("week", F.trunc(day, "week"))
+        .groupBy("athlete_id", "week")
+        .agg(
+            F.count("*").alias("rides"),
+            F.coalesce(F.sum("distance") / 1000.0, F.lit(0.0)).alias("km"),
+            (F.sum("moving_time") / 3600.0).alias("moving_hours"),
+        )
+    )
+
+
+def overlapping_recordings(current: DataFrame) -> DataFrame:
+    """Groups of an athlete's activities that overlap in time, such as one ride recorded by two devices.
+
+    A recording lasts from its start for its elapsed time (negative times
+    count as zero).  Two overlap when each starts before the other ends, or
+    when both start at the same instant; groups hold everything linked by
+    overlaps.  ``extra_seconds`` is what the group would count twice.
+    """
+    start = F.unix_micros("start_date")
+    spans = current.select("athlete_id", "activity_id", start.alias("a"), (start + F.greatest("elapsed_time", F.lit(0)) * 1_000_000).alias("b"))
+    order = Window.partitionBy("athlete_id").orderBy("a", "activity_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce((F.col("a") >= F.max("b").over(before)) & (F.col("a") > F.max("a").over(before)), F.lit(True))
+    groups = spans.withColumn("fresh", apart.cast("int")).withColumn("group", F.sum("fresh").over(order))
+    return (
+        groups.groupBy("athlete_id", "group")
+        .agg(
+            F.timestamp_micros(F.min("a")).alias("first_start"),
+            F.timestamp_micros(F.max("b")).alias("last_end"),
+            F.count("*").alias("recordings"),
+            F.sort_array(F.collect_list("activity_id")).alias("activity_ids"),
+            ((F.sum(F.col("b") - F.col("a")) - (F.max("b") - F.min("a"))) / 1e6).alias("extra_seconds"),
+        )
+        .where("recordings > 1")
+        .drop("group")
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql.functions import broadcast
 from pyspark.sql import functions as F
 
 
@@ -22,8 +21,12 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
 
 def utc_wallclock(ts: Column) -> Column:
-    """The UTC wall-clock time of an instant, as ``timestamp_ntz``, whatever the session time zone."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``, whatever the session time zone.
+
+    Counted from the epoch: a way over local time would be an hour off when clocks go back.
+    """
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(8,0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def utc_date(ts: Column) -> Column:
@@ -34,26 +37,3 @@ def utc_date(ts: Column) -> Column:
 def iso_utc(ts: Column) -> Column:
     """An instant as ISO-8601 text in UTC with microseconds and a ``Z`` suffix."""
     return F.date_format(utc_wallclock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small configuration table, refusing one larger than ``max_rows``.
-
-    Used only for fixed lookup tables (bands, default routes) whose rows
-    become literals in a projection, which avoids a join altogether.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} holds more than {max_rows} rows; it must be a small configuration table")
-    return rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
-
-    The count is an action over a table meant to be small (a gazetteer, a
-    lookup); when it is not, the join falls back to a shuffled hash or
-    sort-merge join, where adaptive execution splits skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return broadcast(df) if n <= max_rows else df

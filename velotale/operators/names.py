@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotale.functions.text import normal_name, strip_ws
-from velotale.operators.common import broadcast_if_small
 
 
 def gazetteer_names(gazetteer: DataFrame) -> DataFrame:

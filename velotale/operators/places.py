@@ -18,16 +18,11 @@ from pyspark.sql import functions as F
 from velotale.functions.geo import EARTH_RADIUS_M, REGION_BOX, Box, haversine_m
 from velotale.functions.hashing import seeded_pick
 from velotale.functions.text import strip_ws
-from velotale.operators.common import bounded_rows, broadcast_if_small
-from velotale.operators.tracks import PAIRS, fixed_stride_keep, indexed_pairs
+from velotale.operators.tracks import thinned
 
 # Seed of the town pick, so reruns assign the same towns.
 PLACE_SEED = 42
 
-# Largest replicated gazetteer (place-cell rows, about 80 bytes each) broadcast to
-# the point partitions; above it the lookup is a shuffled equi-join on the cell.
-BROADCAST_CELLS = 1_000_000
-
 
 @dataclass(frozen=True)
 class BandRules:
@@ -43,8 +38,9 @@ class BandRules:
     default: tuple[str, ...]
 
     @classmethod
-    def from_table(cls, lat_bands: DataFrame, max_rows: int = 1000) -> "BandRules":
-        rows = bounded_rows(lat_bands, max_rows, "lat_bands")
+    def from_table(cls, lat_bands: DataFrame) -> "BandRules":
+        """The rules of a configuration table, of any number of rows."""
+        rows = lat_bands.collect()
         bands = sorted(
             (r["priority"], r["min_lat"], r["max_lat"], tuple(r["candidates"]))
             for r in rows
@@ -121,29 +117,20 @@ def first_k_places(visits: DataFrame, k: int = 10) -> DataFrame:
 
 
 def banded_route(
-    activity_id: Column,
-    rules: BandRules,
-    k: int | None = 10,
-    box: Box = REGION_BOX,
-    seed: int = PLACE_SEED,
-    keep_all_upto: int = 20,
-    stride: int = 10,
+    activity_id: Column, rules: BandRules, k: int | None = 10, kept: Column | None = None, seed: int = PLACE_SEED
 ) -> tuple[Column, Column]:
     """Route of one stream, computed on the track row itself with array functions.
 
     Returns ``(kept_points, towns)``: the number of thinned in-box points and
     the first ``k`` distinct towns in first-visit order.  Equivalent to
     exploding, thinning, boxing, naming and de-duplicating the points, but
-    with no shuffle: each stream is handled where it was read.
+    with no shuffle.  ``kept`` holds the points when they were thinned before;
+    else they are taken from the stream.
     """
-    n = F.size(F.col(PAIRS))
-    kept = F.filter(
-        indexed_pairs(),
-        lambda p: fixed_stride_keep(p["seq"], n, keep_all_upto, stride) & box.contains(p["lat"], p["lng"]),
-    )
+    kept = thinned(box=REGION_BOX)["kept"] if kept is None else kept
     towns = F.transform(kept, lambda p: rules.town(activity_id, p["seq"], p["lat"], seed))
     distinct = F.array_distinct(F.filter(towns, lambda t: t.isNotNull() & (t != "")))
-    return F.size(kept), (distinct if k is None else F.slice(distinct, 1, k))
+    return F.array_size(kept), (distinct if k is None else F.slice(distinct, 1, k))
 
 
 def _cell_size_deg(radius_m: float) -> float:
@@ -194,11 +181,11 @@ def nearest_place(
     """Reverse-geocode points to the nearest gazetteer place within ``radius_m``.
 
     An equi-join on grid cell replaces a nested-loop distance join: places
-    are copied to the cells in their reach and each point looks up its own
-    cell only.  Distances are rounded to whole metres; ties go to the
-    smaller ``place_id``.  Points with no place in reach give no row.  Spark
-    broadcasts the copied gazetteer when its measured size allows and
-    splits skewed cells of a shuffled join with adaptive execution.
+    are copied to the cells in their reach and gathered into one array per
+    cell, so each point meets one row and looks its place up there.
+    Distances are rounded to whole metres, so a place up to half a metre
+    beyond the radius counts; ties go to the smaller ``place_id``.  Points
+    with no place in reach give no row.
     """
     cell_deg = _cell_size_deg(radius_m)
     n_lng = round(360.0 / cell_deg)
@@ -209,17 +196,20 @@ def nearest_place(
         F.floor((F.col("lat") + 90.0) / cell_deg).alias("cell_lat"),
         F.pmod(F.floor((F.col("lng") + 180.0) / cell_deg), F.lit(n_lng).cast("long")).alias("cell_lng"),
     )
-    cells = broadcast_if_small(gazetteer_cells(gazetteer, radius_m, cell_deg), max_rows=BROADCAST_CELLS)
-    dist = F.round(haversine_m(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))).cast("long")
-    near = (
-        pts.join(cells, ["cell_lat", "cell_lng"])
-        .select(*keys, "place_id", "town", "country", dist.alias("distance_m"))
-        .where(F.col("distance_m") <= F.lit(radius_m))
+    cells = (
+        gazetteer_cells(gazetteer, radius_m + 0.5, cell_deg)
+        .groupBy("cell_lat", "cell_lng")
+        .agg(F.collect_list(F.struct("place_id", "town", "country", "p_lat", "p_lng")).alias("places"))
     )
-    best = near.groupBy(*keys).agg(
-        F.min_by(F.struct("place_id", "town", "country", "distance_m"), F.struct("distance_m", "place_id")).alias("_b")
+
+    def measured(p: Column) -> Column:
+        metres = F.round(haversine_m(F.col("lat"), F.col("lng"), p["p_lat"], p["p_lng"])).cast("long")
+        return F.struct(metres.alias("distance_m"), p["place_id"].alias("place_id"), p["town"].alias("town"), p["country"].alias("country"))
+
+    best = pts.join(cells, ["cell_lat", "cell_lng"]).select(*keys, F.array_min(F.transform("places", measured)).alias("_b"))
+    return best.where(F.col("_b.distance_m") <= F.lit(radius_m)).select(
+        *keys, "_b.place_id", "_b.town", "_b.country", "_b.distance_m"
     )
-    return best.select(*keys, "_b.place_id", "_b.town", "_b.country", "_b.distance_m")
 
 
 def nearest_route(named_points: DataFrame, keys: Sequence[str], k: int | None = 10, trim_names: bool = True) -> DataFrame:
@@ -234,45 +224,31 @@ def nearest_route(named_points: DataFrame, keys: Sequence[str], k: int | None =
     return grouped.select(*keys, (towns if k is None else F.slice(towns, 1, k)).alias("towns"))
 
 
-def visit_order_stops(towns_with_seq: Column) -> Column:
-    """From an array of ``struct(seq, town)`` in seq order, the distinct towns with their first seq.
+def visit_order_stops(named: str) -> Column:
+    """From the column ``named``, an array of ``struct(seq, town)`` in seq order, the distinct towns with their first seq.
 
     Returns an array of ``struct(stop_no, town, first_seq)``; null and empty
-    towns are dropped and names compare exactly.
+    towns are dropped and names compare exactly.  Towns must be a column by
+    now, so that each point is named once and not once per distinct town.
     """
-    named = F.filter(towns_with_seq, lambda p: p["town"].isNotNull() & (p["town"] != ""))
-    distinct = F.array_distinct(F.transform(named, lambda p: p["town"]))
+    known = F.filter(named, lambda p: p["town"].isNotNull() & (p["town"] != ""))
+    names = F.transform(known, lambda p: p["town"])
     return F.transform(
-        distinct,
+        F.array_distinct(names),
         lambda t, i: F.struct(
-            (i + 1).alias("stop_no"),
-            t.alias("town"),
-            F.get(F.filter(named, lambda p: p["town"] == t), 0)["seq"].alias("first_seq"),
+            (i + 1).alias("stop_no"), t.alias("town"), F.get(known, F.array_position(names, t).cast("int") - 1)["seq"].alias("first_seq")
         ),
     )
 
 
-def banded_visits(
-    activity_id: Column,
-    rules: BandRules,
-    box: Box = REGION_BOX,
-    seed: int = PLACE_SEED,
-    keep_all_upto: int = 20,
-    stride: int = 10,
-) -> Column:
-    """All visit-order stops of one stream (no cap), computed on the track row: see :func:`visit_order_stops`."""
-    n = F.size(F.col(PAIRS))
-    kept = F.filter(
-        indexed_pairs(),
-        lambda p: fixed_stride_keep(p["seq"], n, keep_all_upto, stride) & box.contains(p["lat"], p["lng"]),
-    )
-    named = F.transform(kept, lambda p: F.struct(p["seq"].alias("seq"), rules.town(activity_id, p["seq"], p["lat"], seed).alias("town")))
-    return visit_order_stops(named)
+def named_points(activity_id: Column, rules: BandRules, seed: int = PLACE_SEED) -> Column:
+    """The column ``kept`` of a thinned track with the town of each point: an array of ``struct(seq, town)``."""
+    return F.transform("kept", lambda p: F.struct(p["seq"].alias("seq"), rules.town(activity_id, p["seq"], p["lat"], seed).alias("town")))
 
 
 def transitions(stops: Column) -> Column:
     """Consecutive pairs of an ordered town array as ``struct(from_town, to_town)``."""
-    n = F.size(stops)
+    n = F.array_size(stops)
     return F.zip_with(
         F.slice(stops, 1, F.greatest(n - 1, F.lit(0))),
         F.slice(stops, 2, F.greatest(n - 1, F.lit(0))),

@@ -112,4 +112,4 @@ def story_report(stories: DataFrame, width: int = WRAP_WIDTH) -> DataFrame:
         F.coalesce(theme_heading(F.col("theme")), F.lit("Unknown")).alias("heading"),
         wrapper(width)(F.col("content")).alias("wrapped"),
     )
-    return wrapped.select("*", F.size(F.split("wrapped", "\n")).alias("line_count"))
+    return wrapped.select("*", F.array_size(F.split("wrapped", "\n")).alias("line_count"))

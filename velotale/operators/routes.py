@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velotale.functions.geo import REGION_BOX
 from velotale.operators.activities import RIDE_TYPES, latest_ride
-from velotale.operators.common import bounded_rows, newest_per_key
+from velotale.operators.common import newest_per_key
 from velotale.operators.places import BandRules, banded_route
-from velotale.operators.tracks import PAIRS
+from velotale.operators.tracks import thinned
 
 # Country given to stops resolved from GPS points.
 REGION_COUNTRY = "Lowmere"
@@ -35,8 +36,9 @@ class DefaultRoute:
     stops: tuple[tuple[int, str, str], ...]
 
     @classmethod
-    def from_table(cls, fallback_places: DataFrame, max_rows: int = 1000) -> "DefaultRoute":
-        rows = bounded_rows(fallback_places, max_rows, "fallback_places")
+    def from_table(cls, fallback_places: DataFrame) -> "DefaultRoute":
+        """The route of a configuration table, of any number of rows."""
+        rows = fallback_places.collect()
         return cls(tuple(sorted((r["stop_no"], r["country"], r["town"]) for r in rows)))
 
     def towns(self) -> Column:
@@ -65,17 +67,19 @@ def latest_ride_routes(
     athletes without places have no row.
     """
     rides = latest_ride(current, n, types).select("athlete_id", "activity_id")
+    # Streams are thinned where they are read; only the kept points are shuffled.
+    points = tracks.select("activity_id", "fetched_at", *[c.alias(n) for n, c in thinned(box=REGION_BOX).items()])
     ride_tracks = newest_per_key(
-        rides.join(tracks.select("activity_id", "fetched_at", "latlng"), "activity_id", "left"), ["activity_id"], ["fetched_at"]
+        rides.join(points, "activity_id", "left"), ["activity_id"], ["fetched_at"]
     )
     base = athletes.select("athlete_id").join(ride_tracks.drop("fetched_at"), "athlete_id", "left")
-    kept, towns = banded_route(F.col("activity_id"), rules, k)
+    _, towns = banded_route(F.col("activity_id"), rules, k, F.col("kept"))
     reason = (
         F.when(F.col("activity_id").isNull(), "no_ride")
-        .when(F.coalesce(F.size(PAIRS), F.lit(0)) == 0, "no_gps")
-        .when(F.size(F.col("_towns")) == 0, "no_places")
+        .when(F.coalesce("n_points", F.lit(0)) == 0, "no_gps")
+        .when(F.array_size(F.col("_towns")) == 0, "no_places")
     )
-    routed = base.select("athlete_id", "activity_id", "latlng", towns.alias("_towns")).withColumn(
+    routed = base.select("athlete_id", "activity_id", "n_points", towns.alias("_towns")).withColumn(
         "fallback_reason", reason
     )
     if not fallback:
@@ -92,7 +96,7 @@ def _finish_route(routed: DataFrame, default_route: DefaultRoute) -> DataFrame:
         F.when(is_fallback, "fallback").otherwise("gps").alias("data_source"),
         "fallback_reason",
         final.alias("towns"),
-    ).select("*", F.size("towns").alias("location_count"), F.array_join("towns", PROMPT_SEPARATOR).alias("route"))
+    ).select("*", F.array_size("towns").alias("location_count"), F.array_join("towns", PROMPT_SEPARATOR).alias("route"))
 
 
 def fallback_route(routes: DataFrame, default_route: DefaultRoute, country: str = REGION_COUNTRY) -> DataFrame:
@@ -132,7 +136,7 @@ def route_string(routes: DataFrame, key: str = "athlete_id") -> DataFrame:
 def preview(towns: Column, shown: int = 3) -> Column:
     """The first ``shown`` names joined by ' → ', then '...' when there are more."""
     head = F.array_join(F.slice(towns, 1, shown), LABEL_SEPARATOR)
-    return F.concat(head, F.when(F.size(towns) > shown, F.lit("...")).otherwise(F.lit("")))
+    return F.concat(head, F.when(F.array_size(towns) > shown, F.lit("...")).otherwise(F.lit("")))
 
 
 def route_preview(routes: DataFrame, key: str = "athlete_id") -> DataFrame:
@@ -173,7 +177,7 @@ def run_summary(routes: DataFrame, fanout: DataFrame) -> DataFrame:
     """Per route: distinct places, themes requested and the data source."""
     themes = fanout.groupBy("athlete_id").agg(F.count("*").cast("int").alias("theme_count"))
     return routes.select(
-        "athlete_id", F.size(F.array_distinct("towns")).alias("place_count"), "data_source"
+        "athlete_id", F.array_size(F.array_distinct("towns")).alias("place_count"), "data_source"
     ).join(themes, "athlete_id", "left").select(
         "athlete_id", "place_count", F.coalesce("theme_count", F.lit(0)).alias("theme_count"), "data_source"
     )

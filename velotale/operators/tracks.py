@@ -8,7 +8,9 @@ it never shuffles; point rows are produced only where a job needs them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotale.functions.geo import REGION_BOX, Box, haversine_m
@@ -40,7 +42,7 @@ def track_points(latest: DataFrame) -> DataFrame:
     return latest.select(
         "activity_id",
         "athlete_id",
-        F.size(PAIRS).alias("n_points"),
+        F.array_size(PAIRS).alias("n_points"),
         F.posexplode(PAIRS).alias("seq", "_pair"),
     ).select(
         "activity_id",
@@ -63,6 +65,28 @@ def adaptive_stride_keep(seq: Column, n_points: Column, k: int = 10) -> Column:
     return (n_points <= k) | (F.pmod(seq, step) == 0)
 
 
+def thinned(keep: Callable[[Column, Column], Column] = fixed_stride_keep, box: Box | None = None) -> dict[str, Column]:
+    """What most jobs need of a stream, as columns of the track row: ``n_points`` and the ``kept`` points.
+
+    Taken before tracks are shuffled, so that whole streams stay where they
+    were read.  ``kept`` holds ``struct(seq, lat, lng)``; with ``box`` only
+    points inside it.
+    """
+    n = F.array_size(PAIRS)
+
+    def wanted(p: Column) -> Column:
+        return keep(p["seq"], n) if box is None else keep(p["seq"], n) & box.contains(p["lat"], p["lng"])
+
+    return {"n_points": n, "kept": F.filter(indexed_pairs(), wanted)}
+
+
+def thinned_points(tracks: DataFrame) -> DataFrame:
+    """Point rows of tracks that carry the columns of :func:`thinned`."""
+    return tracks.select("activity_id", "athlete_id", "n_points", F.explode("kept").alias("_p")).select(
+        "activity_id", "athlete_id", "_p.seq", "n_points", "_p.lat", "_p.lng"
+    )
+
+
 def sample_fixed_stride(points: DataFrame, keep_all_upto: int = 20, stride: int = 10) -> DataFrame:
     """Thin point rows with :func:`fixed_stride_keep`; points are numbered before any filter."""
     return points.where(fixed_stride_keep(F.col("seq"), F.col("n_points"), keep_all_upto, stride))
@@ -79,42 +103,39 @@ def filter_bbox(points: DataFrame, box: Box = REGION_BOX) -> DataFrame:
 
 
 def _pair_broken(p: Column) -> Column:
-    return p.isNull() | (F.size(p) != 2) | F.exists(p, lambda v: v.isNull())
+    return p.isNull() | (F.array_size(p) != 2) | F.exists(p, lambda v: v.isNull())
 
 
 def track_quality(tracks: DataFrame, box: Box = REGION_BOX) -> DataFrame:
     """Validation figures of each activity's newest stream, with the number of fetches.
 
-    The fetch count and the newest-row pick share one window partitioning,
-    so the table is shuffled once.
+    The figures are taken from every stream where it was read; the fetch count
+    and the newest-row pick then share one shuffle of small rows.
     """
-    from pyspark.sql import Window
-
-    by_id = Window.partitionBy("activity_id")
-    newest = Window.partitionBy("activity_id").orderBy(F.col("fetched_at").desc())
-    rows = tracks.select(
-        "*",
-        F.count("*").over(by_id).alias("fetches"),
-        F.row_number().over(newest).alias("_rn"),
-    ).where("_rn = 1")
     data = F.col(PAIRS)
     in_box = F.filter(data, lambda p: F.coalesce(box.contains(F.get(p, 0), F.get(p, 1)), F.lit(False)))
-    return rows.select(
+    figures = tracks.select(
         "activity_id",
-        F.col("fetches").cast("int").alias("fetches"),
+        "fetched_at",
         F.col("latlng").isNotNull().alias("has_stream"),
-        F.coalesce(F.size(data), F.lit(0)).alias("n_points"),
-        F.coalesce(F.size(F.filter(data, _pair_broken)), F.lit(0)).alias("broken_pairs"),
-        F.coalesce(F.size(in_box), F.lit(0)).alias("in_box"),
+        F.coalesce(F.array_size(data), F.lit(0)).alias("n_points"),
+        F.coalesce(F.array_size(F.filter(data, _pair_broken)), F.lit(0)).alias("broken_pairs"),
+        F.coalesce(F.array_size(in_box), F.lit(0)).alias("in_box"),
         "resolution",
     )
+    by_id = Window.partitionBy("activity_id")
+    newest = by_id.orderBy(F.col("fetched_at").desc())
+    rows = figures.select("*", F.count("*").over(by_id).cast("int").alias("fetches"), F.row_number().over(newest).alias("_rn"))
+    return rows.where("_rn = 1").select(
+        "activity_id", "fetches", "has_stream", "n_points", "broken_pairs", "in_box", "resolution"
+    )
 
 
 def path_length_m(data: Column | None = None) -> Column:
     """Great-circle length of a stream over consecutive pairs, skipping pairs with a null value."""
     src = F.col(PAIRS) if data is None else data
     valid = F.filter(src, lambda p: ~_pair_broken(p))
-    n = F.size(valid)
+    n = F.array_size(valid)
     steps = F.zip_with(
         F.slice(valid, 1, F.greatest(n - 1, F.lit(0))),
         F.slice(valid, 2, F.greatest(n - 1, F.lit(0))),
@@ -123,18 +144,18 @@ def path_length_m(data: Column | None = None) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d)
 
 
-def track_length_check(ride_tracks: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+def track_length_check(ride_lengths: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
     """Compare each ride's GPS path length with its recorded distance; flag large disagreements.
 
-    ``ride_tracks`` holds one row per ride with its newest track and its
-    recorded ``distance``; rides whose stream has fewer than two pairs are skipped.
+    ``ride_lengths`` holds one row per ride with its newest stream's
+    ``n_points`` and ``path_m`` and its recorded ``distance``; rides whose
+    stream has fewer than two pairs are skipped.
     """
-    rows = ride_tracks.where(F.size(PAIRS) >= 2)
-    ratio = F.when(
-        F.col("recorded_m").isNotNull() & (F.col("recorded_m") != 0), F.col("path_m") / F.col("recorded_m")
-    )
+    recorded = F.col("recorded_m")
+    ratio = F.when(recorded.isNotNull() & (recorded != 0), F.col("path_m") / recorded)
     return (
-        rows.select("activity_id", path_length_m().alias("path_m"), F.col("distance").alias("recorded_m"))
+        ride_lengths.where("n_points >= 2")
+        .select("activity_id", "path_m", F.col("distance").alias("recorded_m"))
         .withColumn("ratio", ratio)
         .withColumn("suspect", F.col("ratio").isNull() | (F.col("ratio") < low) | (F.col("ratio") > high))
     )
@@ -165,12 +186,9 @@ def ride_heatmap(ride_points: DataFrame, cells_per_degree: int = 100) -> DataFra
     )
 
 
-def athlete_home_region(ride_tracks: DataFrame, box: Box = REGION_BOX, share_over: float = 0.5) -> DataFrame:
-    """Whether each athlete's rides mostly start inside ``box``, judged by each track's first pair."""
-    first = F.get(F.col(PAIRS), 0)
-    starts = ride_tracks.select("athlete_id", F.get(first, 0).alias("lat"), F.get(first, 1).alias("lng")).where(
-        F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    )
+def athlete_home_region(ride_starts: DataFrame, box: Box = REGION_BOX, share_over: float = 0.5) -> DataFrame:
+    """Whether each athlete's rides mostly start inside ``box``, judged by ``lat`` and ``lng`` of each track's first pair."""
+    starts = ride_starts.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     return (
         starts.groupBy("athlete_id")
         .agg(F.count("*").alias("rides_counted"), F.count_if(box.contains(F.col("lat"), F.col("lng"))).alias("in_box"))
@@ -183,16 +201,8 @@ def ride_track_status(rides_with_tracks: DataFrame) -> DataFrame:
     """Split rides by their newest track: 'no_track', 'no_stream' (null stream) or 'with_track'.
 
     ``rides_with_tracks`` holds one row per ride with ``has_track`` and the
-    newest track's ``latlng`` (null when there is none).
+    newest track's ``has_stream`` and ``n_points``.
     """
-    status = (
-        F.when(~F.col("has_track"), "no_track")
-        .when(F.col("latlng").isNull(), "no_stream")
-        .otherwise("with_track")
-    )
-    return rides_with_tracks.select(
-        "activity_id",
-        "athlete_id",
-        status.alias("status"),
-        F.when(F.col("latlng").isNotNull(), F.size(PAIRS)).alias("n_points"),
-    )
+    streamed = F.coalesce("has_stream", F.lit(False))
+    status = F.when(~F.col("has_track"), "no_track").when(~streamed, "no_stream").otherwise("with_track")
+    return rides_with_tracks.select("activity_id", "athlete_id", status.alias("status"), F.when(streamed, F.col("n_points")).alias("n_points"))

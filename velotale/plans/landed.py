@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotale.operators.activities import filter_rides, latest_versions
@@ -31,29 +31,34 @@ class Landed:
     def rides(self) -> DataFrame:
         return filter_rides(self.current())
 
-    def latest_tracks(self) -> DataFrame:
-        return latest_tracks(self.table("tracks"))
+    def latest_tracks(self, **measures: Column) -> DataFrame:
+        """Newest track of every activity; with ``measures``, these columns instead of the whole stream."""
+        tracks = self.table("tracks")
+        if measures:
+            tracks = tracks.select("activity_id", "athlete_id", "fetched_at", *[c.alias(n) for n, c in measures.items()])
+        return latest_tracks(tracks)
 
     def points(self) -> DataFrame:
         """Point rows of every activity's newest stream."""
         return track_points(self.latest_tracks())
 
-    def rides_with_tracks(self) -> DataFrame:
+    def rides_with_tracks(self, **measures: Column) -> DataFrame:
         """Every current ride with its newest track, if any: one row per ride.
 
-        Columns: activity_id, athlete_id, distance, has_track, fetched_at,
-        resolution, latlng.  The rides are computed once and left-joined to
-        the tracks before the newest-row pick, so streams of other activities
-        are never ranked and the pick reuses the join's partitioning.
+        Columns: activity_id, athlete_id, distance, has_track, fetched_at and
+        the ``measures`` taken from each stream where it was read, or the whole
+        ``latlng`` without them.  The pick of the newest track reuses the
+        join's partitioning.
         """
         rides = self.rides().select("activity_id", "athlete_id", "distance")
-        tracks = self.table("tracks").select("activity_id", "fetched_at", "resolution", "latlng", F.lit(True).alias("has_track"))
+        wanted = [c.alias(n) for n, c in measures.items()] or ["latlng"]
+        tracks = self.table("tracks").select("activity_id", "fetched_at", *wanted, F.lit(True).alias("has_track"))
         joined = rides.join(tracks, "activity_id", "left").withColumn("has_track", F.coalesce("has_track", F.lit(False)))
         return latest_tracks(joined)
 
-    def ride_tracks(self) -> DataFrame:
+    def ride_tracks(self, **measures: Column) -> DataFrame:
         """Newest track of every current ride that has one, with the ride's athlete and distance."""
-        return self.rides_with_tracks().where("has_track")
+        return self.rides_with_tracks(**measures).where("has_track")
 
     def ride_points(self) -> DataFrame:
         """Point rows of the newest stream of every current ride."""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from velotale.operators import graphs as G
 from velotale.operators import names as N
 from velotale.operators import places as P
-from velotale.operators.tracks import PAIRS, sample_adaptive_stride as adaptive, sample_fixed_stride as fixed
+from velotale.functions.geo import REGION_BOX
+from velotale.operators.tracks import PAIRS, thinned, thinned_points, track_points
+from velotale.operators.tracks import sample_adaptive_stride as adaptive
 from velotale.plans.landed import Landed, cols
 
 RADIUS_M = 5000.0
@@ -29,9 +31,9 @@ def assign_place(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _visits(t: Landed, tracks: DataFrame) -> DataFrame:
-    """Visit-order stops of each stream, computed per track row (no shuffle)."""
-    stops = P.banded_visits(F.col("activity_id"), t.band_rules())
-    return tracks.select("activity_id", "athlete_id", F.explode(stops).alias("_s")).select(
+    """Visit-order stops of each thinned stream, computed per track row (no shuffle)."""
+    named = tracks.select("activity_id", "athlete_id", P.named_points(F.col("activity_id"), t.band_rules()).alias("named"))
+    return named.select("activity_id", "athlete_id", F.explode(P.visit_order_stops("named")).alias("_s")).select(
         "activity_id", "athlete_id", "_s.stop_no", "_s.town", "_s.first_seq"
     )
 
@@ -39,13 +41,13 @@ def _visits(t: Landed, tracks: DataFrame) -> DataFrame:
 def places_in_visit_order(spark: SparkSession, base: str) -> DataFrame:
     """Per stream, the distinct band-assigned towns in order of first visit."""
     t = Landed(spark, base)
-    return cols(_visits(t, t.latest_tracks()), "activity_id, stop_no, town, first_seq")
+    return cols(_visits(t, t.latest_tracks(**thinned(box=REGION_BOX))), "activity_id, stop_no, town, first_seq")
 
 
 def first_k_places(spark: SparkSession, base: str) -> DataFrame:
     """The first ten visit-order towns of each stream."""
     t = Landed(spark, base)
-    return cols(P.first_k_places(_visits(t, t.latest_tracks()), 10), "activity_id, stop_no, town")
+    return cols(P.first_k_places(_visits(t, t.latest_tracks(**thinned(box=REGION_BOX))), 10), "activity_id, stop_no, town")
 
 
 def nearest_place(spark: SparkSession, base: str) -> DataFrame:
@@ -56,9 +58,9 @@ def nearest_place(spark: SparkSession, base: str) -> DataFrame:
 
 def _ride_routes(t: Landed) -> DataFrame:
     """Every ride with a non-empty stream and its band-assigned towns (all, in visit order)."""
-    trk = t.ride_tracks().where(F.size(F.col(PAIRS)) > 0)
-    _, towns = P.banded_route(F.col("activity_id"), t.band_rules(), k=None)
-    return trk.select("activity_id", "athlete_id", F.size(F.col(PAIRS)).alias("n_points"), towns.alias("towns"))
+    trk = t.ride_tracks(**thinned(box=REGION_BOX)).where("n_points > 0")
+    _, towns = P.banded_route(F.col("activity_id"), t.band_rules(), None, F.col("kept"))
+    return trk.select("activity_id", "athlete_id", "n_points", towns.alias("towns"))
 
 
 def all_rides_routes(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +70,7 @@ def all_rides_routes(spark: SparkSession, base: str) -> DataFrame:
         "activity_id",
         "athlete_id",
         "n_points",
-        F.size("towns").alias("location_count"),
+        F.array_size("towns").alias("location_count"),
         F.array_join("towns", ", ").alias("route"),
     )
 
@@ -108,7 +110,7 @@ def place_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def _matched_ride_points(t: Landed) -> DataFrame:
     """Fixed-stride points of every ride matched to their nearest place."""
-    pts = fixed(t.ride_points())
+    pts = thinned_points(t.ride_tracks(**thinned()))
     near = P.nearest_place(pts, t.gazetteer(), RADIUS_M, keys=("activity_id", "athlete_id", "seq"))
     return near.select("activity_id", "athlete_id", "place_id")
 
@@ -136,11 +138,8 @@ def route_novelty(spark: SparkSession, base: str) -> DataFrame:
     return P.route_novelty(_matched_ride_points(t), t.rides())
 
 
-def ride_nearest_route(t: Landed, tracks: DataFrame, keys: tuple[str, ...], trim_names: bool, k: int = 10) -> DataFrame:
-    """Nearest-place towns of adaptive-stride points per stream, first-visit order, first ``k``."""
-    from velotale.operators.tracks import track_points
-
-    pts = adaptive(track_points(tracks), k)
+def ride_nearest_route(t: Landed, pts: DataFrame, keys: tuple[str, ...], trim_names: bool, k: int = 10) -> DataFrame:
+    """Nearest-place towns of the points ``pts`` per stream, first-visit order, first ``k``."""
     extra = [c for c in keys if c not in ("activity_id",)]
     pts = pts.select("activity_id", *extra, "seq", "lat", "lng")
     near = P.nearest_place(pts, t.gazetteer(), RADIUS_M, keys=(*keys, "seq"))
@@ -151,10 +150,10 @@ def route_record(spark: SparkSession, base: str) -> DataFrame:
     """Per ride with a stream: full track, nearest-place route and the point count before thinning."""
     t = Landed(spark, base)
     trk = t.ride_tracks().where(F.col("latlng").isNotNull())
-    routes = ride_nearest_route(t, trk, ("activity_id",), trim_names=False)
+    routes = ride_nearest_route(t, adaptive(track_points(trk)), ("activity_id",), trim_names=False)
     coords = F.transform(F.col(PAIRS), lambda p: F.struct(F.get(p, 0).alias("lat"), F.get(p, 1).alias("lng")))
     return (
-        trk.select("activity_id", coords.alias("coordinates"), F.size(F.col(PAIRS)).alias("total_points"))
+        trk.select("activity_id", coords.alias("coordinates"), F.array_size(F.col(PAIRS)).alias("total_points"))
         .join(routes, "activity_id", "left")
         .select(
             "activity_id",

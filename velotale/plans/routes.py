@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotale.operators import routes as R
 from velotale.operators.activities import latest_ride as pick_latest_ride
 from velotale.operators.common import newest_per_key
-from velotale.operators.tracks import PAIRS
+from velotale.operators.tracks import adaptive_stride_keep, thinned, thinned_points
 from velotale.plans.landed import Landed, cols
 from velotale.plans.places import ride_nearest_route
 
@@ -91,13 +92,17 @@ def nearest_place_routes(spark: SparkSession, base: str, n: int = 20, k: int = 1
     """
     t = Landed(spark, base)
     rides = pick_latest_ride(t.current(), n).select("athlete_id", "activity_id")
-    trk = t.table("tracks").select("activity_id", "fetched_at", "latlng").join(rides.select("activity_id"), "activity_id", "left_semi")
+
+    def keep(seq: Column, n_points: Column) -> Column:
+        return adaptive_stride_keep(seq, n_points, k)
+
+    trk = t.table("tracks").select("activity_id", "fetched_at", *[c.alias(n) for n, c in thinned(keep).items()]).join(rides.select("activity_id"), "activity_id", "left_semi")
     ride_tracks = newest_per_key(trk, ["activity_id"], ["fetched_at"]).select(
-        "activity_id", "latlng", F.lit(True).alias("_track_row")
+        "activity_id", "n_points", "kept", F.lit(True).alias("_track_row")
     )
     chosen = rides.join(ride_tracks, "activity_id", "left")
     routes = ride_nearest_route(
-        t, chosen.where(F.size(F.col(PAIRS)) > 0), ("activity_id", "athlete_id"), trim_names=True, k=k
+        t, thinned_points(chosen), ("activity_id", "athlete_id"), trim_names=True, k=k
     )
     base_rows = (
         t.table("athletes")
@@ -105,11 +110,11 @@ def nearest_place_routes(spark: SparkSession, base: str, n: int = 20, k: int = 1
         .join(chosen, "athlete_id", "left")
         .join(routes.drop("activity_id"), "athlete_id", "left")
     )
-    n_pairs = F.when(F.col("latlng").isNotNull(), F.size(F.col(PAIRS)))
+    n_pairs = F.col("n_points")
     reason = (
         F.when(F.col("activity_id").isNull(), "no_ride")
         .when(F.coalesce(n_pairs, F.lit(0)) == 0, "no_gps")
-        .when(F.coalesce(F.size("towns"), F.lit(0)) == 0, "no_places")
+        .when(F.coalesce(F.array_size("towns"), F.lit(0)) == 0, "no_places")
     )
     routed = base_rows.select(
         "athlete_id",
@@ -129,7 +134,7 @@ def nearest_place_routes(spark: SparkSession, base: str, n: int = 20, k: int = 1
         "has_track",
         "total_gps_points",
         towns.alias("towns"),
-    ).select("*", F.size("towns").alias("location_count"), F.array_join("towns", ", ").alias("route"))
+    ).select("*", F.array_size("towns").alias("location_count"), F.array_join("towns", ", ").alias("route"))
 
 
 def latest_ride_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -140,6 +145,44 @@ def latest_ride_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def route_summary_choices(
+    spark: SparkSession, base: str, use_real_data: bool = True, use_fallback: bool = True
+) -> DataFrame:
+    """The latest-ride summary with real rides left out, or without the default route.
+
+    Without real data every athlete gets the default route with the reason
+    ``disabled`` and no ride is looked at; without the fallback, athletes who
+    would get the default route have no row.
+    """
+    if use_real_data:
+        rows = latest_ride_summary(spark, base)
+    else:
+        t = Landed(spark, base)
+        towns = t.default_route().towns()
+        rows = t.table("athletes").select(
+            "athlete_id",
+            F.lit(None).cast("long").alias("activity_id"),
+            F.lit("fallback").alias("data_source"),
+            F.lit("disabled").alias("fallback_reason"),
+            F.lit(None).cast("int").alias("total_gps_points"),
+            F.array_size(towns).alias("location_count"),
+            F.array_join(towns, ", ").alias("route"),
+        )
+    return rows if use_fallback else rows.where("data_source = 'gps'")
+
+
+def summary_switches(spark: SparkSession, base: str) -> DataFrame:
+    """The latest-ride summary under each setting of its two switches."""
+    parts = [
+        route_summary_choices(spark, base, real, fallback).select(
+            F.lit(real).alias("use_real_data"), F.lit(fallback).alias("use_fallback"), "*"
+        )
+        for real in (True, False)
+        for fallback in (True, False)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def route_summaries(spark: SparkSession, base: str, generated_at: dt.datetime | None = None) -> DataFrame:
     """The route summary record per athlete, stamped with one time for the whole run.
 

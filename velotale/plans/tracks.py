@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velotale.operators import tracks as T
 from velotale.plans.landed import Landed, cols
@@ -26,12 +27,12 @@ def track_points(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_fixed_stride(spark: SparkSession, base: str) -> DataFrame:
     """Points kept by the fixed stride: all of short streams, every tenth of longer ones."""
-    return cols(T.sample_fixed_stride(Landed(spark, base).points()), "activity_id, seq, n_points, lat, lng")
+    return cols(T.thinned_points(Landed(spark, base).latest_tracks(**T.thinned())), "activity_id, seq, n_points, lat, lng")
 
 
 def sample_adaptive_stride(spark: SparkSession, base: str) -> DataFrame:
     """Points kept by the adaptive stride for about ten points per stream."""
-    return cols(T.sample_adaptive_stride(Landed(spark, base).points(), 10), "activity_id, seq, n_points, lat, lng")
+    return cols(T.thinned_points(Landed(spark, base).latest_tracks(**T.thinned(T.adaptive_stride_keep))), "activity_id, seq, n_points, lat, lng")
 
 
 def filter_bbox(spark: SparkSession, base: str) -> DataFrame:
@@ -46,7 +47,8 @@ def track_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def track_length_check(spark: SparkSession, base: str) -> DataFrame:
     """GPS path length against recorded distance per ride."""
-    return T.track_length_check(Landed(spark, base).ride_tracks())
+    lengths = Landed(spark, base).ride_tracks(n_points=F.array_size(T.PAIRS), path_m=T.path_length_m())
+    return T.track_length_check(lengths)
 
 
 def ride_heatmap(spark: SparkSession, base: str) -> DataFrame:
@@ -56,11 +58,13 @@ def ride_heatmap(spark: SparkSession, base: str) -> DataFrame:
 
 def athlete_home_region(spark: SparkSession, base: str) -> DataFrame:
     """Whether each athlete's rides mostly start inside the region box."""
-    return T.athlete_home_region(Landed(spark, base).ride_tracks())
+    first = F.get(F.col(T.PAIRS), 0)
+    return T.athlete_home_region(Landed(spark, base).ride_tracks(lat=F.get(first, 0), lng=F.get(first, 1)))
 
 
 def ride_track_status(spark: SparkSession, base: str) -> DataFrame:
     """Rides split by whether their newest track holds a GPS stream."""
-    return T.ride_track_status(Landed(spark, base).rides_with_tracks())
+    measures = {"has_stream": F.col("latlng").isNotNull(), "n_points": F.array_size(T.PAIRS)}
+    return T.ride_track_status(Landed(spark, base).rides_with_tracks(**measures))
 
 

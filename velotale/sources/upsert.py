@@ -1,105 +1,59 @@
-"""Upserts into a Parquet table without a table format: hash buckets and partition overwrite.
+"""Upserts into a Parquet table without a table format: append batches, pick the newest row when reading.
 
-The table is partitioned by a bucket number: ``pmod(xxhash64(keys), buckets)``
-by default, or ``key div width`` for a growing numeric key (``range_width``),
-so that a batch of new keys touches only the newest ranges.  A
-merge reads only the buckets its batch touches, combines their rows with the
-batch and replaces exactly those bucket folders with a dynamic partition
-overwrite in the same job.  Other buckets are never
-read or written, so the cost of a merge follows the batch, not the table.
-The combine rules used here (such as "newest row per key") are order-free
-and idempotent, so a batch may be applied
-again (a streaming replay after a failure, say) without changing the result.
+Every merge writes its rows into a folder of its own and touches nothing else,
+so its cost follows the batch, not the table.  A reader takes the newest row
+per key over all batches.  Nothing that was written before is ever replaced:
+a merge that is interrupted leaves the table as it was, and a batch that is
+merged again, say by a stream after a restart, only replaces its own folder.
+
+Old batches can be folded together with :meth:`MergedTable.compact`, which
+writes a new table beside the old one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from velotale.operators.common import newest_per_key
 
-BUCKET = "_bucket"
-
-Combine = Callable[[DataFrame], DataFrame]
-
+BATCH = "_merged_batch"
 
-class BucketedTable:
-    """A Parquet table at ``path`` partitioned into bucket folders by its ``keys``.
 
-    With ``range_width`` the first key (a number that grows over time, such
-    as an activity id) is cut into ranges of that width: new keys land in the
-    newest ranges, so a stream of mostly new rows rewrites few folders.
-    Otherwise keys are hashed into ``buckets`` folders.
-    """
+class MergedTable:
+    """A Parquet table at ``path`` with one current row per ``keys``: the greatest by ``order``."""
 
-    def __init__(
-        self, path: str, keys: Sequence[str], order: Sequence[str] = (), buckets: int = 64, range_width: int | None = None
-    ):
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.order = tuple(order)
-        self.buckets = buckets
-        self.range_width = range_width
-        self._exists = False
 
-    def bucket(self) -> Column:
-        if self.range_width:
-            return F.floor(F.col(self.keys[0]) / F.lit(self.range_width)).cast("long")
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("long")
+    def merge(self, batch: DataFrame, batch_id: int | str | None = None) -> None:
+        """Add a batch of rows; nothing is deleted.
 
-    def _write(self, df: DataFrame, path: str, replace_buckets: bool) -> None:
-        writer = df.write.mode("overwrite" if replace_buckets else "errorifexists")
-        if replace_buckets:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BUCKET).parquet(path)
-
-    def create(self, rows: DataFrame) -> None:
-        """Write a new table from ``rows``."""
-        self._write(rows.withColumn(BUCKET, self.bucket()), self.path, replace_buckets=False)
+        A batch with the ``batch_id`` of an earlier one replaces it, which
+        makes replays harmless.  Without an id the batch gets a new one;
+        merging the same rows twice still gives the same table.
+        """
+        name = uuid.uuid4().hex if batch_id is None else batch_id
+        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={name}")
 
     def exists(self, spark: SparkSession) -> bool:
-        if self._exists:
-            return True
+        """Whether any batch has been merged."""
         try:
-            spark.read.parquet(self.path).schema
+            return bool(spark.read.parquet(self.path).columns)
         except AnalysisException:
             return False
-        self._exists = True
-        return True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows without the bucket column."""
-        return spark.read.parquet(self.path).drop(BUCKET)
-
-    def apply(self, batch: DataFrame, combine: Combine) -> None:
-        """Replace every bucket the batch touches by ``combine(old rows of those buckets ∪ batch)``.
-
-        ``combine`` must keep the batch's columns and be idempotent:
-        ``combine(combine(x) ∪ b) == combine(x ∪ b)`` when ``b`` is already in ``x``.
-        """
-        spark = batch.sparkSession
-        data_cols = [c for c in batch.columns if c != BUCKET]
-        incoming = batch.select(*data_cols)
-        if not self.exists(spark):
-            first = combine(incoming)
-            if first.isEmpty():
-                return
-            self.create(first)
-            self._exists = True
-            return
-        tagged = incoming.withColumn(BUCKET, self.bucket())
-        touched = tagged.select(BUCKET).distinct()
-        current = spark.read.parquet(self.path).join(touched, BUCKET, "left_semi").select(*data_cols)
-        merged = combine(current.unionByName(incoming)).withColumn(BUCKET, self.bucket())
-        # A dynamic partition overwrite writes into Spark's own staging folder and swaps the touched
-        # bucket folders only when the job commits, after every task has read them, so the table
-        # can be read and rewritten in one job.
-        self._write(merged.select(*data_cols, BUCKET), self.path, replace_buckets=True)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert ``batch``: per key the newest row (by ``order``) of table and batch wins; nothing is deleted."""
-        self.apply(batch, lambda rows: newest_per_key(rows, self.keys, self.order))
+        """The current rows."""
+        return newest_per_key(spark.read.parquet(self.path).drop(BATCH), self.keys, self.order)
+
+    def compact(self, spark: SparkSession, path: str) -> "MergedTable":
+        """Write the current rows as one batch of a new table at ``path`` and return it; this table stays."""
+        table = MergedTable(path, self.keys, self.order)
+        table.merge(self.read(spark), "compacted")
+        return table

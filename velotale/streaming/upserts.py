@@ -1,10 +1,10 @@
-"""Streaming upserts: landing folders in, bucketed current tables out.
+"""Streaming upserts: landing folders in, current tables out.
 
-Every sink is a ``foreachBatch`` function.  It collapses the micro-batch to
-what the target needs, then replaces only the buckets the batch touches.
-Each target is a pure function of the rows seen so far, independent of the
-order and batching in which they arrive, so late rows, copies and a batch
-replayed after a restart all give the same table.
+Every sink is a ``foreachBatch`` function that appends what its table needs
+from the micro-batch, in one write per table.  What a table holds is a pure
+function of the rows seen so far, independent of the order and batching in
+which they arrive, so late rows, copies and a batch replayed after a restart
+all give the same result.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from velotale.operators import completions as C
 from velotale.operators import payloads as P
 from velotale.operators.activities import bad_row, is_ride
 from velotale.operators.common import utc_date
-from velotale.operators.tracks import PAIRS
+from velotale.operators.tracks import track_points
 from velotale.sources.tables import SCHEMAS
-from velotale.sources.upsert import BUCKET, BucketedTable
+from velotale.sources.upsert import MergedTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -49,25 +49,6 @@ def run_until_caught_up(stream: DataFrame, sink: BatchFn, checkpoint: str, name:
     writer.start().awaitTermination()
 
 
-def _split_counts(rows: DataFrame, flag) -> tuple[int, int]:
-    """Rows without and with ``flag``, counted in one job."""
-    r = rows.agg(F.count_if(~flag).alias("a"), F.count_if(flag).alias("b")).first()
-    return r["a"], r["b"]
-
-
-def _with_cached(batch: DataFrame, body: Callable[[DataFrame], None]) -> None:
-    """Run ``body`` on a persisted batch so its several actions read the landed files once.
-
-    Every body accepts an empty batch (it writes nothing), so no emptiness
-    probe is spent per batch.
-    """
-    batch.persist()
-    try:
-        body(batch)
-    finally:
-        batch.unpersist()
-
-
 ACTIVITY_COLUMNS = (
     "activity_id",
     "athlete_id",
@@ -89,107 +70,47 @@ class CurrentActivitiesSink:
     distance; such a row never becomes current.
     """
 
-    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
-        self.current = BucketedTable(f"{folder}/current", ("activity_id",), ("fetched_at",), buckets, range_width)
-        self.quarantine = BucketedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",), buckets, range_width)
+    def __init__(self, folder: str):
+        self.current = MergedTable(f"{folder}/current", ("activity_id",), ("fetched_at",))
+        self.quarantine = MergedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        def body(rows: DataFrame) -> None:
-            flagged = rows.select(*ACTIVITY_COLUMNS).withColumn("_bad", bad_row())
-            n_good, n_bad = _split_counts(flagged, F.col("_bad"))
-            if n_good:
-                self.current.merge(flagged.where(~F.col("_bad")).drop("_bad"))
-            if n_bad:
-                self.quarantine.apply(flagged.where(F.col("_bad")).drop("_bad"), lambda r: r.dropDuplicates(["activity_id", "fetched_at"]))
-
-        _with_cached(batch, body)
+        rows = batch.select(*ACTIVITY_COLUMNS)
+        self.current.merge(rows.where(~bad_row()), batch_id)
+        self.quarantine.merge(rows.where(bad_row()), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.current.read(spark)
 
 
 class TrackPointsSink:
-    """Keeps the point rows of each activity's newest track.
-
-    Two tables share one bucketing by activity: the newest track row per
-    activity (merged like any upsert, so an older track arriving late is
-    ignored and copies collapse), and the point table derived from it.  A
-    batch merges its tracks, then rewrites the point folders of the buckets
-    it touched by exploding those buckets' newest tracks; no point row is
-    ever shuffled.  Each touched bucket also gets a marker row with a null
-    ``seq``, so a bucket left without points is still rewritten.
+    """Keeps the newest track of each activity; its points are taken from it when reading.
+
+    A newer stream thereby replaces all points of an older one, also when it
+    has fewer points or none.
     """
 
-    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
-        self.tracks = BucketedTable(f"{folder}/tracks", ("activity_id",), ("fetched_at",), buckets, range_width)
-        self.points_path = f"{folder}/points"
-
-    @staticmethod
-    def explode(tracks: DataFrame) -> DataFrame:
-        return tracks.select(
-            "activity_id",
-            "athlete_id",
-            F.size(PAIRS).alias("n_points"),
-            F.posexplode(PAIRS).alias("seq", "_pair"),
-            BUCKET,
-        ).select(
-            "activity_id",
-            "athlete_id",
-            "seq",
-            "n_points",
-            F.get("_pair", 0).alias("lat"),
-            F.get("_pair", 1).alias("lng"),
-            BUCKET,
-        )
+    def __init__(self, folder: str):
+        self.tracks = MergedTable(f"{folder}/tracks", ("activity_id",), ("fetched_at",))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        def body(tracks: DataFrame) -> None:
-            spark = tracks.sparkSession
-            slim = tracks.select("activity_id", "athlete_id", "fetched_at", "latlng")
-            self.tracks.merge(slim)
-            if not self.tracks.exists(spark):
-                return
-            touched = slim.select(self.tracks.bucket().alias(BUCKET)).distinct()
-            newest = spark.read.parquet(self.tracks.path).join(touched, BUCKET, "left_semi")
-            markers = touched.select(
-                F.lit(None).cast("long").alias("activity_id"),
-                F.lit(None).cast("long").alias("athlete_id"),
-                F.lit(None).cast("int").alias("seq"),
-                F.lit(None).cast("int").alias("n_points"),
-                F.lit(None).cast("double").alias("lat"),
-                F.lit(None).cast("double").alias("lng"),
-                BUCKET,
-            )
-            out = self.explode(newest).unionByName(markers)
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.points_path)
-
-        _with_cached(batch, body)
+        self.tracks.merge(batch.select("activity_id", "athlete_id", "fetched_at", "latlng"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.points_path).where(F.col("seq").isNotNull()).drop(BUCKET)
+        return track_points(self.tracks.read(spark))
 
 
 class DetailsSink:
     """Keeps the newest parsed successful payload per activity; rejects go to a quarantine table."""
 
-    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
-        self.details = BucketedTable(f"{folder}/details", ("activity_id",), ("fetched_at",), buckets, range_width)
-        self.quarantine = BucketedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",), buckets, range_width)
+    def __init__(self, folder: str):
+        self.details = MergedTable(f"{folder}/details", ("activity_id",), ("fetched_at",))
+        self.quarantine = MergedTable(f"{folder}/quarantine", ("activity_id", "fetched_at"), ("fetched_at",))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        def body(payloads: DataFrame) -> None:
-            fields = P.activity_fields(payloads).where(F.col("body_id") == F.col("activity_id")).drop("body_id")
-            rejects = P.payload_rejects(payloads)
-            success = F.col("http_status") == 200
-            own_id = F.coalesce(P.body_id(F.col("body")) == F.col("activity_id"), F.lit(False))
-            usable = success & P.is_json_object(F.col("body")) & own_id
-            n_usable, n_rejected = _split_counts(payloads.where(success), ~usable)
-            if n_usable:
-                self.details.merge(fields)
-            if n_rejected:
-                self.quarantine.apply(rejects, lambda r: r.dropDuplicates(["activity_id", "fetched_at"]))
-
-        _with_cached(batch, body)
+        own = P.activity_fields(batch).where(F.col("body_id") == F.col("activity_id")).drop("body_id")
+        self.details.merge(own, batch_id)
+        self.quarantine.merge(P.payload_rejects(batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.details.read(spark)
@@ -201,14 +122,11 @@ class DetailsSink:
 class ReplyCacheSink:
     """Keeps the newest usable reply per model request (ties to the larger call id)."""
 
-    def __init__(self, folder: str, buckets: int = 64):
-        self.cache = BucketedTable(f"{folder}/cache", ("request_key",), ("requested_at", "call_id"), buckets)
+    def __init__(self, folder: str):
+        self.cache = MergedTable(f"{folder}/cache", ("request_key",), ("requested_at", "call_id"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        def body(calls: DataFrame) -> None:
-            self.cache.merge(C.completion_cache(calls))
-
-        _with_cached(batch, body)
+        self.cache.merge(C.completion_cache(batch), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.cache.read(spark)
@@ -217,47 +135,19 @@ class ReplyCacheSink:
 class DailyRideCountsSink:
     """Rides and riders per UTC start day, following edits and late rows.
 
-    The sink keeps the current row of every activity (bucketed by activity)
-    and, per bucket, the ride count per (day, athlete) of that bucket's
-    current rides.  A batch updates the current rows of its buckets and then
-    recomputes their counts, so a ride edited into another type leaves its
-    day and a row landed months late joins its day.  Each bucket's counts
-    are a pure function of its current rows, which makes a replayed batch
-    harmless.  The daily figures sum the per-bucket counts.
+    The sink keeps the current row of every activity and counts when read, so
+    a ride edited into another type leaves its day and a row landed months
+    late joins its day.
     """
 
-    def __init__(self, folder: str, buckets: int = 64, range_width: int | None = None):
-        self.current = BucketedTable(f"{folder}/current", ("activity_id",), ("fetched_at",), buckets, range_width)
-        self.counts_path = f"{folder}/day_athlete_counts"
+    def __init__(self, folder: str):
+        self.current = MergedTable(f"{folder}/current", ("activity_id",), ("fetched_at",))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        def body(rows: DataFrame) -> None:
-            spark = rows.sparkSession
-            slim = rows.select("activity_id", "athlete_id", "type", "start_date", "fetched_at")
-            self.current.merge(slim)
-            if not self.current.exists(spark):
-                return
-            touched = slim.select(self.current.bucket().alias(BUCKET)).distinct()
-            cur = spark.read.parquet(self.current.path).join(touched, BUCKET, "left_semi")
-            counts = (
-                cur.where(is_ride("type"))
-                .groupBy(BUCKET, utc_date(F.col("start_date")).alias("day"), "athlete_id")
-                .agg(F.count("*").alias("rides"))
-            )
-            # One marker row per touched bucket, so a bucket that lost its last ride is rewritten empty.
-            markers = touched.select(
-                F.lit(None).cast("date").alias("day"),
-                F.lit(None).cast("long").alias("athlete_id"),
-                F.lit(0).cast("long").alias("rides"),
-                BUCKET,
-            )
-            out = counts.select("day", "athlete_id", "rides", BUCKET).unionByName(markers)
-            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.counts_path)
-
-        _with_cached(batch, body)
+        self.current.merge(batch.select("activity_id", "athlete_id", "type", "start_date", "fetched_at"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        counts = spark.read.parquet(self.counts_path).where(F.col("day").isNotNull() & (F.col("rides") > 0))
-        return counts.groupBy("day").agg(
-            F.sum("rides").cast("long").alias("rides"), F.count_distinct("athlete_id").alias("riders")
+        rides = self.current.read(spark).where(is_ride("type"))
+        return rides.groupBy(utc_date(F.col("start_date")).alias("day")).agg(
+            F.count("*").alias("rides"), F.count_distinct("athlete_id").alias("riders")
         )
