@@ -188,7 +188,8 @@ def brute_bytes(texts, length):
     return out
 
 
-def test_repeated_text_equals_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeated_text.CROWD, 3])
+def test_repeated_text_equals_brute_force(spark, crowd):
     rng = random.Random(5)
 
     def noise(n):
@@ -198,7 +199,8 @@ def test_repeated_text_equals_brute_force(spark):
     texts = [noise(300), passage, noise(50) + passage[:130] + noise(40), passage[25:] + noise(20), long, long]
     texts += [long[:400] + "X" + long[400:], long[:99], "ab" * 300, "b" + "ab" * 200, "a" * 500, None, "", passage[:60] + passage[-60:]]
     texts += [noise(30) + passage[20:125] + noise(60) + long[100:350] for _ in range(15)]
-    got = rows(repeated_text.remove_repeated_text(docs(spark, texts)), "doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    texts += [noise(60) + passage[:size] + noise(60) for size in (30, 60, 85, 97) for _ in range(5)]
+    got = rows(repeated_text.remove_repeated_text(docs(spark, texts), crowd=crowd), "doc_id", "n_bytes", "n_removed", "n_spans", "kept")
     want = brute_bytes(texts, repeated_text.LENGTH)
     for i in want:
         assert (*got[i][:3], bytes(got[i][3])) == want[i], i

@@ -9,6 +9,10 @@ have equal anchors, so only regions that share one need comparing.
 
 * Regions that are equal as a whole are settled by their hashes; this takes
   the inside of every copied passage, however often it was copied.
+* A phrase that very many texts share, each in other surroundings, would bring
+  too many regions to one anchor.  Such a crowd is dealt out by longer strings:
+  every window reaches far enough to one side of its anchor to be told apart by
+  the bytes there, and the string grows until no crowd is left.
 * What is left are the edges of passages.  Their distinct regions are brought
   together by anchor and indexed: a run-length compressed Burrows-Wheeler
   transform, with the suffixes at run ends as samples.  The longest match of
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotale.session import run_dir
@@ -39,6 +43,9 @@ SPREAD = 80
 _BLOCK = 1 << 20
 _INDEX_BYTES = 1 << 20
 
+# Regions that may share one anchor before they are dealt out by longer strings.
+CROWD = 5000
+
 # Bits for a place within a block.
 _PLACE_BITS = np.uint64(21)
 _PLACE_MASK = np.uint64((1 << 21) - 1)
@@ -61,8 +68,8 @@ class RegionHasher:
         factors[0] = 1
         return np.multiply.accumulate(factors)
 
-    def regions(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Anchors, region hashes, first window starts and numbers of windows."""
+    def regions(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Anchors, region hashes, first window starts, numbers of windows, and the anchors' places in their regions."""
         codes = np.frombuffer(data, dtype=np.uint8)
         for at in range(0, len(codes) - self.length + 1, _BLOCK):
             part = codes[at : at + _BLOCK + self.length - 1]
@@ -81,8 +88,9 @@ class RegionHasher:
             starts = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
             ends = np.append(starts[1:], len(low))
             whole = (sums[ends + self.length - 1] - sums[starts]) * self.inverses[starts]
-            anchors = short[low[starts] & _PLACE_MASK]
-            yield anchors.view(np.int64), _mixed(whole + ends.astype(np.uint64) - starts.astype(np.uint64)).view(np.int64), starts + at, ends - starts
+            places = (low[starts] & _PLACE_MASK).astype(np.int64)
+            hashes = _mixed(whole + ends.astype(np.uint64) - starts.astype(np.uint64))
+            yield short[places].view(np.int64), hashes.view(np.int64), starts + at, ends - starts, places - starts
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -172,7 +180,7 @@ def _regions(texts: DataFrame, length: int) -> DataFrame:
         hasher = RegionHasher(length)
         for batch in rows:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for anchors, hashes, starts, sizes in hasher.regions((text.as_py() or "").encode("utf-8", "replace")):
+                for anchors, hashes, starts, sizes, _ in hasher.regions((text.as_py() or "").encode("utf-8", "replace")):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchors), pa.array(hashes), pa.array(np.full(len(starts), doc_id, np.int64)), pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32))],
                         ["anchor", "hash", "doc_id", "start", "n"],
@@ -210,45 +218,90 @@ def _packed(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(batches, "doc_id long, packed binary")
 
 
-def _edges(packed: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """The repeated windows (doc_id, start, n) of the distinct regions ``edges`` (anchor, doc_id, start, n)."""
+def _cut(packed: DataFrame, wanted: DataFrame, length: int, places: bool = False) -> DataFrame:
+    """The bytes of the regions ``wanted`` (anchor, doc_id, start, n), on request with the anchor's place in them."""
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor()
+        unpack, hasher = zstandard.ZstdDecompressor(), RegionHasher(length) if places else None
         for batch in rows:
-            anchors, docs, starts, regions = [], [], [], []
-            for doc_id, text, wanted in zip(*(column.to_pylist() for column in batch.columns)):
+            anchors, docs, starts, regions, at = [], [], [], [], []
+            for doc_id, text, regions_of_text in zip(*(column.to_pylist() for column in batch.columns)):
                 data = unpack.decompress(text)
-                for region in wanted:
+                for region in regions_of_text:
+                    start = region["start"]
                     anchors.append(region["anchor"])
                     docs.append(doc_id)
-                    starts.append(region["start"])
-                    regions.append(data[region["start"] : region["start"] + region["n"] + length - 1])
+                    starts.append(start)
+                    regions.append(data[start : start + region["n"] + length - 1])
+                    at.append(int(next(hasher.regions(data[start : start + length]))[-1][0]) if hasher else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32()), pa.array(regions, pa.binary())],
-                ["anchor", "doc_id", "start", "region"],
+                [pa.array(anchors, pa.int64()), pa.array(docs, pa.int64()), pa.array(starts, pa.int32()), pa.array(regions, pa.binary()), pa.array(at, pa.int32())],
+                ["anchor", "doc_id", "start", "region", "at"],
             )
 
+    by_text = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
+    return packed.join(by_text, "doc_id").mapInArrow(cut, "anchor long, doc_id long, start int, region binary, at int")
+
+
+def _search(regions: DataFrame, length: int) -> DataFrame:
+    """The repeated windows (doc_id, start, n) among regions (anchor, doc_id, start, region) with equal anchors."""
+
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, starts, regions in _blocks(rows):
-            sizes = np.fromiter(map(len, regions), dtype=np.int64)
+        for docs, starts, parts in _blocks(rows):
+            sizes = np.fromiter(map(len, parts), dtype=np.int64)
             firsts = np.cumsum(sizes) - sizes
             valid = np.ones(int(sizes.sum()), dtype=bool)
             for end in (firsts + sizes).tolist():
                 valid[end - length + 1 : end] = False
-            found = RunLengthIndex(np.frombuffer(b"".join(regions), dtype=np.uint8)).repeated(length, valid)
+            found = RunLengthIndex(np.frombuffer(b"".join(parts), dtype=np.uint8)).repeated(length, valid)
             out = [(docs[i], starts[i] + at - int(firsts[i]), n) for at, n in _runs(found) for i in (int(np.searchsorted(firsts, at, side="right")) - 1,)]
             columns = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "n"]
             )
 
-    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted"))
-    regions = packed.join(wanted, "doc_id").mapInArrow(cut, "anchor long, doc_id long, start int, region binary")
-    together = regions.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    together = regions.select("anchor", "doc_id", "start", "region").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     return together.mapInArrow(search, "doc_id long, start int, n int")
 
 
+def _dealt(regions: DataFrame, size: int, more: int, length: int) -> DataFrame:
+    """Regions cut in two, each half under a string that is ``more`` bytes longer than the present ``size``.
+
+    Windows that reach ``more`` bytes to the left of the string take these
+    bytes to it; all others reach as far to its right.
+    """
+    windows = F.octet_length("region") - (length - 1)
+    lefts = F.greatest(F.lit(0), F.least(windows, F.col("at") - (more - 1)))
+
+    def half(first: Column, n: Column, string_at: Column) -> Column:
+        region = F.substring("region", first + 1, n + (length - 1))
+        anchor = F.xxhash64(F.substring("region", string_at + 1, F.lit(size + more)))
+        return F.struct(anchor.alias("anchor"), (F.col("start") + first).alias("start"), region.alias("region"), (string_at - first).alias("at"), n.alias("n"))
+
+    halves = F.array(half(F.lit(0), lefts, F.col("at") - more), half(lefts, windows - lefts, F.col("at")))
+    return regions.select("doc_id", F.explode(halves).alias("half")).where("half.n > 0").select("doc_id", "half.*")
+
+
+def _crowded(regions: DataFrame, length: int, crowd: int) -> Iterator[DataFrame]:
+    """The repeated windows (doc_id, start, n) among regions whose anchors are shared by very many."""
+    size = length - SPREAD + 1
+    while size < length:
+        more = (length - size + 1) // 2
+        folder = run_dir(regions.sparkSession, "repeated_text")
+        _dealt(regions, size, more, length).write.parquet(folder)
+        size += more
+        dealt = regions.sparkSession.read.parquet(folder)
+        firsts = dealt.groupBy("anchor", "region").agg(F.min(F.struct("doc_id", "start", "at")).alias("own"))
+        later = dealt.join(firsts, ["anchor", "region"]).where(F.struct("doc_id", "start") != F.struct("own.doc_id", "own.start"))
+        yield later.select("doc_id", "start", "n")
+        uses = firsts.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1")
+        mixed = firsts.join(uses, "anchor").select("anchor", "region", "own.*", "uses")
+        yield _search(mixed.where(F.col("uses") <= crowd), length)
+        regions = mixed.where(F.col("uses") > crowd)
+        if regions.isEmpty():
+            return
+
+
 def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
     """Regions in blocks of about ``_INDEX_BYTES`` that keep equal anchors together."""
     docs, starts, regions, held, last = [], [], [], 0, None
@@ -266,12 +319,13 @@ def _blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[in
         yield docs, starts, regions
 
 
-def repeated_windows(texts: DataFrame, packed: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_windows(texts: DataFrame, packed: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Starts of strings of ``length`` bytes that also start earlier: ``doc_id``, first ``start`` and number ``n``.
 
     ``packed`` holds the compressed ``texts``.  Regions whose anchor occurs
     once are dropped; the others are written to the session's shared folder,
-    so that the texts are hashed no more than twice.
+    so that the texts are hashed no more than twice.  Anchors with more than
+    ``crowd`` regions are dealt out by longer strings before they are indexed.
     """
     spark = texts.sparkSession
     regions = _regions(texts, length)
@@ -279,19 +333,24 @@ def repeated_windows(texts: DataFrame, packed: DataFrame, length: int = LENGTH)
         regions.groupBy("anchor")
         .agg(F.count("*").alias("uses"), F.min("hash").alias("low"), F.max("hash").alias("high"))
         .where("uses > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
+        .select("anchor", (F.col("low") != F.col("high")).alias("mixed"), (F.col("uses") > crowd).alias("crowded"))
     )
     folder = run_dir(spark, "repeated_text")
     regions.join(shared, "anchor").write.parquet(folder)
     hits = spark.read.parquet(folder)
-    firsts = hits.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "n")).alias("own"), F.max("mixed").alias("mixed"))
+    firsts = hits.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "n")).alias("own"), F.max("mixed").alias("mixed"), F.max("crowded").alias("crowded"))
     own_place = F.struct("own.doc_id", "own.start")
-    later = hits.drop("mixed").join(firsts, ["anchor", "hash"]).where(F.struct("doc_id", "start") != own_place)
-    edges = _edges(packed, firsts.where("mixed").select("anchor", "own.*"), length)
-    return later.select("doc_id", "start", "n").unionByName(edges)
+    later = hits.drop("mixed", "crowded").join(firsts, ["anchor", "hash"]).where(F.struct("doc_id", "start") != own_place)
+    found = later.select("doc_id", "start", "n")
+    edges = firsts.where("mixed").select("anchor", "crowded", "own.*")
+    found = found.unionByName(_search(_cut(packed, edges.where("not crowded"), length), length))
+    if not hits.where("mixed and crowded").isEmpty():
+        for part in _crowded(_cut(packed, edges.where("crowded"), length, places=True), length, crowd):
+            found = found.unionByName(part)
+    return found
 
 
-def remove_repeated_text(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_text(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Every document without the bytes that lie in a string of ``length`` bytes that starts earlier.
 
     Earlier means in a smaller ``doc_id``, or further up in the same text;
@@ -303,7 +362,7 @@ def remove_repeated_text(documents: DataFrame, length: int = LENGTH) -> DataFram
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     packed = _packed(texts)
-    marks = repeated_windows(texts, packed, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("marks"))
+    marks = repeated_windows(texts, packed, length, crowd).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("marks"))
 
     def remove(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
