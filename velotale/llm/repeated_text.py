@@ -218,6 +218,17 @@ def _packed(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(batches, "doc_id long, packed binary")
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """``table`` written to the session's shared folder and read again.
+
+    A join with a grouped table that was written can be split where one key
+    holds many rows; a join right behind the grouping can't.
+    """
+    folder = run_dir(table.sparkSession, "repeated_text")
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def _cut(packed: DataFrame, wanted: DataFrame, length: int, places: bool = False) -> DataFrame:
     """The bytes of the regions ``wanted`` (anchor, doc_id, start, n), on request with the anchor's place in them."""
 
@@ -287,14 +298,12 @@ def _crowded(regions: DataFrame, length: int, crowd: int) -> Iterator[DataFrame]
     size = length - SPREAD + 1
     while size < length:
         more = (length - size + 1) // 2
-        folder = run_dir(regions.sparkSession, "repeated_text")
-        _dealt(regions, size, more, length).write.parquet(folder)
+        dealt = _written(_dealt(regions, size, more, length))
         size += more
-        dealt = regions.sparkSession.read.parquet(folder)
-        firsts = dealt.groupBy("anchor", "region").agg(F.min(F.struct("doc_id", "start", "at")).alias("own"))
+        firsts = _written(dealt.groupBy("anchor", "region").agg(F.min(F.struct("doc_id", "start", "at")).alias("own")))
         later = dealt.join(firsts, ["anchor", "region"]).where(F.struct("doc_id", "start") != F.struct("own.doc_id", "own.start"))
         yield later.select("doc_id", "start", "n")
-        uses = firsts.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1")
+        uses = _written(firsts.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1"))
         mixed = firsts.join(uses, "anchor").select("anchor", "region", "own.*", "uses")
         yield _search(mixed.where(F.col("uses") <= crowd), length)
         regions = mixed.where(F.col("uses") > crowd)
@@ -327,7 +336,6 @@ def repeated_windows(texts: DataFrame, packed: DataFrame, length: int = LENGTH,
     so that the texts are hashed no more than twice.  Anchors with more than
     ``crowd`` regions are dealt out by longer strings before they are indexed.
     """
-    spark = texts.sparkSession
     regions = _regions(texts, length)
     shared = (
         regions.groupBy("anchor")
@@ -335,16 +343,15 @@ def repeated_windows(texts: DataFrame, packed: DataFrame, length: int = LENGTH,
         .where("uses > 1")
         .select("anchor", (F.col("low") != F.col("high")).alias("mixed"), (F.col("uses") > crowd).alias("crowded"))
     )
-    folder = run_dir(spark, "repeated_text")
-    regions.join(shared, "anchor").write.parquet(folder)
-    hits = spark.read.parquet(folder)
-    firsts = hits.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start", "n")).alias("own"), F.max("mixed").alias("mixed"), F.max("crowded").alias("crowded"))
+    hits = _written(regions.join(_written(shared), "anchor"))
+    own = F.min(F.struct("doc_id", "start", "n")).alias("own")
+    firsts = _written(hits.groupBy("anchor", "hash").agg(own, F.max("mixed").alias("mixed"), F.max("crowded").alias("crowded")))
     own_place = F.struct("own.doc_id", "own.start")
     later = hits.drop("mixed", "crowded").join(firsts, ["anchor", "hash"]).where(F.struct("doc_id", "start") != own_place)
     found = later.select("doc_id", "start", "n")
     edges = firsts.where("mixed").select("anchor", "crowded", "own.*")
     found = found.unionByName(_search(_cut(packed, edges.where("not crowded"), length), length))
-    if not hits.where("mixed and crowded").isEmpty():
+    if not firsts.where("mixed and crowded").isEmpty():
         for part in _crowded(_cut(packed, edges.where("crowded"), length, places=True), length, crowd):
             found = found.unionByName(part)
     return found
