@@ -20,6 +20,8 @@ TABLES = (
     "fallback_places",
     "city_requests",
     "completions",
+    "completion_requests",
+    "activity_exports",
 )
 
 

@@ -342,3 +342,13 @@ def route_novelty(matched: DataFrame, rides: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("places"), F.count_if("_new").alias("new_places"))
         .withColumn("new_share", F.col("new_places") / F.col("places"))
     )
+
+
+def ride_stops(matched: DataFrame) -> DataFrame:
+    """Each ride's distinct places, numbered from 1 by the first point that matched them.
+
+    ``matched`` holds activity_id, seq, place_id, town and country.
+    """
+    firsts = matched.groupBy("activity_id", "place_id", "town", "country").agg(F.min("seq").alias("_seq"))
+    order = Window.partitionBy("activity_id").orderBy("_seq")
+    return firsts.withColumn("stop_no", F.row_number().over(order)).drop("_seq")

@@ -37,6 +37,30 @@ def newest_stories(completions: DataFrame) -> DataFrame:
     )
 
 
+def stale_stories(completions: DataFrame, requests: DataFrame, routes: DataFrame) -> DataFrame:
+    """Athletes whose newest stored story was written for another route than their present one.
+
+    ``requests`` holds the route that each call asked about, ``routes`` the
+    present route per athlete.  A story whose route was not logged is stale.
+    """
+    stories = completions.where((F.col("kind") == "route_story") & F.col("theme").isNotNull() & usable_reply())
+    newest = stories.groupBy("athlete_id").agg(F.max(F.struct("requested_at", "call_id"))["call_id"].alias("call_id"))
+    asked = newest.join(requests.select("call_id", F.col("route").alias("story_route")), "call_id", "left")
+    both = asked.join(routes.select("athlete_id", F.col("route").alias("current_route")), "athlete_id")
+    return both.where(~F.col("story_route").eqNullSafe(F.col("current_route"))).select(
+        "athlete_id", "call_id", "story_route", "current_route"
+    )
+
+
+def place_guides(completions: DataFrame) -> DataFrame:
+    """The newest usable text about each town and country, with its kind."""
+    texts = completions.where(F.col("kind").isin("place_history", "place_description", "place_summary") & usable_reply())
+    newest = texts.groupBy("town", "country").agg(
+        F.max_by(F.struct("kind", "content"), F.struct("requested_at", "call_id")).alias("_t")
+    )
+    return newest.select("town", "country", F.col("_t.kind").alias("guide_kind"), strip_ws(F.col("_t.content")).alias("guide"))
+
+
 def story_coverage(athletes: DataFrame, stories: DataFrame, themes: tuple[str, ...] = STORY_THEMES) -> DataFrame:
     """Per athlete, how many of ``themes`` have a stored story, and whether all do."""
     stored = (

@@ -9,6 +9,7 @@ from velotale.operators import completions as C
 from velotale.operators import reports as Rep
 from velotale.operators import stories as S
 from velotale.plans.landed import Landed, cols
+from velotale.plans.routes import latest_ride_route
 from velotale.plans.routes import route_summary as route_summary_job
 from velotale.session import run_dir
 from velotale.sources.sinks import read_json, write_json, write_parquet
@@ -106,6 +107,12 @@ def sink_stories(spark: SparkSession, base: str) -> DataFrame:
     return cols(read_json(spark, out, STORY_RECORD_SCHEMA), "athlete_id, story_type, story, generated_at, model_used")
 
 
+def story_staleness(spark: SparkSession, base: str) -> DataFrame:
+    """Athletes whose newest story tells of another route than their latest ride's."""
+    t = Landed(spark, base)
+    return S.stale_stories(t.completions(), t.table("completion_requests"), latest_ride_route(spark, base))
+
+
 def route_story_records(spark: SparkSession, base: str) -> DataFrame:
     """Stored stories with their athlete's route summary nested as ``route_info``."""
     stories = S.newest_stories(Landed(spark, base).completions())

@@ -9,7 +9,8 @@ from velotale.operators import graphs as G
 from velotale.operators import names as N
 from velotale.operators import places as P
 from velotale.functions.geo import REGION_BOX
-from velotale.operators.tracks import PAIRS, thinned, thinned_points, track_points
+from velotale.operators.stories import place_guides
+from velotale.operators.tracks import PAIRS, adaptive_stride_keep, thinned, thinned_points, track_points
 from velotale.operators.tracks import sample_adaptive_stride as adaptive
 from velotale.plans.landed import Landed, cols
 
@@ -183,3 +184,12 @@ def history_requests(spark: SparkSession, base: str) -> DataFrame:
 def history_distinct_cities(spark: SparkSession, base: str) -> DataFrame:
     """Distinct cities to send to the model once."""
     return N.history_distinct_cities(N.history_requests(Landed(spark, base).table("city_requests")))
+
+
+def ride_guides(spark: SparkSession, base: str) -> DataFrame:
+    """The places every ride passed, in order, each with the newest text written about it."""
+    t = Landed(spark, base)
+    points = thinned_points(t.ride_tracks(**thinned(adaptive_stride_keep)))
+    stops = P.ride_stops(P.nearest_place(points, t.gazetteer(), RADIUS_M))
+    guided = stops.join(place_guides(t.completions()), ["town", "country"], "left")
+    return cols(guided, "activity_id, stop_no, place_id, town, country, guide_kind, guide")

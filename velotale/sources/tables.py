@@ -35,6 +35,11 @@ SCHEMAS: dict[str, str] = {
         "country string, model string, attempt int, status string, content string, prompt_tokens int, "
         "completion_tokens int, requested_at timestamp, latency_ms int"
     ),
+    "completion_requests": (
+        "call_id long, request_key string, model string, messages array<struct<role: string, content: string>>, "
+        "max_tokens int, temperature double, route string"
+    ),
+    "activity_exports": "line_id long, file_name string, line_no long, exported_at timestamp, line string",
 }
 
 
