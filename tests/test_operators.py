@@ -375,3 +375,67 @@ def test_overlapping_recordings_form_groups(spark):
     rows = [at(1, 0, 7200), at(2, 60, 7200), at(3, 150, 5400), at(4, 240, 60), at(5, 300, 0), at(6, 300, -5), at(7, 10, 60, athlete=2)]
     found = A.overlapping_recordings(spark.createDataFrame(rows, SCHEMAS["activities"])).orderBy("first_start").collect()
     assert [(r.athlete_id, r.recordings, r.activity_ids, r.extra_seconds) for r in found] == [(1, 3, [1, 2, 3], 5400.0), (1, 2, [5, 6], 0.0)]
+
+
+def test_recent_activities_break_ties_by_id(spark):
+    rows = [(1, 1, "Ride", ts(3), None), (2, 1, "Run", ts(3), None), (3, 1, "Run", ts(2), None), (4, 2, "Ride", ts(1), None)]
+    ranked = A.recent_activities(activity_rows(spark, rows), 2).collect()
+    assert sorted((r.athlete_id, r["rank"], r.activity_id) for r in ranked) == [(1, 1, 2), (1, 2, 1), (2, 1, 4)]
+
+
+def test_late_arrivals_count_from_the_end_to_the_first_landing(spark):
+    # Every activity lasts 700 seconds.
+    limit = ts(1) + dt.timedelta(days=30, seconds=700)
+    rows = [(1, 1, "Ride", ts(1), limit), (1, 1, "Ride", ts(1), limit + dt.timedelta(days=9)), (2, 1, "Ride", ts(1), limit + dt.timedelta(seconds=1))]
+    got = {r.activity_id: (r.lag_seconds, r.late) for r in A.late_arrivals(activity_rows(spark, rows)).collect()}
+    assert got == {1: (2592000.0, False), 2: (2592001.0, True)}
+
+
+def test_ride_stats_cover_athletes_without_activities(spark):
+    rows = [(1, 1, "Ride", ts(1), None), (2, 1, "cycling", ts(4), None), (3, 1, "Run", ts(5), None)]
+    athletes = spark.createDataFrame([(1,), (2,)], "athlete_id long")
+    got = {r.athlete_id: tuple(r[1:5]) for r in A.athlete_ride_stats(athletes, activity_rows(spark, rows)).collect()}
+    assert got == {1: (2, 1, 2.0, pytest.approx(1 / 3)), 2: (0, 0, 0.0, 0.0)}
+
+
+def test_monthly_volume_counts_riders_once(spark):
+    rows = [(1, 1, "Ride", ts(1), None), (2, 1, "Ride", ts(31, 23), None), (3, 2, "Ride", ts(9), None), (4, 2, "Ride", ts(31) + dt.timedelta(days=1), None)]
+    got = {str(r.month): (r.rides, r.riders, r.km) for r in A.monthly_ride_volume(activity_rows(spark, rows)).collect()}
+    assert got == {"2024-01-01": (3, 2, 3.0), "2024-02-01": (1, 1, 1.0)}
+
+
+def test_transitions_count_rides_and_riders(spark):
+    routes = spark.createDataFrame([(1, 1, ["A", "B", "C"]), (2, 1, ["A", "B"]), (3, 2, ["A", "B"]), (4, 2, ["C"])], "activity_id long, athlete_id long, towns array<string>")
+    got = {(r.from_town, r.to_town): (r.rides, r.athletes) for r in PL.place_transitions(routes).collect()}
+    assert got == {("A", "B"): (3, 2), ("B", "C"): (1, 1)}
+
+
+def test_retries_costs_and_error_rates(spark):
+    # Made-up model call log for the test; call 2 was logged twice.
+    rows = [(1, "k", "rate_limit_error", None, 1), (2, "k", "ok", "text", 1), (2, "k", "ok", "text", 1), (3, "j", "authentication_error", None, 2)]
+    df = calls(spark, rows)
+    retries = {r.request_key: (r.attempts, r.first_ok_attempt, r.succeeded, r.total_latency_ms) for r in C.retry_accounting(df).collect()}
+    assert retries["k"] == (2, 1, True, 200) and retries["j"][:2] == (1, None) and not retries["j"][2]
+    costs = {r.day.day: (r.calls, r.prompt_tokens, r.completion_tokens) for r in C.completion_costs(df).collect()}
+    assert costs == {1: (2, 20, 10), 2: (1, 10, 5)}
+    (rates,) = C.completion_error_rates(df).collect()
+    assert (rates.calls, rates.errors, rates.rate_limited, rates.auth_failed, rates.error_rate) == (3, 2, 1, 1, pytest.approx(2 / 3))
+
+
+def test_ride_stops_carry_the_newest_text(spark):
+    matched = [(1, 9, 5, "Rome", "Italia"), (1, 4, 6, "Oslo", "Norge"), (1, 2, 5, "Rome", "Italia"), (2, 0, 6, "Oslo", "Norge")]
+    stops = PL.ride_stops(spark.createDataFrame(matched, "activity_id long, seq int, place_id long, town string, country string"))
+    assert sorted((r.activity_id, r.stop_no, r.place_id) for r in stops.collect()) == [(1, 1, 5), (1, 2, 6), (2, 1, 6)]
+    # Made-up model call log for the test.
+    log = calls(spark, [(1, "a", "ok", " old ", 1), (3, "b", "ok", " new\n", 2), (2, "c", "ok", "tie", 2), (4, "d", "ok", " ", 3), (5, "e", "api_error", "x", 4)])
+    assert [tuple(r) for r in S.place_guides(log).collect()] == [("Rome", "Italia", "place_history", "new")]
+
+
+def test_stories_of_another_route_are_stale(spark):
+    # Made-up story log for the test: athlete 1 moved on, 2 kept the route, 3 has no logged route, 4 no story.
+    stories = [(1, 1, "modern", 1), (2, 1, "golden_age", 2), (3, 2, "modern", 1), (4, 3, "modern", 1)]
+    rows = [(c, f"k{c}", "route_story", theme, a, None, None, "m", 1, "ok", "text", 1, 1, ts(day), 1) for c, a, theme, day in stories]
+    requests = spark.createDataFrame([(1, "A, B"), (2, "B, A"), (3, "C"), (4, None)], "call_id long, route string")
+    routes = spark.createDataFrame([(1, "A, B"), (2, "C"), (3, ""), (4, "D")], "athlete_id long, route string")
+    stale = S.stale_stories(spark.createDataFrame(rows, SCHEMAS["completions"]), requests, routes)
+    assert sorted(tuple(r) for r in stale.collect()) == [(1, 2, "B, A", "A, B"), (3, 4, None, "")]
