@@ -307,6 +307,38 @@ def test_disguised_identifiers_keep_source_places(text, kind, source):
     assert (kind, source) in {(personal_data.KINDS[k], text[a:b]) for a, k, b in found}
 
 
+@pytest.mark.parametrize(
+    ("kind", "source"),
+    [
+        ("email", "jan@example[dot]org"),
+        ("email", "jan@example(.)org"),
+        ("email", "jan at example [dot] org"),
+        ("email", "jan{aT}example.org"),
+        ("email", "jan @ example.org"),
+        ("email", "jan at example DOT org"),
+        ("ip", "10[.]0[.]0[.]7"),
+        ("ip", "10(dot)0(dot)0(dot)7"),
+        ("ip", "10.0.0.l"),
+        ("phone", "+1 5OO 555 0123"),
+        ("phone", "+1 (5OO) OO5 0123"),
+        ("phone", "+1 555 555 OOOO"),
+        ("card", "4lll 1111 1111 1111"),
+        ("card", "4111 llll IIII 1111"),
+        ("card", "4111 1111 1111 11ll"),
+    ],
+)
+def test_each_disguise_is_found_alone(kind, source):
+    for text in (source, f"See {source}, please."):
+        _, found = personal_data.find_identifiers(text)
+        assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in found] == [(kind, source)]
+
+
+def test_next_sentence_is_no_part_of_a_number():
+    text = "４111 1111 1111 1111 I said. ４111 1111 1111 1111. Il dit"
+    _, found = personal_data.find_identifiers(text)
+    assert [text[a:b] for a, _, b in found] == ["４111 1111 1111 1111"] * 2
+
+
 def test_ordinary_text_has_no_identifiers(spark):
     texts = ["Look at example.com and wait.", "one two three go", "Version 1.2.3", None, "", "café at noon"]
     got = rows(personal_data.find_personal_data(docs(spark, texts)), "doc_id", "plain", "found")

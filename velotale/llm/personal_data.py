@@ -61,7 +61,13 @@ _GAP = r"(?: (?:dot|point) |[ ,.-]{1,2})"
 _TWO_DIGIT_WORDS = re.compile(rf"(?:{_WORD}){_GAP}(?:{_WORD}|[0-9])")
 _SPELLED = re.compile(rf"(?i:(?<![^\W\d_])(?:plus[ -]+)?(?:{_WORD})(?:{_GAP}(?:{_WORD}|[0-9]+))+(?![^\W\d_]))")
 _SPELLED_UNIT = re.compile(rf"(?i:(plus)[ -]+|({_WORD})|( (?:dot|point) )|[ ,.-]+)")
-_LETTER_IN_NUMBER = re.compile(r"(?:(?<=[0-9])|(?<=[0-9][. -]))[OoIl](?=[OoIl. -]{0,4}[0-9])")
+# Letters written for 0 and 1: between digits, or at the end of a number.  After a space only a doubled letter ends a
+# number, so that the "I" or "Il" of the next sentence does not.
+_LETTERS_IN_NUMBER = re.compile(
+    r"(?:(?<=[0-9])|(?<=[0-9][ ().-])|(?<=[0-9] \()|(?<=[0-9]\) ))[OoIl](?:[ ().-]{0,4}[OoIl])*(?=[ ().-]{0,4}[0-9])"
+    r"|(?:(?:(?<=[0-9])|(?<=[0-9][.-]))[OoIl]+|(?<=[0-9] )(?:[Oo]{2,}|l{2,}))(?![^\W_])"
+)
+_LETTER_DIGIT = re.compile(r"[OoIl]")
 
 # "name [at] host [dot] org", "name at host dot org" and "name @ host . org".  A bare "at" needs a spelled "dot",
 # so that "look at example.org" is no address.
@@ -69,7 +75,8 @@ _AT = r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?"
 _DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\s+dot\s+)"
 _NAME = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.|" + _DOT + r")[A-Za-z0-9_%+-]++)*+"
 _HOST_WORD = r"[A-Za-z0-9-]++"
-_MAY_SPELL = re.compile(r"[\[({<]\s?(?:at|AT|At|@)\s?[\])}>]|\s[dD][oO][tT]\s|\s@|@\s")
+# Whatever _AT, _DOT or an "@" between spaces matches has one of these.
+_MAY_SPELL = re.compile(r"(?i:[\[({<]\s?(?:at|dot|[@.])\s?[\])}>]|\sdot\s|\s@|@\s)")
 _SPELLED_EMAIL = re.compile(
     rf"(?i:{_NAME}(?:(?:{_AT}|\s?@\s?){_HOST_WORD}(?:(?:{_DOT}|\.){_HOST_WORD})+|\s+at\s+{_HOST_WORD}(?:{_DOT}{_HOST_WORD})+))"
 )
@@ -197,7 +204,8 @@ def disguised_spans(text: str) -> list[Span]:
     if _MAY_SPELL.search(steps.text):
         for whole in (_SPELLED_EMAIL, _SPELLED_IP):
             steps = steps.apply(_EMAIL_UNIT, _only_inside(whole, steps.text, lambda m: "@" if m[1] else "."))
-    steps = steps.apply(_LETTER_IN_NUMBER, lambda m: "0" if m[0] in "Oo" else "1")
+    if _LETTERS_IN_NUMBER.search(steps.text):
+        steps = steps.apply(_LETTER_DIGIT, _only_inside(_LETTERS_IN_NUMBER, steps.text, lambda m: "0" if m[0] in "Oo" else "1"))
     if steps.text == text:
         return []
     found = []
