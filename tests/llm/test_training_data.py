@@ -252,6 +252,15 @@ def test_languages_and_spans(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and got[4].score == 0
 
 
+def test_emoji_are_no_letters(spark):
+    labelled = [(0, SAMPLES["en"], "en"), (1, "我们今天去山上看水和树", "zh")]
+    model = language.learn(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    texts = ["😀😀😀", "🎉 2024 🎉🎉", "👩‍👩‍👧 🇳🇱", "the dog 😀😀😀😀😀😀😀😀😀😀", "𠀀𠀁𠀂"]
+    got = {r.doc_id: r for r in language.identify(docs(spark, texts), model).collect()}
+    assert [got[i].lang_pred for i in range(5)] == ["und", "und", "und", "en", "zh"]
+    assert all(got[i].score == 0 and got[i].spans == [] for i in range(3))
+
+
 def test_best_path_equals_full_search():
     rng = np.random.default_rng(7)
     for _ in range(200):

@@ -12,9 +12,11 @@ distributed count.  Scores of whole texts are computed with numpy.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +64,14 @@ SCRIPT_STARTS = (
 SCRIPTS = tuple(dict.fromkeys(name for _, name in SCRIPT_STARTS))
 
 
+@cache
 def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """For each code point of the basic plane: whether it is a letter, and its script's number."""
-    letters = np.fromiter((chr(c).isalpha() for c in range(0x10000)), dtype=bool, count=0x10000)
+    """For each code point: whether it is a letter, and its script's number."""
+    size = sys.maxunicode + 1
+    letters = np.fromiter(map(str.isalpha, map(chr, range(size))), dtype=bool, count=size)
     starts = np.array([c for c, _ in SCRIPT_STARTS])
     numbers = np.array([SCRIPTS.index(name) for _, name in SCRIPT_STARTS], dtype=np.uint8)
-    return letters, numbers[np.searchsorted(starts, np.arange(0x10000), side="right") - 1]
+    return letters, numbers[np.searchsorted(starts, np.arange(size), side="right") - 1]
 
 
 class Reader:
@@ -79,11 +83,10 @@ class Reader:
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Trigram hashes letter by letter, the first letter of each word, and each word's script.
 
-        A word is a run of letters; its trigrams include its edges.  Letters
-        beyond the basic plane count as ideographs.
+        A word is a run of letters; its trigrams include its edges.  Emoji are
+        no letters.
         """
         codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-        codes = np.where(codes > 0xFFFF, 0x4E00, codes).astype(np.uint32)
         letter = self.letters[codes]
         places = np.flatnonzero(letter)
         if not len(places):
