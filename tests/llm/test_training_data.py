@@ -402,6 +402,24 @@ def test_page_text_without_surroundings(spark):
     assert (got[4], got[5], got[6]) == ("", "", "No article")
 
 
+def own_text(html):
+    page = page_text.read_page(html)
+    return "|".join(page_text.main_blocks(page_text.learn_wrapper([page]), page))
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<html><head><title>T</title><body>",
+        "<head><meta charset=utf-8><style>p{}</style>",
+        "<head><title>T</title></head><body><noscript>",
+        "<head><script>var a='<article>';</script></head><body><svg>",
+    ],
+)
+def test_missing_end_tags_hide_no_article(start):
+    assert own_text(f"{start}<article><h1>A</h1><p>B</p></article>") == "A|B"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<article><h1>A</h1><p>x</p><p>y</p></article>", "<article><h1>B</h1><h2>C</h2><p>z</p></article>"]
     wrapper = page_text.learn_wrapper([page_text.read_page(p) for p in pages])

@@ -33,9 +33,12 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-# Elements without end tag, and elements whose content is no markup or never shown.
-VOID = frozenset("area base col embed hr input link meta param source track".split())
-HIDDEN = frozenset("script style noscript template textarea title iframe object svg math canvas select head".split())
+# Elements without end tag, and elements whose content is no markup or never shown.  A head may end without its tag;
+# all it can hold is hidden or void by itself, so only its tags are passed over.
+VOID = frozenset("area base col embed head hr input link meta param source track".split())
+HIDDEN = frozenset("script style noscript template textarea title iframe object svg math canvas select".split())
+# Hidden elements whose content is no markup: without an end tag they last to the end of the page.
+RAW = frozenset("script style textarea title iframe".split())
 # Elements that end an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -126,7 +129,8 @@ def read_page(html: str | None) -> Block:
             continue
         if tag in HIDDEN:
             closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(html, at)
-            at = closing.end() if closing else len(html)
+            if closing or tag in RAW:
+                at = closing.end() if closing else len(html)
             continue
         if tag in VOID:
             continue
