@@ -420,6 +420,19 @@ def test_missing_end_tags_hide_no_article(start):
     assert own_text(f"{start}<article><h1>A</h1><p>B</p></article>") == "A|B"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div><h1>Title</h1><div><p>A</p><p>B</p></div></div>", "Title|A|B"),
+        ("<div><section><p>A</p></section><figure><figcaption>B</figcaption></figure><section><p>Long text</p></section></div>", "A|B|Long text"),
+        ("<body><header><h1>Site</h1></header><div><header><h1>Title</h1></header><p>A</p></div><footer>F</footer>", "Title|A"),
+        ("<body><article></article><div id=menu>M</div><div><p>A</p></div>", "A"),
+    ],
+)
+def test_pages_without_article_element_keep_all_text(html, text):
+    assert own_text(html) == text
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     pages = ["<article><h1>A</h1><p>x</p><p>y</p></article>", "<article><h1>B</h1><h2>C</h2><p>z</p></article>"]
     wrapper = page_text.learn_wrapper([page_text.read_page(p) for p in pages])

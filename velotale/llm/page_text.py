@@ -50,7 +50,7 @@ ASIDE_WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_WORDS = frozenset(("article", "main"))
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)", re.DOTALL
@@ -193,40 +193,46 @@ def extend(wrapper: Block, page: Block) -> None:
 def label(wrapper: Block) -> None:
     """Mark the blocks and slots of ``wrapper`` that hold the article.
 
-    The article lies in elements named or marked article or main, where there
-    are any; else it is the block whose own paragraphs hold most text.  Menus,
-    footers, side bars, notices, adverts, forms and comments never count, and
-    neither do page headers.  They are known by tag, class, id or role; a menu
-    without any of these, in the same element as the text, counts as text.
+    The article lies in elements named or marked article or main, where any of
+    them holds text; else it is all text of the page, whatever containers it is
+    in.  Menus, footers, side bars, notices, adverts, forms and comments never
+    count, and neither do page headers.  They are known by tag, class, id or
+    role; a menu without any of these counts as text.
     """
 
-    def find(block: Block, inside_main: bool) -> Iterator[Block]:
+    def holds(block: Block, names: frozenset[str]) -> bool:
+        return any(own.name.split(".")[0] in names or holds(own, names) for own in block.inside)
+
+    def page_header(block: Block, outer: Block) -> bool:
+        """Whether a header outside articles is the page's: it stands in the body itself or has no heading."""
+        tag, above = (b.name.split(".")[0] for b in (block, outer))
+        return tag == "header" and (above in ("page", "html", "body") or not holds(block, HEADINGS))
+
+    def find(block: Block) -> Iterator[Block]:
         for own in block.inside:
             tag, *marks = own.name.split(".")
-            if _aside(own) or (tag == "header" and not inside_main):
+            if _aside(own) or tag == "header":
                 continue
-            if tag in MAIN_WORDS or not MAIN_WORDS.isdisjoint(marks):
+            if (tag in MAIN_WORDS or not MAIN_WORDS.isdisjoint(marks)) and holds(own, frozenset(TEXT)):
                 yield own
-            yield from find(own, inside_main)
+            yield from find(own)
 
-    def mark(block: Block) -> None:
-        block.main = True
+    def clear(block: Block) -> None:
+        block.main = False
         for own in block.inside:
-            if not _aside(own):
-                mark(own)
+            clear(own)
 
-    def weigh(block: Block) -> Iterator[tuple[int, Block]]:
-        own_paragraphs = [own for own in block.inside if own.name in PARAGRAPHS]
-        near = sum(s.chars for b in (block, *own_paragraphs) for s in b.inside if s.name == TEXT)
-        yield near, block
+    def mark(block: Block, in_article: bool) -> None:
+        block.main = True
         for own in block.inside:
-            if not _aside(own) and own.name.split(".")[0] != "header":
-                yield from weigh(own)
+            if not _aside(own) and (in_article or not page_header(own, block)):
+                mark(own, in_article)
 
-    mains = list(find(wrapper, False))
+    clear(wrapper)
+    mains = list(find(wrapper))
     articles = [b for b in mains if "article" in b.name.split(".")] or mains
-    for block in articles or [max(weigh(wrapper), key=lambda pair: pair[0])[1]]:
-        mark(block)
+    for block in articles or [wrapper]:
+        mark(block, bool(articles))
 
 
 def learn_wrapper(shapes: list[Block]) -> Block:
