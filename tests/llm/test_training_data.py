@@ -402,6 +402,23 @@ def test_page_text_without_surroundings(spark):
     assert (got[4], got[5], got[6]) == ("", "", "No article")
 
 
+def test_rare_articles_among_many_listings(spark):
+    # More kinds of listing pages than articles, each kind seen twice.
+    kinds = [[tag for bit, tag in enumerate(("h2", "ul", "ol", "table", "pre", "dl", "h3")) if n >> bit & 1] for n in range(128)]
+    listings = ["<div><p>Teaser</p></div>" + "".join(f"<{tag}>x</{tag}>" for tag in kind) for kind in kinds] * 2
+    article = "<div><p>Teaser</p></div><article><h1>Title</h1><p>Text</p></article>"
+    pages = [(i, "http://a.example/", html) for i, html in enumerate([*listings, article])]
+    got = rows(page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id", "text")
+    assert got[len(listings)] == "Title\nText"
+    assert got[0] == "Teaser" and len(got) == len(pages)
+
+
+def test_unseen_article_is_labelled():
+    wrapper = page_text.learn_wrapper([page_text.read_page("<div><p>Teaser</p></div>")])
+    page = page_text.read_page("<div><p>Teaser</p></div><article><p>Text</p></article>")
+    assert list(page_text.main_blocks(wrapper, page)) == ["Text"]
+
+
 def own_text(html):
     page = page_text.read_page(html)
     return "|".join(page_text.main_blocks(page_text.learn_wrapper([page]), page))

@@ -9,8 +9,9 @@ result is a wrapper, a regular expression without alternatives, for example
 main text or not, once per host, and every page is read through its host's
 wrapper.
 
-Only the distinct shapes of pages are gathered per host, never the pages, and
-a fixed number of the commonest shapes is enough to learn from.
+Every page counts.  Each task merges the shapes of its own pages into one
+partial wrapper per host, and partial wrappers are merged in steps, so no task
+holds the pages or all the shapes of a host.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct page shapes a host's wrapper is learned from, commonest first.
-SAMPLE_SHAPES = 100
+# Groups that the partial wrappers of a host are merged in before these are merged into one.
+MERGE_GROUPS = 64
 
 # Tags inside a line of text; they are no structure.
 INLINE = frozenset(
@@ -71,18 +73,17 @@ class Block:
     text: str = ""
     optional: bool = False
     repeated: bool = False
-    chars: int = 0
-    main: bool = False
+    main: bool | None = None  # None until labelled
 
     def packed(self) -> list:
-        """The shape for transport: nested lists of names, flags, characters and label."""
-        flags = self.optional + 2 * self.repeated + 4 * self.main
-        return [self.name, flags, self.chars, [b.packed() for b in self.inside]]
+        """The shape for transport: nested lists of names and flags."""
+        flags = self.optional + 2 * self.repeated + 4 * bool(self.main)
+        return [self.name, flags, [b.packed() for b in self.inside]]
 
     @staticmethod
     def unpacked(shape: list) -> "Block":
-        name, flags, chars, inside = shape
-        return Block(name, [Block.unpacked(s) for s in inside], "", bool(flags & 1), bool(flags & 2), chars, bool(flags & 4))
+        name, flags, inside = shape
+        return Block(name, [Block.unpacked(s) for s in inside], "", bool(flags & 1), bool(flags & 2), bool(flags & 4))
 
     def expression(self) -> str:
         """The wrapper as a regular expression over tags, with ``#`` for text slots."""
@@ -108,7 +109,7 @@ def read_page(html: str | None) -> Block:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            stack[-1].inside.append(Block(TEXT, text=text, chars=len(text)))
+            stack[-1].inside.append(Block(TEXT, text=text))
 
     at, html = 0, html or ""
     while match := _TOKEN.search(html, at):
@@ -162,15 +163,16 @@ def align(wrapper: Block, page: Block) -> list[tuple[Block, Block]]:
     pairs = []
     last = -1
     matched: set[int] = set()
+    names = [b.name for b in wrapper.inside]
     for block in page.inside:
-        names = [b.name for b in wrapper.inside]
         if last >= 0 and names[last] == block.name and (last + 1 >= len(names) or names[last + 1] != block.name):
             wrapper.inside[last].repeated = True
         elif block.name in names[last + 1 :]:
             last = names.index(block.name, last + 1)
         else:
             last += 1
-            wrapper.inside.insert(last, Block(block.name, optional=True, main=wrapper.main and not _aside(block)))
+            names.insert(last, block.name)
+            wrapper.inside.insert(last, Block(block.name, optional=True))
         matched.add(id(wrapper.inside[last]))
         pairs.append((wrapper.inside[last], block))
     for block in wrapper.inside:
@@ -180,13 +182,11 @@ def align(wrapper: Block, page: Block) -> list[tuple[Block, Block]]:
 
 
 def extend(wrapper: Block, page: Block) -> None:
-    """Make ``wrapper`` also describe ``page``."""
-    fresh = not wrapper.inside and not wrapper.chars
-    wrapper.chars += page.chars
+    """Make ``wrapper`` also describe ``page``, a page or another wrapper."""
+    fresh = not wrapper.inside
     for own, block in align(wrapper, page):
         own.repeated |= block.repeated
-        if fresh:
-            own.optional = False
+        own.optional = block.optional or (own.optional and not fresh)
         extend(own, block)
 
 
@@ -244,14 +244,24 @@ def learn_wrapper(shapes: list[Block]) -> Block:
     return wrapper
 
 
-def main_blocks(wrapper: Block, page: Block) -> Iterator[str]:
-    """The texts of ``page`` that fill main slots of ``wrapper``, in order."""
-    for own, block in align(wrapper, page):
-        if block.name == TEXT:
-            if own.main:
-                yield block.text
-        else:
-            yield from main_blocks(own, block)
+def main_blocks(wrapper: Block, page: Block) -> list[str]:
+    """The texts of ``page`` that fill main slots of ``wrapper``, in order.
+
+    Where the page has blocks that the wrapper lacks, the wrapper is extended
+    and labelled again.
+    """
+
+    def fill(own: Block, inside: Block) -> Iterator[tuple[Block, str]]:
+        for slot, block in align(own, inside):
+            if block.name == TEXT:
+                yield slot, block.text
+            else:
+                yield from fill(slot, block)
+
+    filled = list(fill(wrapper, page))
+    if any(slot.main is None for slot, _ in filled):
+        label(wrapper)
+    return [text for slot, text in filled if slot.main]
 
 
 def _shape(page: Block) -> Block:
@@ -260,59 +270,59 @@ def _shape(page: Block) -> Block:
     for block in map(_shape, page.inside):
         if folded and _same(folded[-1], block):
             folded[-1].repeated = True
-            _add_chars(folded[-1], block)
         else:
             folded.append(block)
-    return Block(page.name, folded, chars=page.chars, repeated=page.repeated)
+    return Block(page.name, folded, repeated=page.repeated)
 
 
 def _same(a: Block, b: Block) -> bool:
     return a.name == b.name and len(a.inside) == len(b.inside) and all(map(_same, a.inside, b.inside))
 
 
-def _add_chars(a: Block, b: Block) -> None:
-    a.chars += b.chars
-    for x, y in zip(a.inside, b.inside):
-        _add_chars(x, y)
-
-
 def _names(block: Block) -> str:
     return f"{block.name}{'+' * block.repeated}({''.join(map(_names, block.inside))})"
 
 
-def learn_wrappers(pages: DataFrame, sample_shapes: int = SAMPLE_SHAPES) -> DataFrame:
-    """One labelled wrapper per host of ``pages`` (url, html): ``host`` and ``wrapper`` (packed as JSON).
-
-    Learned from the ``sample_shapes`` commonest shapes of each host.
-    """
+def learn_wrappers(pages: DataFrame) -> DataFrame:
+    """One labelled wrapper per host of ``pages`` (url, html), learned from all of them: ``host`` and ``wrapper`` (packed as JSON)."""
 
-    def shapes(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wrappers: dict[str, Block] = {}
+        seen: set[tuple[str, str]] = set()
         for batch in rows:
-            read = [_shape(read_page(html.as_py())) for html in batch.column(1)]
-            columns = [
-                [host_of(url.as_py()) for url in batch.column(0)],
-                [_names(shape) for shape in read],
-                [json.dumps(shape.packed()) for shape in read],
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["host", "names", "shape"])
-
-    def infer(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for url, html in zip(batch.column(0), batch.column(1)):
+                host, shape = host_of(url.as_py()), _shape(read_page(html.as_py()))
+                if (key := (host, _names(shape))) not in seen:
+                    seen.add(key)
+                    extend(wrappers.setdefault(host, Block("page")), shape)
+        part = TaskContext.get().partitionId() % MERGE_GROUPS
+        packed = [json.dumps(wrapper.packed()) for wrapper in wrappers.values()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(wrappers, pa.string()), pa.array([part] * len(packed), pa.int32()), pa.array(packed, pa.string())],
+            ["host", "part", "wrapper"],
+        )
+
+    def merge(rows: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            wrappers = [
-                json.dumps(learn_wrapper([Block.unpacked(json.loads(shape)) for shape in shapes]).packed())
-                for shapes in batch.column(1).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(wrappers, pa.string())], ["host", "wrapper"])
-
-    seen = pages.select("url", "html").mapInArrow(shapes, "host string, names string, shape string")
-    counted = seen.groupBy("host", "names").agg(F.count("*").alias("pages"), F.max("shape").alias("shape"))
-    common = Window.partitionBy("host").orderBy(F.col("pages").desc(), "names")
-    sample = counted.withColumn("place", F.row_number().over(common)).where(F.col("place") <= sample_shapes)
-    per_host = sample.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "shape"))).alias("s"))
-    return per_host.select("host", F.col("s.shape").alias("shapes")).mapInArrow(infer, "host string, wrapper string")
-
-
-def extract_main_text(pages: DataFrame, sample_shapes: int = SAMPLE_SHAPES) -> DataFrame:
+            merged = []
+            for partial in batch.column(2):
+                wrapper = Block("page")
+                for shape in partial:
+                    extend(wrapper, Block.unpacked(json.loads(shape.as_py())))
+                if last:
+                    label(wrapper)
+                merged.append(json.dumps(wrapper.packed()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(merged, pa.string())], ["host", "part", "wrapper"])
+
+    kind = "host string, part int, wrapper string"
+    partial = pages.select("url", "html").mapInArrow(learn, kind)
+    grouped = partial.groupBy("host", "part").agg(F.sort_array(F.collect_list("wrapper")).alias("wrappers"))
+    halfway = grouped.mapInArrow(lambda rows: merge(rows, False), kind)
+    whole = halfway.groupBy("host").agg(F.min("part").alias("part"), F.sort_array(F.collect_list("wrapper")).alias("wrappers"))
+    return whole.mapInArrow(lambda rows: merge(rows, True), kind).select("host", "wrapper")
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page of ``pages`` (page_id, url, html).
 
     Returns ``page_id``, ``url`` and ``text``: the article's blocks in page
@@ -321,17 +331,20 @@ def extract_main_text(pages: DataFrame, sample_shapes: int = SAMPLE_SHAPES) -> D
     article have an empty text.  Pages without a usable address share one
     wrapper.  Other columns are ignored.
     """
-    wrappers = learn_wrappers(pages, sample_shapes)
+    wrappers = learn_wrappers(pages)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     joined = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host")).join(wrappers, "host", "left")
 
     def extract(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, wrapper = None, Block("page")
         for batch in rows:
             texts = []
-            for html, packed in zip(batch.column(2), batch.column(3)):
+            for html, packed in zip(batch.column(2), batch.column(3).to_pylist()):
                 page = read_page(html.as_py())
-                found = list(main_blocks(Block.unpacked(json.loads(packed.as_py())), page)) if packed.is_valid else []
-                # A page unlike all that its wrapper was learned from is read by itself.
+                if packed != last:  # pages of one host mostly follow each other
+                    last, wrapper = packed, Block.unpacked(json.loads(packed)) if packed else Block("page")
+                found = main_blocks(wrapper, page)
+                # A page without the article elements of its host is read by itself.
                 texts.append("\n".join(found or main_blocks(learn_wrapper([page]), page)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
