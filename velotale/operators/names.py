@@ -28,11 +28,10 @@ def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
 def city_gazetteer_match(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Match each requested city (non-null) to gazetteer towns with the same normal form.
 
-    The gazetteer side is aggregated to one row per name before the join,
-    and broadcast when its size allows, so popular cities requested many
-    times never meet in one shuffle partition.
+    The gazetteer side is aggregated to one row per name before the join, so
+    Spark can broadcast it by its measured size.
     """
-    names = broadcast_if_small(gazetteer_names(gazetteer).where(F.col("normal_city") != ""))
+    names = gazetteer_names(gazetteer).where(F.col("normal_city") != "")
     req = requests.where(F.col("city").isNotNull()).select("request_id", normal_name(F.col("city")).alias("normal_city"))
     return req.join(names, "normal_city", "left").select(
         "request_id", "normal_city", F.coalesce("matches", F.lit(0)).alias("matches"), "place_id"
