@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, page_text, personal_data, repeated_text, vector_search
+from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, page_text, personal_data, ranked_search, repeated_text, vector_search
 from velotale.sources.tables import table_path
 
 
@@ -95,3 +95,8 @@ def documents_without_repeated_text(spark: SparkSession, base: str) -> DataFrame
     """What is left of every document without the strings of 100 bytes that start earlier in the corpus."""
     left = repeated_text.remove_repeated_text(_table(spark, base, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, with their scores."""
+    return ranked_search.search_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"), k=50)
