@@ -10,6 +10,9 @@
 * ``page_text``        -- main text of web pages through wrappers learned per host.
 * ``vector_search``    -- exact top-k inner products.
 * ``tool_calls``       -- tool calls of chats linked to their results.
+* ``conversation_repair`` -- chats with missing, repeated or misattributed turns put in order.
+* ``ranked_search``    -- best documents for each query text.
+* ``text_quality``     -- quality scores by readable rules learned from labels.
 * ``queries``          -- complete jobs over a folder of tables.
 
 Every operator takes and returns DataFrames, so they compose with

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, page_text, personal_data, ranked_search, repeated_text, vector_search
+from velotale.llm import byte_bpe, decontamination, language, line_dedup, near_duplicates, page_text, personal_data, ranked_search, repeated_text, text_quality, vector_search
+from velotale.session import run_dir
 from velotale.sources.tables import table_path
 
 
@@ -100,3 +101,13 @@ def documents_without_repeated_text(spark: SparkSession, base: str) -> DataFrame
 def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
     """The fifty documents that match each benchmark item best, with their scores."""
     return ranked_search.search_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"), k=50)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How good every document's text is, by rules learned from the labels of four fifths of the documents."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    stats = text_quality.write_statistics(_table(spark, base, "documents"), f"{run_dir(spark, 'text_quality')}/statistics")
+    labels = _table(spark, base, "labels").select("doc_id", "quality")
+    model = text_quality.learn_rules(stats.where(~held_out).join(labels, "doc_id"), "quality")
+    scored = stats.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
