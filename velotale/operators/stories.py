@@ -52,6 +52,20 @@ def stale_stories(completions: DataFrame, requests: DataFrame, routes: DataFrame
     )
 
 
+def replies_by_route(completions: DataFrame, requests: DataFrame) -> DataFrame:
+    """The newest usable story of the call log for each theme and route, whichever athlete it was written for.
+
+    Columns: story_type, route, call_id, story.  ``requests`` holds the route
+    that each call asked about; calls whose route was not logged are left out.
+    """
+    stories = completions.where((F.col("kind") == "route_story") & F.col("theme").isNotNull() & usable_reply())
+    asked = stories.join(requests.where(F.col("route").isNotNull()).select("call_id", "route"), "call_id")
+    newest = asked.groupBy(F.col("theme").alias("story_type"), "route").agg(
+        F.max_by(F.struct("call_id", "content"), F.struct("requested_at", "call_id")).alias("_s")
+    )
+    return newest.select("story_type", "route", "_s.call_id", strip_ws(F.col("_s.content")).alias("story"))
+
+
 def place_guides(completions: DataFrame) -> DataFrame:
     """The newest usable text about each town and country, with its kind."""
     texts = completions.where(F.col("kind").isin("place_history", "place_description", "place_summary") & usable_reply())

@@ -9,6 +9,7 @@ join them back to every row that asked.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -21,10 +22,12 @@ from velotale.operators.completions import completion_cache
 from velotale.operators.names import history_requests as history_rows
 from velotale.operators.routes import distinct_places as distinct_route_places
 from velotale.operators.routes import route_places, theme_fanout
+from velotale.operators.stories import replies_by_route
 from velotale.plans.landed import Landed, cols
 from velotale.plans.routes import REQUESTED_THEMES, latest_routes
 from velotale.session import run_dir
 from velotale.sources.sinks import read_json, write_json
+from velotale.sources.upsert import MergedTable
 
 ClientFactory = Callable[[], E.ModelClient]
 
@@ -137,6 +140,76 @@ def latest_ride_stories(
     return cols(read_json(spark, out, STORY_RECORD_SCHEMA), "athlete_id, story_type, story, generated_at, model_used, error")
 
 
+def reply_store(path: str) -> MergedTable:
+    """The lasting table of paid story replies at ``path``: one per theme and route, usable ones before failures."""
+    return MergedTable(path, keys=("story_type", "route"), order=("usable", "generated_at"))
+
+
+def answer_routes(
+    spark: SparkSession, wanted: DataFrame, logged: DataFrame, store: MergedTable, client_factory: ClientFactory, **options: Any
+) -> DataFrame:
+    """A story for every distinct ``story_type`` and ``route`` of ``wanted``.
+
+    A story of the call log (``logged``) comes first, then one that an earlier
+    run left in ``store``; the model is asked for the rest, once each.  What it
+    answers is written to the store by the very write that makes the calls, so
+    no paid reply is lost, whatever fails later.  Failed and empty replies are
+    asked for again by the next run.
+
+    Columns: story_type, route, source ('stored' or 'new'), call_id, story, error.
+    """
+    pairs = wanted.select("story_type", "route").distinct()
+    found = pairs.join(logged, ["story_type", "route"], "left")
+    known = found.where(F.col("story").isNotNull()).withColumn("error", F.lit(None).cast("string"))
+    missing = found.where(F.col("story").isNull()).select("story_type", "route")
+    if store.exists(spark):
+        kept = store.read(spark).where("usable").select("story_type", "route", "story", "error")
+        known = known.unionByName(missing.join(kept, ["story_type", "route"]), allowMissingColumns=True)
+        missing = missing.join(kept, ["story_type", "route"], "left_anti")
+    requests = missing.select("*", *templated_request_columns(F.col("story_type"), {"route": F.when(F.col("route") != "", F.col("route"))}))
+    # The request key alone would lose the theme and route, so the calls are joined to them before they are written.
+    asked = requests.select("request_key", "story_type", "route")
+    answers = asked.join(E.complete_requests(requests, client_factory, **options), "request_key").select(
+        "story_type",
+        "route",
+        F.col("text").alias("story"),
+        "error",
+        "model_used",
+        "generated_at",
+        (F.col("error").isNull() & ~F.col("text").isin("", E.NO_CONTENT)).alias("usable"),
+    )
+    run = uuid.uuid4().hex
+    store.merge(answers, run)
+    new = store.read_batch(spark, run).select("story_type", "route", "story", "error", F.lit("new").alias("source"))
+    return known.withColumn("source", F.lit("stored")).unionByName(new, allowMissingColumns=True)
+
+
+def refresh_stories(spark: SparkSession, base: str, client_factory: ClientFactory, store: str, **options: Any) -> DataFrame:
+    """The three themed stories of every athlete for their present route; only missing ones are paid for.
+
+    ``store`` is the folder of the lasting reply table (see :func:`reply_store`),
+    which this run reads and extends.  Athletes with the same route share their
+    stories.  A route without places gets a fixed notice and no call.
+    """
+    t = Landed(spark, base)
+    routes = latest_routes(spark, base).select("athlete_id", "route")
+    wanted = routes.select("athlete_id", F.explode(F.array(*[F.lit(theme) for theme in STORY_THEMES])).alias("story_type"), "route")
+    logged = replies_by_route(t.completions(), t.table("completion_requests"))
+    answers = answer_routes(spark, wanted, logged, reply_store(store), client_factory, **options)
+    # Read back from a table, the answers leave Spark free to split the join at the default route, which many athletes share.
+    answers = E.materialize(answers, f"{run_dir(spark, 'refresh_stories')}/answers")
+    joined = wanted.join(answers, ["story_type", "route"], "left")
+    return joined.select(
+        "athlete_id",
+        "story_type",
+        "route",
+        F.coalesce("source", F.lit("new")).alias("source"),
+        "call_id",
+        F.when(F.col("route") == "", F.lit(EMPTY_ROUTE_NOTICE)).otherwise(F.col("story")).alias("story"),
+        "error",
+    )
+
+
 def place_histories(
     spark: SparkSession,
     base: str,

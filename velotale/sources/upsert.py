@@ -52,6 +52,10 @@ class MergedTable:
         """The current rows."""
         return newest_per_key(spark.read.parquet(self.path).drop(BATCH), self.keys, self.order)
 
+    def read_batch(self, spark: SparkSession, batch_id: int | str) -> DataFrame:
+        """The rows of one merged batch as they were written."""
+        return spark.read.parquet(f"{self.path}/{BATCH}={batch_id}")
+
     def compact(self, spark: SparkSession, path: str) -> "MergedTable":
         """Write the current rows as one batch of a new table at ``path`` and return it; this table stays."""
         table = MergedTable(path, self.keys, self.order)
