@@ -331,7 +331,7 @@ def test_place_half_a_metre_beyond_the_radius_counts(spark):
 
     from velotale.functions.geo import EARTH_RADIUS_M
 
-    cell = PL._cell_size_deg(5000.0)
+    cell = PL.cell_size_deg(5000.0)
     edge = cell * math.floor((52.0 + 90.0) / cell) - 90.0
     degree = math.degrees(1 / EARTH_RADIUS_M)
     places = spark.createDataFrame(

@@ -133,14 +133,14 @@ def banded_route(
     return F.array_size(kept), (distinct if k is None else F.slice(distinct, 1, k))
 
 
-def _cell_size_deg(radius_m: float) -> float:
+def cell_size_deg(radius_m: float) -> float:
     """Grid cell size: at least the radius in degrees of latitude, dividing 360 evenly."""
     reach_deg = math.degrees(radius_m / EARTH_RADIUS_M)
     return 360.0 / max(1, math.floor(360.0 / reach_deg))
 
 
-def gazetteer_cells(gazetteer: DataFrame, radius_m: float, cell_deg: float) -> DataFrame:
-    """Copy each place to every grid cell from which a point could reach it within ``radius_m``.
+def reach_cells(lat: Column, lng: Column, radius_m: float, cell_deg: float) -> tuple[Column, Column]:
+    """Rows and columns of the grid cells from which a point is within ``radius_m``, as two arrays.
 
     Latitude reach is ``radius / R`` radians; longitude reach widens with
     latitude as ``asin(sin(radius / R) / cos(lat))`` and covers the whole
@@ -150,26 +150,36 @@ def gazetteer_cells(gazetteer: DataFrame, radius_m: float, cell_deg: float) -> D
     ang = radius_m / EARTH_RADIUS_M
     margin = 1e-9
     dlat = math.degrees(ang) + margin
-    coslat = F.cos(F.radians("lat"))
+    coslat = F.cos(F.radians(lat))
     dlng = F.when(
         coslat > F.lit(math.sin(ang)), F.degrees(F.asin(F.lit(math.sin(ang)) / coslat)) + F.lit(margin)
     ).otherwise(F.lit(180.0))
-    lat0 = F.floor((F.col("lat") - dlat + 90.0) / cell_deg)
-    lat1 = F.floor((F.col("lat") + dlat + 90.0) / cell_deg)
-    lng0 = F.floor((F.col("lng") - dlng + 180.0) / cell_deg)
-    lng1 = F.floor((F.col("lng") + dlng + 180.0) / cell_deg)
-    lng_cells = F.when(lng1 - lng0 + 1 >= n_lng, F.sequence(F.lit(0).cast("long"), F.lit(n_lng - 1).cast("long"))).otherwise(
+    lat0, lat1 = F.floor((lat - dlat + 90.0) / cell_deg), F.floor((lat + dlat + 90.0) / cell_deg)
+    lng0, lng1 = F.floor((lng - dlng + 180.0) / cell_deg), F.floor((lng + dlng + 180.0) / cell_deg)
+    columns = F.when(lng1 - lng0 + 1 >= n_lng, F.sequence(F.lit(0).cast("long"), F.lit(n_lng - 1).cast("long"))).otherwise(
         F.transform(F.sequence(lng0, lng1), lambda j: F.pmod(j, F.lit(n_lng).cast("long")))
     )
+    return F.sequence(lat0, lat1), F.array_distinct(columns)
+
+
+def cell_of(lat: Column, lng: Column, cell_deg: float) -> tuple[Column, Column]:
+    """Row and column of the grid cell of a point."""
+    n_lng = round(360.0 / cell_deg)
+    return F.floor((lat + 90.0) / cell_deg), F.pmod(F.floor((lng + 180.0) / cell_deg), F.lit(n_lng).cast("long"))
+
+
+def gazetteer_cells(gazetteer: DataFrame, radius_m: float, cell_deg: float) -> DataFrame:
+    """Copy each place to every grid cell from which a point could reach it within ``radius_m``."""
+    rows, columns = reach_cells(F.col("lat"), F.col("lng"), radius_m, cell_deg)
     return gazetteer.select(
         "place_id",
         "town",
         "country",
         F.col("lat").alias("p_lat"),
         F.col("lng").alias("p_lng"),
-        F.explode(F.sequence(lat0, lat1)).alias("cell_lat"),
-        lng_cells.alias("_lng_cells"),
-    ).select("*", F.explode(F.array_distinct("_lng_cells")).alias("cell_lng")).drop("_lng_cells")
+        F.explode(rows).alias("cell_lat"),
+        columns.alias("_columns"),
+    ).select("*", F.explode("_columns").alias("cell_lng")).drop("_columns")
 
 
 def nearest_place(
@@ -187,14 +197,14 @@ def nearest_place(
     beyond the radius counts; ties go to the smaller ``place_id``.  Points
     with no place in reach give no row.
     """
-    cell_deg = _cell_size_deg(radius_m)
-    n_lng = round(360.0 / cell_deg)
+    cell_deg = cell_size_deg(radius_m)
+    row, column = cell_of(F.col("lat"), F.col("lng"), cell_deg)
     pts = points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         *keys,
         "lat",
         "lng",
-        F.floor((F.col("lat") + 90.0) / cell_deg).alias("cell_lat"),
-        F.pmod(F.floor((F.col("lng") + 180.0) / cell_deg), F.lit(n_lng).cast("long")).alias("cell_lng"),
+        row.alias("cell_lat"),
+        column.alias("cell_lng"),
     )
     cells = (
         gazetteer_cells(gazetteer, radius_m + 0.5, cell_deg)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from velotale.operators.activities import filter_rides, latest_versions
 from velotale.operators.places import BandRules
 from velotale.operators.routes import DefaultRoute
-from velotale.operators.tracks import latest_tracks, track_points
+from velotale.operators.tracks import PAIRS, latest_tracks, track_points
 from velotale.sources.tables import read_table
 
 
@@ -60,6 +60,12 @@ class Landed:
         """Newest track of every current ride that has one, with the ride's athlete and distance."""
         return self.rides_with_tracks(**measures).where("has_track")
 
+    def ride_starts(self) -> DataFrame:
+        """Every current ride with the first pair of its newest track as ``lat`` and ``lng``."""
+        first = F.get(PAIRS, 0)
+        starts = self.latest_tracks(lat=F.get(first, 0), lng=F.get(first, 1)).select("activity_id", "lat", "lng")
+        return self.rides().select("activity_id", "athlete_id", "start_date", "elapsed_time").join(starts, "activity_id")
+
     def ride_points(self) -> DataFrame:
         """Point rows of the newest stream of every current ride."""
         return track_points(self.ride_tracks())

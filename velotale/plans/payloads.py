@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotale.operators import payloads as P
+from velotale.operators.asof import join_as_of
 from velotale.plans.landed import Landed, cols
 from velotale.session import run_dir
 from velotale.sources.sinks import write_parquet
@@ -73,3 +74,10 @@ def fetch_details(spark: SparkSession, base: str, transport_factory, **options)
     fetched = fetch_by_key(ids, "activity_id", transport_factory, **options)
     out = materialize(fetched, f"{run_dir(spark, 'fetch_details')}/payloads")
     return cols(out, "activity_id, fetched_at, http_status, body, attempts, error")
+
+
+def details_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """The landed version of the activity that was current when each of its details was fetched."""
+    t = Landed(spark, base)
+    found = join_as_of(t.table("activity_payloads"), t.table("activities"), "activity_id", "fetched_at", ["name", "type", "distance"])
+    return found.withColumnRenamed("version_time", "version_fetched_at")

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotale.operators import lines
 from velotale.operators import tracks as T
+from velotale.operators.similarity import covered_cells
+from velotale.operators.similarity import similar_rides as find_similar
 from velotale.plans.landed import Landed, cols
 from velotale.session import run_dir
-from velotale.sources.sinks import write_parquet
+from velotale.sources.sinks import read_json, write_json, write_parquet
 
 POINT_COLUMNS = "activity_id, athlete_id, seq, n_points, lat, lng"
 
@@ -68,3 +71,20 @@ def ride_track_status(spark: SparkSession, base: str) -> DataFrame:
     return T.ride_track_status(Landed(spark, base).rides_with_tracks(**measures))
 
 
+def similar_rides(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of rides that share at least half of the ground that either covers, in cells of 0.01 degrees."""
+    rides = Landed(spark, base).ride_tracks(cells=covered_cells()).select("activity_id", "athlete_id", "cells")
+    return find_similar(rides, run_dir(spark, "similar_rides"))
+
+
+def write_map_lines(spark: SparkSession, base: str, out: str, bound_m: float = 50.0) -> None:
+    """Write every ride's line as GeoJSON features, one per text line, under ``out``."""
+    rides = Landed(spark, base).ride_tracks(pairs=lines.known_pairs())
+    write_json(lines.line_features(rides, bound_m), out)
+
+
+def simplified_tracks(spark: SparkSession, base: str) -> DataFrame:
+    """Every ride as a light map line within 50 m of its track, written as GeoJSON and read back."""
+    out = run_dir(spark, "simplified_tracks")
+    write_map_lines(spark, base, out)
+    return read_json(spark, out, lines.FEATURE_SCHEMA).select("properties.*", F.col("geometry.coordinates").alias("line"))
