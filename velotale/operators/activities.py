@@ -76,6 +76,37 @@ def current_activities(activities: DataFrame) -> tuple[DataFrame, DataFrame]:
     return current, quarantine
 
 
+# Columns that an export and the landed table both hold, in the order in which differences are named.
+COMPARED: tuple[str, ...] = ("athlete_id", "distance", "elapsed_time", "moving_time", "name", "start_date", "start_date_local", "type")
+
+
+def reconcile(exported: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per activity of either table, whether both agree.
+
+    Columns: activity_id, ``status`` (only_exported, only_landed, same or
+    different), ``fields`` (the columns that differ, joined with commas) and
+    ``newer`` (exported or landed; null when one side is missing).  Times are
+    compared in whole seconds, as exports hold no fractions.
+    """
+
+    def side(df: DataFrame, name: str, stamp: str) -> DataFrame:
+        # Seconds and wall-clock text do not depend on the session's time zone.
+        times = {"start_date": F.unix_seconds("start_date"), "start_date_local": F.date_format("start_date_local", "yyyy-MM-dd HH:mm:ss")}
+        values = [times.get(c, F.col(c)).alias(c) for c in COMPARED]
+        return df.select("activity_id", F.struct(*values, F.col(stamp).alias("stamp")).alias(name))
+
+    both = side(exported, "e", "exported_at").join(side(landed, "l", "fetched_at"), "activity_id", "full")
+    differ = F.concat_ws(",", *[F.when(~F.col(f"e.{c}").eqNullSafe(F.col(f"l.{c}")), F.lit(c)) for c in COMPARED])
+    one_sided = F.when(F.col("l").isNull(), "only_exported").when(F.col("e").isNull(), "only_landed")
+    status = F.coalesce(one_sided, F.when(differ == "", "same").otherwise("different"))
+    return both.select(
+        "activity_id",
+        status.alias("status"),
+        F.when(one_sided.isNull(), differ).otherwise("").alias("fields"),
+        F.when(one_sided.isNull(), F.when(F.col("e.stamp") > F.col("l.stamp"), "exported").otherwise("landed")).alias("newer"),
+    )
+
+
 def filter_rides(current: DataFrame, types: Sequence[str] = RIDE_TYPES) -> DataFrame:
     """Keep the current activities that are bike rides."""
     return current.where(is_ride("type", types))
