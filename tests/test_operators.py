@@ -314,8 +314,10 @@ def test_wrap_matches_textwrap():
 def test_story_report_width_is_a_parameter(spark):
     text = " ".join(["word"] * 60)
     df = spark.createDataFrame([(1, "modern", text)], "call_id long, theme string, content string")
+    requests = spark.createDataFrame([(1, "Delft, Gouda, Delft")], "call_id long, route string")
     for width in (80, 100):
-        row = R.story_report(df, width).first()
+        row = R.story_report(df, requests, width).first()
+        assert (row.heading, row.route_label) == ("Modern", "Delft → Gouda → Delft")
         assert row.wrapped == R.wrap_text(text, width) and max(len(line) for line in row.wrapped.split("\n")) <= width
 
 

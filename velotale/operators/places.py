@@ -357,8 +357,10 @@ def route_novelty(matched: DataFrame, rides: DataFrame) -> DataFrame:
 def ride_stops(matched: DataFrame) -> DataFrame:
     """Each ride's distinct places, numbered from 1 by the first point that matched them.
 
-    ``matched`` holds activity_id, seq, place_id, town and country.
+    ``matched`` holds activity_id, seq, place_id, town, country and any columns
+    that a ride has one value of, which are kept.
     """
-    firsts = matched.groupBy("activity_id", "place_id", "town", "country").agg(F.min("seq").alias("_seq"))
+    others = [c for c in matched.columns if c not in ("seq", "distance_m")]
+    firsts = matched.groupBy(*others).agg(F.min("seq").alias("_seq"))
     order = Window.partitionBy("activity_id").orderBy("_seq")
     return firsts.withColumn("stop_no", F.row_number().over(order)).drop("_seq")

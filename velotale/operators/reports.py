@@ -105,11 +105,16 @@ def wrapper(width: int = WRAP_WIDTH):
     return wrap
 
 
-def story_report(stories: DataFrame, width: int = WRAP_WIDTH) -> DataFrame:
-    """A printable story per call: theme heading, the story wrapped to ``width`` columns and its line count."""
-    wrapped = stories.select(
+def story_report(stories: DataFrame, requests: DataFrame, width: int = WRAP_WIDTH) -> DataFrame:
+    """A printable story per call: theme heading, route label, the story wrapped to ``width`` columns and its line count.
+
+    The label shows the route that the call asked about; it is null when none was logged.
+    """
+    label = requests.select("call_id", F.replace("route", F.lit(", "), F.lit(" → ")).alias("route_label"))
+    wrapped = stories.join(label, "call_id", "left").select(
         "call_id",
         F.coalesce(theme_heading(F.col("theme")), F.lit("Unknown")).alias("heading"),
+        "route_label",
         wrapper(width)(F.col("content")).alias("wrapped"),
     )
     return wrapped.select("*", F.array_size(F.split("wrapped", "\n")).alias("line_count"))

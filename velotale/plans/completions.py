@@ -84,11 +84,10 @@ def description_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def story_report(spark: SparkSession, base: str) -> DataFrame:
-    """Printable stories wrapped to 80 columns."""
-    calls = C.distinct_calls(
-        Landed(spark, base).completions().where((F.col("kind") == "route_story") & C.usable_reply())
-    )
-    return Rep.story_report(calls)
+    """Printable stories with their route, wrapped to 80 columns."""
+    t = Landed(spark, base)
+    calls = C.distinct_calls(t.completions().where((F.col("kind") == "route_story") & C.usable_reply()))
+    return Rep.story_report(calls, t.table("completion_requests"))
 
 
 def write_stories(spark: SparkSession, base: str, out: str) -> None:

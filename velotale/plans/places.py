@@ -9,10 +9,13 @@ from velotale.operators import graphs as G
 from velotale.operators import names as N
 from velotale.operators import places as P
 from velotale.functions.geo import REGION_BOX
+from velotale.functions.text import strip_ws
+from velotale.operators.sequences import frequent_sequences, named_sequences
 from velotale.operators.stories import place_guides
 from velotale.operators.tracks import PAIRS, adaptive_stride_keep, thinned, thinned_points, track_points
 from velotale.operators.tracks import sample_adaptive_stride as adaptive
 from velotale.plans.landed import Landed, cols
+from velotale.session import run_dir
 
 RADIUS_M = 5000.0
 
@@ -186,10 +189,29 @@ def history_distinct_cities(spark: SparkSession, base: str) -> DataFrame:
     return N.history_distinct_cities(N.history_requests(Landed(spark, base).table("city_requests")))
 
 
+def _ride_stops(t: Landed, athlete: bool = False) -> DataFrame:
+    """The gazetteer places that every ride passed, in order; with ``athlete``, who rode it too."""
+    points = thinned_points(t.ride_tracks(**thinned(adaptive_stride_keep)))
+    keys = ("activity_id", "athlete_id", "seq") if athlete else ("activity_id", "seq")
+    return P.ride_stops(P.nearest_place(points, t.gazetteer(), RADIUS_M, keys))
+
+
 def ride_guides(spark: SparkSession, base: str) -> DataFrame:
     """The places every ride passed, in order, each with the newest text written about it."""
     t = Landed(spark, base)
-    points = thinned_points(t.ride_tracks(**thinned(adaptive_stride_keep)))
-    stops = P.ride_stops(P.nearest_place(points, t.gazetteer(), RADIUS_M))
-    guided = stops.join(place_guides(t.completions()), ["town", "country"], "left")
+    guided = _ride_stops(t).join(place_guides(t.completions()), ["town", "country"], "left")
     return cols(guided, "activity_id, stop_no, place_id, town, country, guide_kind, guide")
+
+
+def ride_places(t: Landed) -> DataFrame:
+    """Every ride with its athlete and ``places``, the ids of the places it passed, in order."""
+    stops = _ride_stops(t, athlete=True)
+    ordered = stops.groupBy("activity_id", "athlete_id").agg(F.array_sort(F.collect_list(F.struct("stop_no", "place_id"))).alias("_s"))
+    return ordered.select("activity_id", "athlete_id", F.transform("_s", lambda s: s["place_id"]).alias("places"))
+
+
+def frequent_place_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Popular tours: sequences of places that three or more rides pass in the same order."""
+    t = Landed(spark, base)
+    tours = frequent_sequences(ride_places(t), run_dir(spark, "frequent_place_sequences"))
+    return named_sequences(tours, t.gazetteer(), strip_ws("town"))
