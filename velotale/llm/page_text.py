@@ -33,18 +33,21 @@ MERGE_GROUPS = 64
 # Tags inside a line of text; they are no structure.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle "
+    "svg g text tspan path".split()
 )
 # Elements without end tag, and elements whose content is no markup or never shown.  A head may end without its tag;
 # all it can hold is hidden or void by itself, so only its tags are passed over.
 VOID = frozenset("area base col embed head hr input link meta param source track".split())
-HIDDEN = frozenset("script style noscript template textarea title iframe object svg math canvas select".split())
+HIDDEN = frozenset("script style noscript template textarea title iframe annotation canvas select".split())
 # Hidden elements whose content is no markup: without an end tag they last to the end of the page.
 RAW = frozenset("script style textarea title iframe".split())
 # Elements that end an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-# Elements and words in class, id or role that mark what is not the article.
+# Elements and names in class, id or role that mark what is not the article.  A part of a name, such as the sidebar of
+# no-sidebar, marks only what holds no article; such marks begin with a tilde.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog button fieldset".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer login menu "
@@ -52,6 +55,12 @@ ASIDE_WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_WORDS = frozenset(("article", "main"))
+PART = "~"
+# Elements that hold the article whatever their names say, but for an article that is named, say, comment.
+HOLDERS = frozenset(("html", "body", "main"))
+
+# Blocks nested deeper than this count as parts of the block at this depth; their texts keep their places.
+MAX_DEPTH = 100
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
@@ -122,35 +131,55 @@ def read_page(html: str | None) -> Block:
             if tag in ("br", "img"):
                 pieces.append(" ")
             continue
+        if tag in HIDDEN and not match[1]:
+            closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(html, at)
+            if closing or tag in RAW:
+                at = closing.end() if closing else len(html)
+            continue
         end_text()
         if match[1]:
             if any(b.name.split(".")[0] == tag for b in stack[1:]):
                 while stack.pop().name.split(".")[0] != tag:
                     pass
             continue
-        if tag in HIDDEN:
-            closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(html, at)
-            if closing or tag in RAW:
-                at = closing.end() if closing else len(html)
-            continue
         if tag in VOID:
             continue
         shut = CLOSES.get(tag, ()) if tag in CLOSES else ("p",)
         while len(stack) > 1 and stack[-1].name.split(".")[0] in {"p", *shut}:
             stack.pop()
-        marks = {w for m in _NAMED.finditer(match[3] or "") for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
-        block = Block(".".join([tag, *sorted(marks & (ASIDE_WORDS | MAIN_WORDS))]))
-        stack[-1].inside.append(block)
+        block = Block(".".join([tag, *sorted(_marks(tag, match[3] or ""))]))
+        if len(stack) < MAX_DEPTH:
+            stack[-1].inside.append(block)
+        else:
+            block.inside = stack[-1].inside
         stack.append(block)
     pieces.append(html[at:])
     end_text()
     return root
 
 
+def _marks(tag: str, attributes: str) -> set[str]:
+    """What the names in class, id and role say about an element."""
+    names = {n for m in _NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+    parts = {w for name in names for w in _WORD.findall(name)}
+    marks = parts & MAIN_WORDS
+    if tag not in HOLDERS:
+        marks |= names & ASIDE_WORDS
+        if tag != "article":
+            marks |= {PART + w for w in (parts & ASIDE_WORDS) - names}
+    return marks
+
+
+def _holds_article(block: Block) -> bool:
+    return any(b.name.split(".")[0] in MAIN_WORDS or _holds_article(b) for b in block.inside)
+
+
 def _aside(block: Block) -> bool:
     """Whether a block is a menu, footer, side bar, notice, advert, form or comment by its tag or marks."""
     tag, *marks = block.name.split(".")
-    return tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(marks)
+    if tag in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(marks):
+        return True
+    return any(m.startswith(PART) for m in marks) and not _holds_article(block)
 
 
 def align(wrapper: Block, page: Block) -> list[tuple[Block, Block]]:
