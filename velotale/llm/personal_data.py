@@ -26,7 +26,8 @@ Span = tuple[int, int, int]  # start, number of the kind, end
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# Matches begin at the start of a run of digits or white space, so that long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -72,16 +73,17 @@ _LETTER_DIGIT = re.compile(r"[OoIl]")
 # "name [at] host [dot] org", "name at host dot org" and "name @ host . org".  A bare "at" needs a spelled "dot",
 # so that "look at example.org" is no address.
 _AT = r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?"
-_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\s+dot\s+)"
-_NAME = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.|" + _DOT + r")[A-Za-z0-9_%+-]++)*+"
+_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|(?<!\s)\s++dot\s++)"
+# The name of an address has 64 characters at most, so 32 parts.
+_NAME = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.|" + _DOT + r")[A-Za-z0-9_%+-]++){0,31}+"
 _HOST_WORD = r"[A-Za-z0-9-]++"
 # Whatever _AT, _DOT or an "@" between spaces matches has one of these.
 _MAY_SPELL = re.compile(r"(?i:[\[({<]\s?(?:at|dot|[@.])\s?[\])}>]|\sdot\s|\s@|@\s)")
 _SPELLED_EMAIL = re.compile(
-    rf"(?i:{_NAME}(?:(?:{_AT}|\s?@\s?){_HOST_WORD}(?:(?:{_DOT}|\.){_HOST_WORD})+|\s+at\s+{_HOST_WORD}(?:{_DOT}{_HOST_WORD})+))"
+    rf"(?i:{_NAME}(?:(?:{_AT}|\s?@\s?){_HOST_WORD}(?:(?:{_DOT}|\.){_HOST_WORD})+|(?<!\s)\s++at\s++{_HOST_WORD}(?:{_DOT}{_HOST_WORD})+))"
 )
-_SPELLED_IP = re.compile(rf"(?i:[0-9]+(?:(?:{_DOT}|\.)[0-9]+){{3}})")
-_EMAIL_UNIT = re.compile(rf"(?i:({_AT}|\s?@\s?|\s+at\s+)|{_DOT})")
+_SPELLED_IP = re.compile(rf"(?i:(?<![0-9])[0-9]++(?:(?:{_DOT}|\.)[0-9]+){{3}})")
+_EMAIL_UNIT = re.compile(rf"(?i:({_AT}|\s?@\s?|(?<!\s)\s++at\s++)|{_DOT})")
 
 
 def luhn(digits: str) -> bool:
