@@ -8,6 +8,9 @@ longer vectors can reach the score) or, for a high threshold, by coordinates
 (a bound from the query's strongest coordinates and the length of the rest).
 What remains is verified with full inner products.
 
+Every search starts from a threshold found among the longest vectors of all,
+so no task has to find its own first.
+
 Queries are taken in blocks of fixed size.  Each block is compared with all
 candidates where they lie, and only each bucket's best rows per query are
 shuffled.
@@ -50,7 +53,7 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
 class QueryBlock:
     """A block of query vectors and each one's k best scores so far."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, floor: np.ndarray | None = None):
         self.ids, self.k = ids, k
         self.vectors = vectors.astype(np.float64)
         self.norms = np.maximum(np.sqrt((self.vectors**2).sum(axis=1)), 1e-9)
@@ -59,7 +62,7 @@ class QueryBlock:
         self.rest = np.sqrt(np.maximum(self.norms**2 - (strong**2).sum(axis=1), 0.0))
         self.strong = np.zeros_like(self.vectors)
         np.put_along_axis(self.strong, self.focus, strong, axis=1)
-        self.floor = np.full(len(ids), -np.inf)
+        self.floor = np.full(len(ids), -np.inf) if floor is None else floor.copy()
 
     def search(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best rows of one bucket per query (query position, vec_id, score); raises the queries' floors.
@@ -122,18 +125,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_queries: int
     ``vectors`` and ``queries`` hold ``vec_id`` and ``vector`` (whole numbers,
     equally many in every row); a query is no candidate of its own.  Returns
     ``query_id, rank, vec_id, score``, ranks from 1 and ties to the smaller
-    ``vec_id``; all candidates when there are fewer than ``k``.  Vectors of
-    another length than the first query's take no part.
+    ``vec_id``; all candidates when there are fewer than ``k``.  Only vectors
+    with as many components as most queries take part.  Queries that share an
+    id count once; rows that do are candidates of their own.
     """
     spark = vectors.sparkSession
-    first = queries.select(F.size("vector").alias("n")).first()
-    if first is None:
+    width = queries.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
+    if width is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width = first["n"]
     vectors, queries = (t.where(F.size("vector") == width).select("vec_id", "vector") for t in (vectors, queries))
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     norm = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v)
     # Ranges of falling length; vectors of equal length are spread by their id.
-    buckets = vectors.withColumn("norm", norm).repartitionByRange(F.col("norm").desc(), "vec_id").drop("norm")
+    falling = (F.col("norm").desc(), F.col("vec_id"))
+    measured = vectors.withColumn("norm", norm)
+    buckets = measured.repartitionByRange(*falling).sortWithinPartitions(*falling).drop("norm")
+    longest = measured.orderBy(*falling).limit(BUCKET_ROWS).select("vec_id", "vector").toArrow()
     n_blocks = -(-queries.count() // block_queries)
     if n_blocks > 1:
         buckets = buckets.persist()
@@ -143,16 +150,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_queries: int
         table = chosen.toArrow()
         if table.num_rows:
             ids = table["vec_id"].to_numpy()
-            shared = spark.sparkContext.broadcast((ids, _matrix(table["vector"].combine_chunks(), width)))
-            parts.append(buckets.mapInArrow(_searcher(shared, k, width), _BEST))
+            asked = _matrix(table["vector"].combine_chunks(), width)
+            start = QueryBlock(ids, asked, k)
+            start.search(longest["vec_id"].to_numpy(), _matrix(longest["vector"].combine_chunks(), width))
+            shared = spark.sparkContext.broadcast((ids, asked, k, start.floor))
+            parts.append(buckets.mapInArrow(_searcher(shared, width), _BEST))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _searcher(shared, k: int, width: int):
+def _searcher(shared, width: int):
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = QueryBlock(*shared.value, k)
+        block = QueryBlock(*shared.value)
         query, vec, score = (np.zeros(0, np.int64) for _ in range(3))
         for batch in rows:
             for start in range(0, batch.num_rows, BUCKET_ROWS):
@@ -161,7 +171,7 @@ def _searcher(shared, k: int, width: int):
                 query, vec, score = (np.concatenate(pair) for pair in zip((query, vec, score), found))
                 order = np.lexsort((vec, -score, query))
                 query, vec, score = query[order], vec[order], score[order]
-                best = np.arange(len(query)) - np.searchsorted(query, query, side="left") < k
+                best = np.arange(len(query)) - np.searchsorted(query, query, side="left") < block.k
                 query, vec, score = query[best], vec[best], score[best]
         yield pa.RecordBatch.from_arrays([pa.array(block.ids[query]), pa.array(vec), pa.array(score)], ["query_id", "vec_id", "score"])
 
