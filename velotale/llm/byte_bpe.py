@@ -28,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Words, and pre-tokens, whose ids a worker remembers at most, the first it meets (about 200 bytes each).
 REMEMBERED = 1_000_000
+# Longer ones, such as encoded blobs, hardly ever come again.
+REMEMBERED_LENGTH = 64
 
 # Ranks per word of the queue's bitmap, as a power of two.
 _WORD_BITS = 8
@@ -111,7 +113,7 @@ class ByteBpe:
             packed = self.pieces.get(piece)
             if packed is None:
                 packed = np.array(self.merge(piece.encode("utf-8", "replace")), dtype="<u4").tobytes()
-                if len(self.pieces) < REMEMBERED:
+                if len(self.pieces) < REMEMBERED and len(piece) <= REMEMBERED_LENGTH:
                     self.pieces[piece] = packed
             out.append(packed)
         return b"".join(out)
@@ -138,7 +140,7 @@ class ByteBpe:
                     if not word or word[-1].isspace():
                         return self._pieces(text)
                     packed[i] = self._pieces(" " + word)
-                    if len(known) < REMEMBERED:
+                    if len(known) < REMEMBERED and len(word) <= REMEMBERED_LENGTH:
                         known[word] = packed[i]
         return b"".join((self._pieces(first), *packed, self._pieces(" " + last)))
 

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotale.session import run_dir
+
 WINDOW_WORDS = 10
 
 # Benchmark words held by each task at once; about 100 bytes each.
@@ -31,7 +33,7 @@ _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
 
-_FOUND = "doc_id long, n_words long, hit_words array<int>, items array<long>"
+_FOUND = "row long, doc_id long, n_words long, hit_words array<int>, items array<long>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -105,48 +107,71 @@ def find_passages(
     A passage is any ``window`` consecutive words of an item, or all words of
     a shorter one.  Returns one row per document: ``doc_id``, ``n_words``,
     ``hit_words`` (positions of the words inside occurrences) and ``items``
-    (ids of the items found).  Null and empty texts have no words and no hits;
+    (ids of the items found).  Documents that share an id, or have none, have a
+    row each.  Null and empty texts have no words and no hits;
     items without words are never found; an item without an id marks words but
     is not listed.  An empty benchmark finds nothing.
     """
-    context = documents.sparkSession.sparkContext
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    parts = [
-        texts.mapInArrow(_scanner(context.broadcast(PassageIndex(block, window))), _FOUND)
-        for block in _blocks(benchmark, block_words)
-    ]
-    if len(parts) == 1:
-        return parts[0]
-    found = reduce(DataFrame.unionByName, parts).groupBy("doc_id")
-    return found.agg(
+    texts = documents.select(F.lit(0).cast("long").alias("row"), F.col("doc_id").cast("long"), "text")
+    return _scan(texts, benchmark, window, block_words).drop("row")
+
+
+def _scan(texts: DataFrame, benchmark: DataFrame, window: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """:func:`find_passages` with the column ``row`` of ``texts`` carried along."""
+    spark = texts.sparkSession
+
+    def scanned(texts: DataFrame, block: list) -> DataFrame:
+        return texts.mapInArrow(_scanner(spark.sparkContext.broadcast(PassageIndex(block, window))), _FOUND)
+
+    blocks = _blocks(benchmark, block_words)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return scanned(texts, first)
+    # Rows are numbered once and for all, so that each finds its hits of all blocks again.
+    path = f"{run_dir(spark, 'decontamination')}/texts"
+    texts.withColumn("_n", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    places = numbered.select(F.col("_n").alias("row"), "doc_id", "text")
+    found = reduce(DataFrame.unionByName, [scanned(places, block) for block in chain((first, second), blocks)]).groupBy("row", "doc_id")
+    merged = found.agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
+    own = numbered.select(F.col("_n").alias("_row"), F.col("row").alias("_own"))
+    return merged.join(own, merged["row"] == own["_row"]).select(
+        F.col("_own").alias("row"), "doc_id", "n_words", "hit_words", "items"
+    )
 
 
 def _scanner(index):
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             counts, found = [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 words = words_of(text.as_py())
                 counts.append(len(words))
                 found.append(index.value.scan(words))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array(counts, pa.int64()),
                     pa.array([hit.tolist() for hit, _ in found], pa.list_(pa.int32())),
                     pa.array([sorted(items) for _, items in found], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_words", "hit_words", "items"],
+                ["row", "doc_id", "n_words", "hit_words", "items"],
             )
 
     return batches
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Documents without any benchmark passage; columns are unchanged."""
-    found = find_passages(documents, benchmark, window).where(F.size("hit_words") > 0).select(F.col("doc_id").alias("_hit"))
-    return documents.join(found, documents["doc_id"] == found["_hit"], "left_anti")
+    """Documents without any benchmark passage; columns are unchanged.
+
+    Each row is judged by its own text, also where ids are missing or shared.
+    """
+    texts = documents.select(F.xxhash64("text").alias("row"), F.col("doc_id").cast("long"), "text")
+    found = _scan(texts, benchmark, window).where(F.size("hit_words") > 0).select(F.col("row").alias("_text"), F.col("doc_id").alias("_hit"))
+    same = documents["doc_id"].eqNullSafe(found["_hit"]) & (F.xxhash64(documents["text"]) == found["_text"])
+    return documents.join(found, same, "left_anti")

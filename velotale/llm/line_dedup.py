@@ -4,8 +4,9 @@ Single lines repeat everywhere (headings, menus, closings), so a line only
 counts as repeated together with its neighbours: every run of three
 consecutive lines is hashed, and all occurrences of a run but the first one in
 the corpus are removed.  Only hashes and positions are shuffled; a run that a
-large share of all documents holds is summed up before the shuffle, and its
-occurrences are spread again by the join.
+large share of all documents holds is summed up before the shuffle.  The first
+places of repeated runs are written down before they are joined, so that Spark
+can spread the occurrences of a common run over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotale.session import run_dir
+
 WINDOW_LINES = 3
 
 
@@ -33,7 +36,9 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_LINES) -> DataFr
     Documents without such windows have no row.
     """
     windows = _windows(documents, window)
-    firsts = windows.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    path = f"{run_dir(documents.sparkSession, 'line_dedup')}/firsts"
+    windows.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(path)
+    firsts = documents.sparkSession.read.parquet(path)
     later = windows.join(firsts, "key").where(F.col("at") != F.col("first"))
     return later.groupBy("at.doc_id").agg(F.sort_array(F.collect_set("at.line")).alias("starts"))
 

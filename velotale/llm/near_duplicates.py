@@ -5,14 +5,17 @@ document's word shingles have it set.  Two documents are linked when their
 fingerprints differ in few bits, and a group is everything reachable over
 links.
 
-Links are found without comparing pairs.  Each half of the fingerprint is a
-segment with a table of its own: a fingerprint is entered there under every
-value of the small Hamming ball around its segment, its other half unchanged.
-Fingerprints that meet under one table key are candidates, and their complete
-distance is checked.  A distance of two always has such a meeting point (the
-fingerprint half-way between), so no link is missed; and one key can hold at
-most 65 different fingerprints, so neither exact copies nor large families of
-near copies make a hot group.
+Links are found without comparing pairs.  A fingerprint is entered in a table
+under every value of the small Hamming ball around it.  Fingerprints that meet
+under one key are candidates, and their complete distance is checked.  A
+distance of two always has such a meeting point, the fingerprint half-way
+between, so no link is missed.  Keys are whole fingerprints and not segments of
+them: one key holds at most 65 different fingerprints, while a segment can be
+shared by a whole family of near copies, whose members would all be compared.
+
+Documents without an id take part in groups; the smallest id of a group counts
+without them, and they are never dropped.  Rows that share an id are one
+document in several versions.
 """
 
 from __future__ import annotations
@@ -80,7 +83,9 @@ def _links(codes: DataFrame, max_bits: int) -> DataFrame:
     linked to one of their number instead of to each other.
     """
     flips = F.lit([0, *_FLIPS])
-    ball = codes.select("fingerprint", F.explode(flips).alias("flip")).select(
+    # A few bytes per fingerprint become 65 times as many; left to Spark, they would lie in too few tasks.
+    spread = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ball = codes.repartition(spread, "fingerprint").select("fingerprint", F.explode(flips).alias("flip")).select(
         F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"), "flip"
     )
     tables = ball.groupBy("key").agg(F.bit_or("flip").alias("around"), F.max((F.col("flip") == 0).cast("int")).alias("centre"))
@@ -125,7 +130,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep one document of each group, the one with the smallest ``doc_id``; columns are unchanged."""
+    """Keep one document of each group, the one with the smallest ``doc_id``; columns are unchanged.
+
+    Documents without an id stay.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return documents.join(kept, documents["doc_id"] == kept["_kept"], "left_semi")
+    numbered = documents.join(kept, documents["doc_id"] == kept["_kept"], "left_semi")
+    return numbered.unionByName(documents.where(F.col("doc_id").isNull()))

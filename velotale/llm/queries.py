@@ -59,7 +59,7 @@ def tokenized_documents(spark: SparkSession, base: str, tokenizer_dir: str | Non
 
 def _held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of the documents, which no model learns from."""
-    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
+    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2, F.lit(False))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -365,9 +365,12 @@ def remove_repeated_text(documents: DataFrame, length: int = LENGTH, crowd: int
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and ``kept``,
     the remaining bytes.  Null texts count as empty, texts shorter than
     ``length`` stay whole, and of texts with equal content the first stays.
+    Documents without an id are documents of their own and come first.
     Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Documents without an id get numbers below all others, one each.
+    unnumbered = F.lit(-(2**63)) + F.monotonically_increasing_id()
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), unnumbered).alias("doc_id"), "text")
     packed = _packed(texts)
     marks = repeated_windows(texts, packed, length, crowd).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("marks"))
 
@@ -395,6 +398,7 @@ def remove_repeated_text(documents: DataFrame, length: int = LENGTH, crowd: int
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return packed.join(marks, "doc_id", "left").mapInArrow(
+    left = packed.join(marks, "doc_id", "left").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return left.withColumn("doc_id", F.when(F.col("doc_id") >= -(2**62), F.col("doc_id")))
