@@ -22,14 +22,15 @@ from velotale.sources.tables import table_path
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null and empty texts, and texts without letters.
 
-    The model learns from the documents' own labels; without any labels every
+    Of documents without an id, those with letters stay.  The model learns from the documents' own labels; without any labels every
     text with letters stays.
     """
     model = language.learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     unknown = language.identify(docs, model).where(F.col("lang_pred") == language.UNKNOWN).select(F.col("doc_id").alias("_unknown"))
-    return docs.join(unknown, docs["doc_id"] == unknown["_unknown"], "left_anti")
+    spoken = docs["doc_id"].isNotNull() | docs["text"].rlike(r"\p{L}")
+    return docs.where(spoken).join(unknown, docs["doc_id"] == unknown["_unknown"], "left_anti")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
