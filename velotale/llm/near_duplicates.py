@@ -85,7 +85,7 @@ def _links(codes: DataFrame, max_bits: int) -> DataFrame:
     flips = F.lit([0, *_FLIPS])
     # A few bytes per fingerprint become 65 times as many; left to Spark, they would lie in too few tasks.
     spread = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ball = codes.repartition(spread, "fingerprint").select("fingerprint", F.explode(flips).alias("flip")).select(
+    ball = codes.repartition(spread, F.xxhash64("fingerprint")).select("fingerprint", F.explode(flips).alias("flip")).select(
         F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"), "flip"
     )
     tables = ball.groupBy("key").agg(F.bit_or("flip").alias("around"), F.max((F.col("flip") == 0).cast("int")).alias("centre"))
