@@ -27,9 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotale.session import run_dir
+
 # Groups that the partial wrappers of a host are merged in before these are merged into one.
 MERGE_GROUPS = 64
 
+# Wrappers that a task holds unpacked.
+OPEN_WRAPPERS = 1000
+
 # Tags inside a line of text; they are no structure.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -360,19 +365,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     article have an empty text.  Pages without a usable address share one
     wrapper.  Other columns are ignored.
     """
-    wrappers = learn_wrappers(pages)
+    # Read back from a table of known size, the wrappers are broadcast if small; else Spark can split the join at a large host.
+    path = f"{run_dir(pages.sparkSession, 'page_text')}/wrappers"
+    learn_wrappers(pages).write.parquet(path)
+    wrappers = pages.sparkSession.read.parquet(path)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     joined = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host")).join(wrappers, "host", "left")
 
     def extract(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, wrapper = None, Block("page")
+        wrappers: dict[str | None, Block] = {}
         for batch in rows:
             texts = []
             for html, packed in zip(batch.column(2), batch.column(3).to_pylist()):
                 page = read_page(html.as_py())
-                if packed != last:  # pages of one host mostly follow each other
-                    last, wrapper = packed, Block.unpacked(json.loads(packed)) if packed else Block("page")
-                found = main_blocks(wrapper, page)
+                if packed not in wrappers:
+                    if len(wrappers) == OPEN_WRAPPERS:
+                        wrappers.clear()
+                    wrappers[packed] = Block.unpacked(json.loads(packed)) if packed else Block("page")
+                found = main_blocks(wrappers[packed], page)
                 # A page without the article elements of its host is read by itself.
                 texts.append("\n".join(found or main_blocks(learn_wrapper([page]), page)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
