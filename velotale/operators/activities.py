@@ -6,7 +6,7 @@ uses its newest landed version, the row with the greatest ``fetched_at``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -265,6 +265,10 @@ def athlete_weekly_load(rides: DataFrame) -> DataFrame:
     )
 
 
+# Length of the stretches of time in which an athlete's recordings are put in order, in microseconds: 30 days.
+PART_US = 30 * 86_400_000_000
+
+
 def overlapping_recordings(current: DataFrame) -> DataFrame:
     """Groups of an athlete's activities that overlap in time, such as one ride recorded by two devices.
 
@@ -272,13 +276,29 @@ def overlapping_recordings(current: DataFrame) -> DataFrame:
     count as zero).  Two overlap when each starts before the other ends, or
     when both start at the same instant; groups hold everything linked by
     overlaps.  ``extra_seconds`` is what the group would count twice.
+
+    Recordings are put in order per athlete and stretch of time, and each
+    stretch is told how far the earlier ones reach, so no task holds all
+    recordings of an athlete.
     """
     start = F.unix_micros("start_date")
     spans = current.select("athlete_id", "activity_id", start.alias("a"), (start + F.greatest("elapsed_time", F.lit(0)) * 1_000_000).alias("b"))
-    order = Window.partitionBy("athlete_id").orderBy("a", "activity_id")
+    spans = spans.withColumn("part", F.floor(F.col("a") / PART_US))
+    order = Window.partitionBy("athlete_id", "part").orderBy("a", "activity_id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    apart = F.coalesce((F.col("a") >= F.max("b").over(before)) & (F.col("a") > F.max("a").over(before)), F.lit(True))
-    groups = spans.withColumn("fresh", apart.cast("int")).withColumn("group", F.sum("fresh").over(order))
+    earlier = Window.partitionBy("athlete_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+
+    def carried(rows: DataFrame, total: Callable[[str], Column], names: Sequence[str]) -> DataFrame:
+        """``rows`` with the ``total`` of each column over the athlete's earlier parts, of which there are few, as ``past_<name>``."""
+        parts = rows.groupBy("athlete_id", "part").agg(*[total(n).alias(n) for n in names])
+        past = parts.select("athlete_id", "part", *[total(n).over(earlier).alias(f"past_{n}") for n in names])
+        return rows.join(past, ["athlete_id", "part"])
+
+    spans = carried(spans, F.max, ["a", "b"])
+    ended, begun = F.greatest(F.max("b").over(before), "past_b"), F.greatest(F.max("a").over(before), "past_a")
+    apart = F.coalesce((F.col("a") >= ended) & (F.col("a") > begun), F.lit(True))
+    marked = carried(spans.withColumn("fresh", apart.cast("int")), F.sum, ["fresh"])
+    groups = marked.withColumn("group", F.coalesce("past_fresh", F.lit(0)) + F.sum("fresh").over(order))
     return (
         groups.groupBy("athlete_id", "group")
         .agg(

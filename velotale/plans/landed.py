@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotale.functions.geo import Box
 from velotale.operators.activities import filter_rides, latest_versions
 from velotale.operators.places import BandRules
 from velotale.operators.routes import DefaultRoute
-from velotale.operators.tracks import PAIRS, latest_tracks, track_points
+from velotale.operators.tracks import PAIRS, latest_tracks, thinned, thinned_points, track_points
 from velotale.sources.tables import read_table
 
 
@@ -42,6 +43,10 @@ class Landed:
         """Point rows of every activity's newest stream."""
         return track_points(self.latest_tracks())
 
+    def points_in(self, box: Box) -> DataFrame:
+        """Point rows of every newest stream that lie inside ``box``; other points are dropped where they are read."""
+        return thinned_points(self.latest_tracks(**thinned(lambda seq, n_points: F.lit(True), box)))
+
     def rides_with_tracks(self, **measures: Column) -> DataFrame:
         """Every current ride with its newest track, if any: one row per ride.
 

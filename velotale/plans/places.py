@@ -28,10 +28,8 @@ def match_lat_band(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_place(spark: SparkSession, base: str) -> DataFrame:
     """In-box points named with a seeded pick among their band's towns."""
-    from velotale.operators.tracks import filter_bbox
-
     t = Landed(spark, base)
-    return cols(P.assign_place(filter_bbox(t.points()), t.band_rules()), "activity_id, seq, band, town")
+    return cols(P.assign_place(t.points_in(REGION_BOX), t.band_rules()), "activity_id, seq, band, town")
 
 
 def _visits(t: Landed, tracks: DataFrame) -> DataFrame:

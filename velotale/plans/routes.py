@@ -173,13 +173,12 @@ def route_summary_choices(
 
 def summary_switches(spark: SparkSession, base: str) -> DataFrame:
     """The latest-ride summary under each setting of its two switches."""
-    parts = [
-        route_summary_choices(spark, base, real, fallback).select(
-            F.lit(real).alias("use_real_data"), F.lit(fallback).alias("use_fallback"), "*"
-        )
-        for real in (True, False)
-        for fallback in (True, False)
-    ]
+    parts = []
+    for real in (True, False):
+        # With the fallback off, rows of the default route are left out; so both settings come from one computation.
+        settings = F.when(F.col("data_source") == "gps", F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+        rows = route_summary_choices(spark, base, real)
+        parts.append(rows.select(F.lit(real).alias("use_real_data"), F.explode(settings).alias("use_fallback"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

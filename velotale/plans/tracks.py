@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotale.functions.geo import REGION_BOX
 from velotale.operators import lines
 from velotale.operators import tracks as T
 from velotale.operators.similarity import covered_cells
@@ -40,7 +41,7 @@ def sample_adaptive_stride(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_bbox(spark: SparkSession, base: str) -> DataFrame:
     """Points inside the region box, edges included."""
-    return cols(T.filter_bbox(Landed(spark, base).points()), "activity_id, seq, lat, lng")
+    return cols(Landed(spark, base).points_in(REGION_BOX), "activity_id, seq, lat, lng")
 
 
 def track_quality(spark: SparkSession, base: str) -> DataFrame:
