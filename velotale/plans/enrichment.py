@@ -20,10 +20,12 @@ from velotale.functions.prompts import DEFAULT_MODEL, PROFILES, STORY_THEMES, re
 from velotale.operators import enrich as E
 from velotale.operators.completions import completion_cache
 from velotale.operators.names import history_requests as history_rows
+from velotale.operators.reviews import yearly_riding
 from velotale.operators.routes import distinct_places as distinct_route_places
 from velotale.operators.routes import route_places, theme_fanout
 from velotale.operators.stories import replies_by_route
 from velotale.plans.landed import Landed, cols
+from velotale.plans.places import ride_stops
 from velotale.plans.routes import REQUESTED_THEMES, latest_routes
 from velotale.session import run_dir
 from velotale.sources.sinks import read_json, write_json
@@ -298,3 +300,20 @@ def place_summaries(spark: SparkSession, base: str, client_factory: ClientFactor
         "town", F.col("text").alias("summary"), "generated_at", "error"
     )
 
+
+
+def year_in_review(spark: SparkSession, base: str, client_factory: ClientFactory, **options: Any) -> DataFrame:
+    """Each athlete's cycling year with a story about its favourite towns.
+
+    Years with the same towns share one model call; a year without places has
+    neither call nor story.
+    """
+    t = Landed(spark, base)
+    years = yearly_riding(t.rides(), ride_stops(t))
+    towns = F.when(F.col("highlights") != "", F.col("highlights"))
+    asked = years.select("*", *request_columns(PROFILES["modern"], {"route": towns}))
+    # Written once: the calls and the rows that they answer both read it.
+    asked = E.materialize(asked, f"{run_dir(spark, 'year_in_review')}/years")
+    replies = _replies(spark, "year_in_review", asked, client_factory, None, **options)
+    told = asked.join(replies.select("request_key", F.col("text").alias("story"), "error"), "request_key", "left")
+    return cols(told, "athlete_id, year, rides, km, places, new_places, highlights, story, error")

@@ -10,6 +10,8 @@ from velotale.operators import names as N
 from velotale.operators import places as P
 from velotale.functions.geo import REGION_BOX
 from velotale.functions.text import strip_ws
+from velotale.operators.enrich import materialize
+from velotale.operators.itineraries import suggest_places
 from velotale.operators.sequences import frequent_sequences, named_sequences
 from velotale.operators.stories import place_guides
 from velotale.operators.tracks import PAIRS, adaptive_stride_keep, thinned, thinned_points, track_points
@@ -187,7 +189,7 @@ def history_distinct_cities(spark: SparkSession, base: str) -> DataFrame:
     return N.history_distinct_cities(N.history_requests(Landed(spark, base).table("city_requests")))
 
 
-def _ride_stops(t: Landed, athlete: bool = False) -> DataFrame:
+def ride_stops(t: Landed, athlete: bool = False) -> DataFrame:
     """The gazetteer places that every ride passed, in order; with ``athlete``, who rode it too."""
     points = thinned_points(t.ride_tracks(**thinned(adaptive_stride_keep)))
     keys = ("activity_id", "athlete_id", "seq") if athlete else ("activity_id", "seq")
@@ -197,13 +199,13 @@ def _ride_stops(t: Landed, athlete: bool = False) -> DataFrame:
 def ride_guides(spark: SparkSession, base: str) -> DataFrame:
     """The places every ride passed, in order, each with the newest text written about it."""
     t = Landed(spark, base)
-    guided = _ride_stops(t).join(place_guides(t.completions()), ["town", "country"], "left")
+    guided = ride_stops(t).join(place_guides(t.completions()), ["town", "country"], "left")
     return cols(guided, "activity_id, stop_no, place_id, town, country, guide_kind, guide")
 
 
 def ride_places(t: Landed) -> DataFrame:
     """Every ride with its athlete and ``places``, the ids of the places it passed, in order."""
-    stops = _ride_stops(t, athlete=True)
+    stops = ride_stops(t, athlete=True)
     ordered = stops.groupBy("activity_id", "athlete_id").agg(F.array_sort(F.collect_list(F.struct("stop_no", "place_id"))).alias("_s"))
     return ordered.select("activity_id", "athlete_id", F.transform("_s", lambda s: s["place_id"]).alias("places"))
 
@@ -213,3 +215,10 @@ def frequent_place_sequences(spark: SparkSession, base: str) -> DataFrame:
     t = Landed(spark, base)
     tours = frequent_sequences(ride_places(t), run_dir(spark, "frequent_place_sequences"))
     return named_sequences(tours, t.gazetteer(), strip_ws("town"))
+
+
+def ride_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest places each athlete never rode to, with a way there along legs that riders rode."""
+    t = Landed(spark, base)
+    rides = materialize(ride_places(t), f"{run_dir(spark, 'ride_suggestions')}/rides")
+    return suggest_places(rides, t.gazetteer())
