@@ -302,6 +302,17 @@ def test_heatmap_cells(spark):
     assert got == [(-1, -1, 1), (5200, 400, 2)]
 
 
+def test_heatmap_of_streams_equals_heatmap_of_points(spark):
+    spots = [[52.001, 4.5], [52.009, 4.501], [-0.001, -179.999], [-89.99, 179.99], [0.0, -0.001], [None, 4.5], [52.0, None]]
+    rides = spark.createDataFrame([(1, 7, (spots * 2,)), (2, 7, (spots[:2],)), (3, 8, ([],)), (4, 8, None)], "activity_id long, athlete_id long, latlng struct<data: array<array<double>>>")
+    points = spark.createDataFrame(
+        [(1, 7, *p) for p in spots * 2] + [(2, 7, *p) for p in spots[:2]], "activity_id long, athlete_id long, lat double, lng double"
+    )
+    got = {tuple(r) for r in T.stream_heatmap(rides.withColumn("cells", T.point_cells())).collect()}
+    assert got == {tuple(r) for r in T.ride_heatmap(points).collect()}
+    assert (5200, 450, 6, 2, 1) in got and (-1, -18000, 2, 1, 1) in got and (0, -1, 2, 1, 1) in got
+
+
 def test_wrap_matches_textwrap():
     import textwrap
 

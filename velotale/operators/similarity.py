@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotale.operators.tracks import PAIRS
+from velotale.operators.tracks import point_cells
 
 
 def covered_cells(cells_per_degree: int = 100) -> Column:
     """The distinct grid cells of a stream's points, each as one number; pairs with a null are skipped."""
-    known = F.filter(PAIRS, lambda p: F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull())
-
-    def cell(p: Column) -> Column:
-        row, column = (F.floor(F.get(p, i) * cells_per_degree).cast("long") for i in (0, 1))
-        return row * F.lit(1 << 32) + column
-
-    return F.array_distinct(F.transform(known, cell))
+    return F.array_distinct(point_cells(cells_per_degree))
 
 
 def similar_rides(rides: DataFrame, written: str, percent: int = 50) -> DataFrame:

@@ -161,23 +161,45 @@ def track_length_check(ride_lengths: DataFrame, low: float = 0.5, high: float =
     )
 
 
-def ride_heatmap(ride_points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
-    """Point, ride and athlete counts per grid cell of ``1 / cells_per_degree`` degrees.
+def point_cells(cells_per_degree: int = 100) -> Column:
+    """The grid cell of each of a stream's points as one number, row times 2^32 plus column; pairs with a null are skipped."""
+    known = F.filter(PAIRS, lambda p: F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull())
 
-    Points are first combined per (cell, ride), which collapses a ride's
-    points map-side; the per-cell counts then work on ride rows only.
-    """
-    per_ride = (
-        ride_points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-        .select(
+    def cell(p: Column) -> Column:
+        row, column = (F.floor(F.get(p, i) * cells_per_degree).cast("long") for i in (0, 1))
+        return row * F.lit(1 << 32) + column
+
+    return F.transform(known, cell)
+
+
+def ride_heatmap(ride_points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Point, ride and athlete counts per grid cell of ``1 / cells_per_degree`` degrees."""
+    return cell_counts(
+        ride_points.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
             F.floor(F.col("lat") * cells_per_degree).cast("int").alias("cell_lat"),
             F.floor(F.col("lng") * cells_per_degree).cast("int").alias("cell_lng"),
             "activity_id",
             "athlete_id",
         )
-        .groupBy("cell_lat", "cell_lng", "activity_id", "athlete_id")
-        .agg(F.count("*").alias("_pts"))
     )
+
+
+def stream_heatmap(rides: DataFrame) -> DataFrame:
+    """As :func:`ride_heatmap`, from one row per ride with its :func:`point_cells` as ``cells``."""
+    points = rides.select("activity_id", "athlete_id", F.explode("cells").alias("_c"))
+    # Columns lie between -2^31 and 2^31, so the nearest multiple of 2^32 is the row's.
+    row = F.shiftright(F.col("_c") + F.lit(1 << 31), 32)
+    column = F.col("_c") - row * F.lit(1 << 32)
+    return cell_counts(points.select(row.cast("int").alias("cell_lat"), column.cast("int").alias("cell_lng"), "activity_id", "athlete_id"))
+
+
+def cell_counts(points: DataFrame) -> DataFrame:
+    """Points, rides and athletes per cell (cell_lat, cell_lng) from one row per point.
+
+    Points are first combined per (cell, ride), which collapses a ride's
+    points map-side; the per-cell counts then work on ride rows only.
+    """
+    per_ride = points.groupBy("cell_lat", "cell_lng", "activity_id", "athlete_id").agg(F.count("*").alias("_pts"))
     # One row per (cell, ride): rides are a plain count, only athletes need a distinct count.
     return per_ride.groupBy("cell_lat", "cell_lng").agg(
         F.sum("_pts").alias("points"),

@@ -57,7 +57,7 @@ def track_length_check(spark: SparkSession, base: str) -> DataFrame:
 
 def ride_heatmap(spark: SparkSession, base: str) -> DataFrame:
     """Point, ride and athlete counts per 0.01-degree cell over all ride points."""
-    return T.ride_heatmap(Landed(spark, base).ride_points())
+    return T.stream_heatmap(Landed(spark, base).ride_tracks(cells=T.point_cells()))
 
 
 def athlete_home_region(spark: SparkSession, base: str) -> DataFrame:
