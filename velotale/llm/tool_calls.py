@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotale.session import ensure_checkpoint_dir
+from velotale.session import ensure_checkpoint_dir, run_dir
 
 KEYS = ["conv_id", "call_id"]
 
@@ -29,27 +29,61 @@ def order_calls(calls: DataFrame) -> DataFrame:
     """The ``step`` of each call: one more than the latest call it needs, 0 for calls that need none.
 
     ``calls`` has conv_id, call_id and ``needs``, an array of call ids of the
-    same conversation; ids that are not there, and nulls, are no needs.  Each
-    round places the calls whose needs are all placed, until none is left to
-    place; calls that need each other in a circle have a null step.  Returns
-    conv_id, call_id and step.
+    same conversation; ids that are not there, and nulls, are no needs.  Calls
+    that need each other in a circle, and calls that need those, have a null
+    step.  Returns conv_id, call_id and step.
+
+    Each round places the calls whose needs are all placed.  A need that itself
+    waits for a single call is replaced by that call, farther away, so a chain
+    of calls halves with every round.  Rounds are written to the shared folder,
+    and only what waiting calls still refer to is carried on.
     """
     ensure_checkpoint_dir(calls.sparkSession)
+    folder = run_dir(calls.sparkSession, "order_calls")
     nodes = calls.select(*KEYS).distinct()
     needs = calls.select(*KEYS, F.explode("needs").alias("need")).where(F.col("need").isNotNull()).distinct()
-    there = nodes.withColumnRenamed("call_id", "need")
-    waiting = needs.join(there, ["conv_id", "need"], "left_semi").checkpoint()
-    placed = nodes.join(waiting, KEYS, "left_anti").withColumn("step", F.lit(0)).checkpoint()
-    fresh, step = placed, 0
+    there = needs.join(nodes.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi")
+    gaps = there.groupBy(*KEYS).agg(F.collect_list(F.struct("need", F.lit(1).cast("long").alias("gap"))).alias("waits"))
+    # ``step`` is the least step that the needs placed so far allow, and final once nothing is waited for.
+    state = nodes.join(gaps, KEYS, "left").select(*KEYS, F.lit(0).cast("long").alias("step"), "waits").checkpoint()
+    waiting = state.where("waits is not null")
+    _write_steps(state.where("waits is null"), folder)
     while not waiting.isEmpty():
-        step += 1
-        done = fresh.select("conv_id", F.col("call_id").alias("need"))
-        left = waiting.join(done, ["conv_id", "need"], "left_anti").checkpoint()
-        fresh = waiting.select(*KEYS).distinct().join(left, KEYS, "left_anti").withColumn("step", F.lit(step)).checkpoint()
+        moved = _nearer(waiting, state).checkpoint()
+        fresh, waiting = moved.where("waits is null"), moved.where("waits is not null")
         if fresh.isEmpty():
-            return placed.unionByName(waiting.select(*KEYS).distinct().withColumn("step", F.lit(None).cast("int")))
-        placed, waiting = placed.unionByName(fresh), left
-    return placed
+            _write_steps(waiting.withColumn("step", F.lit(None).cast("long")), folder)
+            break
+        _write_steps(fresh, folder)
+        wanted = waiting.select("conv_id", F.explode("waits.need").alias("call_id")).distinct()
+        placed = state.where("waits is null").unionByName(fresh).join(wanted, KEYS, "left_semi")
+        state = waiting.unionByName(placed).checkpoint()
+    return calls.sparkSession.read.schema(nodes.withColumn("step", F.lit(0)).schema).parquet(folder)
+
+
+def _write_steps(placed: DataFrame, folder: str) -> None:
+    placed.select(*KEYS, F.col("step").cast("int").alias("step")).write.mode("append").parquet(folder)
+
+
+def _nearer(waiting: DataFrame, state: DataFrame) -> DataFrame:
+    """``waiting`` with placed needs taken into ``step``, and needs that wait for one call replaced by that call."""
+    needs = waiting.select(*KEYS, "step", F.explode("waits").alias("_n")).select(*KEYS, "step", "_n.need", "_n.gap")
+    needed = state.select("conv_id", F.col("call_id").alias("need"), F.col("step").alias("_step"), F.col("waits").alias("_waits"))
+    only = F.when(F.array_size("_waits") == 1, F.get("_waits", F.lit(0)))
+    # The distance doubles for ever within a circle, so it is held below what a long can add up.
+    farther = F.least(F.col("gap") + only["gap"], F.lit(1 << 40))
+    passed = F.col("_waits").isNull() | only.isNotNull()
+    hops = needs.join(needed, ["conv_id", "need"]).select(
+        *KEYS,
+        F.when(passed, F.greatest("step", F.least(F.col("gap") + F.col("_step"), F.lit(1 << 40)))).otherwise(F.col("step")).alias("step"),
+        F.when(only.isNotNull(), only["need"]).when(F.col("_waits").isNotNull(), F.col("need")).alias("need"),
+        F.when(only.isNotNull(), farther).otherwise(F.col("gap")).alias("gap"),
+    )
+    merged = hops.groupBy(*KEYS, "need").agg(F.max("step").alias("step"), F.max("gap").alias("gap"))
+    waits = F.collect_list(F.when(F.col("need").isNotNull(), F.struct("need", "gap")))
+    return merged.groupBy(*KEYS).agg(F.max("step").alias("step"), waits.alias("waits")).withColumn(
+        "waits", F.when(F.array_size("waits") > 0, F.col("waits"))
+    )
 
 
 def argument_errors(arguments: Column, parameters: Column) -> Column:
