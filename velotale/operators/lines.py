@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +45,26 @@ def shaping_points(x: np.ndarray, y: np.ndarray, bound: float) -> np.ndarray:
 
 
 def simplify(bound_m: float) -> Column:
-    """A function from ``[lat, lng]`` pairs to the kept ones as ``[lng, lat]``."""
+    """A function from ``[lat, lng]`` pairs to the kept ones as ``[lng, lat]``.
 
-    @F.pandas_udf("array<array<double>>")
-    def lines(tracks: pd.Series) -> pd.Series:
-        def line(pairs):
-            points = np.array([[p[1], p[0]] for p in pairs], float)
-            x = points[:, 0] * DEGREE_M * np.cos(np.radians(points[0, 1]))
-            return points[shaping_points(x, points[:, 1] * DEGREE_M, bound_m)].tolist()
+    A batch of tracks stays one flat array of numbers, so that it takes no more
+    memory in Python than its bytes.
+    """
 
-        return tracks.map(line)
+    @F.arrow_udf("array<array<double>>")
+    def lines(tracks: pa.Array) -> pa.Array:
+        ends, pairs = tracks.offsets.to_numpy(), tracks.values
+        first, numbers = pairs.offsets.to_numpy()[:-1], pairs.values.to_numpy(zero_copy_only=False)
+        kept = [np.empty((0, 2))]
+        for a, b in pairwise(ends):
+            lat, lng = numbers[first[a:b]], numbers[first[a:b] + 1]
+            x = lng * DEGREE_M * np.cos(np.radians(lat[0]))
+            at = shaping_points(x, lat * DEGREE_M, bound_m)
+            kept.append(np.column_stack((lng[at], lat[at])))
+        points = np.concatenate(kept)
+        line_ends = np.cumsum([len(line) for line in kept], dtype=np.int32)
+        flat = pa.ListArray.from_arrays(np.arange(0, points.size + 1, 2, dtype=np.int32), points.ravel())
+        return pa.ListArray.from_arrays(line_ends, flat)
 
     return lines
 
